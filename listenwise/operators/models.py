@@ -1,14 +1,174 @@
 """Model steps: taste vectors from implicit-feedback ALS, K-means cohorts, silhouette.
 
-MLlib supplies the solvers; this module prepares their inputs (dense integer ids,
-deterministic partitioning), maps the results back to ids and checks the edge cases the
-solvers leave open.
+MLlib supplies the solvers (Hu, Koren and Volinsky 2008 for implicit ALS; k-means|| of
+Bahmani et al. 2012; the silhouette of Rousseeuw 1987). This module prepares their inputs
+(dense integer ids, a fixed partitioning so a seed gives the same fit), maps results back
+to ids and settles the edge cases the solvers leave open.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from listenwise.operators.features import index_songs, index_users, indexed_ratings, rank_densely
+from listenwise.session import checkpoint_root, materialize
+
+
+@dataclass(frozen=True)
+class TasteModel:
+    """Settings of the implicit-feedback factorisation (the defaults of the batch job)."""
+
+    rank: int = 10
+    max_iter: int = 10
+    reg_param: float = 0.1
+    alpha: float = 1.0
+    seed: int = 46
+    blocks: int = 10
+
+
+@dataclass(frozen=True)
+class CohortModel:
+    """Settings of the K-means cohort fit (the defaults of the batch job)."""
+
+    k: int = 20000
+    max_iter: int = 10
+    seed: int = 46
+
+
+def _stable_layout(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    # A seed only fixes a fit for a fixed data layout: pin partition count and row order.
+    return df.repartition(partitions, key).sortWithinPartitions(key)
+
+
+def fit_taste_vectors(ratings: DataFrame, model: TasteModel = TasteModel(),
+                      partitions: int | None = None):
+    """Fit implicit ALS on ``(user_index, song_index, frequency)``; returns the ``ALSModel``.
+
+    Confidence is ``1 + alpha * frequency``, preference 1 for every played pair, and the
+    regularisation of each row is ``reg_param`` times its number of played pairs.
+    """
+    spark = ratings.sparkSession
+    checkpoint_root(spark)  # ALS truncates its lineage every checkpointInterval iterations
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    als = ALS(
+        rank=model.rank, maxIter=model.max_iter, regParam=model.reg_param, alpha=model.alpha,
+        implicitPrefs=True, nonnegative=False, seed=model.seed,
+        numUserBlocks=model.blocks, numItemBlocks=model.blocks, checkpointInterval=10,
+        userCol="user_index", itemCol="song_index", ratingCol="frequency",
+    )
+    return als.fit(_stable_layout(ratings, "user_index", n))
+
+
+def taste_vectors(counts: DataFrame, model: TasteModel = TasteModel()):
+    """Index users and songs, fit ALS and return ``(users, songs, als_model)``.
+
+    ``users`` and ``songs`` are the materialised id dictionaries.
+    """
+    users = materialize(index_users(counts), "users")
+    songs = materialize(index_songs(counts), "songs")
+    ratings = indexed_ratings(counts, users, songs).withColumn("frequency", F.col("frequency").cast("float"))
+    return users, songs, fit_taste_vectors(ratings, model)
+
+
+def user_factors(counts: DataFrame, model: TasteModel = TasteModel()) -> DataFrame:
+    """``(side, entity_id, factors)``: one taste vector per user (side 'user') and song ('song')."""
+    users, songs, als = taste_vectors(counts, model)
+    u = als.userFactors.join(users, als.userFactors["id"] == users["user_index"]).select(
+        F.lit("user").alias("side"), F.col("user_id").alias("entity_id"), F.col("features").alias("factors"))
+    s = als.itemFactors.join(songs, als.itemFactors["id"] == songs["song_index"]).select(
+        F.lit("song").alias("side"), F.col("song_id").alias("entity_id"), F.col("features").alias("factors"))
+    return u.unionByName(s)
+
+
+def factor_vectors(df: DataFrame, column: str = "factors", out: str = "features") -> DataFrame:
+    """Widen a float array column to a dense double vector for MLlib, with no scaling."""
+    return df.withColumn(out, array_to_vector(F.col(column)))
+
+
+def valid_vectors(df: DataFrame, column: str, dim: int) -> Column:
+    """True for a non-null array of exactly ``dim`` non-null finite numbers."""
+    c = F.col(column)
+    finite = F.forall(c, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
+    return c.isNotNull() & (F.size(c) == dim) & finite
+
+
+def fit_cohorts(points: DataFrame, id_col: str, array_col: str, model: CohortModel = CohortModel(),
+                partitions: int | None = None) -> DataFrame:
+    """``(id, cohort_id)``: Euclidean K-means cohorts of the vectors in ``array_col``.
+
+    When there are at most ``k`` distinct vectors every distinct vector is its own cohort
+    (equal vectors share one), numbered densely in vector order; this is exact and needs no
+    fit. Otherwise MLlib's K-means (k-means|| start, ``max_iter`` Lloyd rounds) is fitted on
+    a fixed layout so the seed reproduces the fit.
+    """
+    spark = points.sparkSession
+    distinct = points.select(F.col(array_col).cast(T.ArrayType(T.DoubleType())).alias("_v")).distinct()
+    distinct = materialize(distinct, "distinct-vectors")
+    if distinct.count() <= model.k:
+        numbered = rank_densely(distinct, [F.col("_v").asc()], ["_v"], "cohort_id")
+        return points.withColumn("_v", F.col(array_col).cast(T.ArrayType(T.DoubleType()))).join(
+            numbered, "_v").select(id_col, "cohort_id")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    data = _stable_layout(factor_vectors(points.select(id_col, array_col), array_col), id_col, n)
+    km = KMeans(k=model.k, maxIter=model.max_iter, seed=model.seed, featuresCol="features",
+                predictionCol="cohort_id").fit(data)
+    return km.transform(data).select(id_col, F.col("cohort_id").cast("int"))
+
+
+def cohort_silhouette(points: DataFrame, array_col: str, cohort_col: str) -> DataFrame:
+    """One row ``silhouette``: mean silhouette under squared Euclidean distance.
+
+    A point alone in its cohort scores 0; the result is null with fewer than two cohorts.
+    """
+    spark = points.sparkSession
+    schema = T.StructType([T.StructField("silhouette", T.DoubleType())])
+    cohorts = points.select(cohort_col).distinct().limit(2).count()
+    if cohorts < 2:
+        return spark.createDataFrame([(None,)], schema)
+    data = factor_vectors(points.select(cohort_col, array_col), array_col).withColumn(
+        "_cohort", F.col(cohort_col).cast("double"))
+    value = ClusteringEvaluator(featuresCol="features", predictionCol="_cohort",
+                                metricName="silhouette", distanceMeasure="squaredEuclidean").evaluate(data)
+    return spark.createDataFrame([(float(value),)], schema)
+
+
+def cohort_centres(points: DataFrame, array_col: str, cohort_col: str) -> DataFrame:
+    """``(cohort_id, centre)``: element-wise mean of each cohort's vectors, in double."""
+    exploded = points.select(F.col(cohort_col).alias("cohort_id"), F.posexplode(array_col).alias("_i", "_x"))
+    per_dim = exploded.groupBy("cohort_id", "_i").agg(F.avg(F.col("_x").cast("double")).alias("_m"))
+    return per_dim.groupBy("cohort_id").agg(
+        F.array_sort(F.collect_list(F.struct("_i", "_m"))).alias("_dims")
+    ).select("cohort_id", F.transform("_dims", lambda d: d["_m"]).alias("centre"))
+
+
+def assign_nearest(points: DataFrame, array_col: str, centres: DataFrame) -> DataFrame:
+    """Add ``cohort_id`` (nearest centre; exact ties to the smaller id) and ``squared_distance``.
+
+    The centres (one row per cohort, k x dim numbers) travel to every task as one scalar
+    value, the same way a fitted K-means model broadcasts its centres; each point is then
+    scored against every centre inside the JVM.
+    """
+    table = centres.select(F.collect_list(F.struct("cohort_id", "centre")).alias("c")).scalar()
+    x = F.col(array_col)
+
+    def sqdist(c):
+        return F.aggregate(F.zip_with(x, c["centre"], lambda a, b: (a.cast("double") - b) * (a.cast("double") - b)),
+                           F.lit(0.0), lambda acc, v: acc + v)
+
+    best = F.array_min(F.transform("_centres", lambda c: F.struct(sqdist(c).alias("d"), c["cohort_id"].alias("k"))))
+    return (points.withColumn("_centres", table)
+            .withColumn("_best", best)
+            .withColumn("cohort_id", F.col("_best.k"))
+            .withColumn("squared_distance", F.col("_best.d"))
+            .drop("_centres", "_best"))
 
 
 def user_cohorts(users: DataFrame, assignment: DataFrame) -> DataFrame:
@@ -16,3 +176,31 @@ def user_cohorts(users: DataFrame, assignment: DataFrame) -> DataFrame:
     return users.join(assignment.select("user_index", "cohort_id"), "user_index").select(
         "user_id", F.col("cohort_id").cast("int").alias("cohort_id")
     )
+
+
+def learn_user_cohorts(counts: DataFrame, taste: TasteModel = TasteModel(),
+                       cohorts: CohortModel = CohortModel()):
+    """``(cohorts, vectors)``: a cohort per user learned from listening alone.
+
+    ``vectors`` is ``(user_index, factors, cohort_id)`` for the silhouette.
+    """
+    users, _, als = taste_vectors(counts, taste)
+    vectors = materialize(als.userFactors.select(F.col("id").alias("user_index"), F.col("features").alias("factors")),
+                          "user-vectors")
+    assignment = fit_cohorts(vectors, "user_index", "factors", cohorts)
+    labelled = materialize(vectors.join(assignment, "user_index"), "user-cohorts")
+    return user_cohorts(users, labelled), labelled
+
+
+def silhouette_by_k(vectors: DataFrame, ks: list[int], max_iter: int = 10, seed: int = 46) -> DataFrame:
+    """``(k, cohorts, silhouette)`` for each candidate k, to choose k instead of fixing it."""
+    spark = vectors.sparkSession
+    rows = []
+    for k in ks:  # one distributed fit per candidate; the loop is over settings, not data
+        assigned = fit_cohorts(vectors, "user_index", "factors", CohortModel(k=k, max_iter=max_iter, seed=seed))
+        labelled = vectors.join(assigned, "user_index")
+        n = labelled.select("cohort_id").distinct().count()
+        s = cohort_silhouette(labelled, "factors", "cohort_id").first()["silhouette"]
+        rows.append((k, n, s))
+    schema = "k int, cohorts long, silhouette double"
+    return spark.createDataFrame(rows, schema)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from listenwise.functions.ids import HASH_COHORT_BUCKETS, hash_cohort
 from listenwise.operators import metrics, profiles, targeting
 from listenwise.operators.features import play_counts
+from listenwise.session import materialize
 from listenwise.plans.sql_common import ALL_CTES, SELECTED_IDS_SQL
 from listenwise.sources.tables import Tables
 
@@ -23,27 +24,43 @@ from listenwise.sources.tables import Tables
 SELECTED_NOTIFICATIONS = ("1000", "1001", "1002", "1003", "1004")
 
 
-class HashCohortCampaign:
-    """All campaign tables of one folder, with hash cohorts, built lazily and shared."""
+class Campaign:
+    """All campaign tables for one set of inputs, built lazily and shared between steps.
 
-    def __init__(self, spark: SparkSession, root: str, ids: Sequence[str] = SELECTED_NOTIFICATIONS,
-                 buckets: int = HASH_COHORT_BUCKETS):
-        self.spark = spark
-        self.tables = Tables(spark, root)
+    ``plays``, ``credits``, ``clicks`` and ``targets`` are the complete-row inputs. With
+    ``cohorts`` = None every user is in its hash cohort (a column expression, no join);
+    otherwise ``cohorts`` is a ``(user_id, cohort_id)`` table of at most ``max_cohorts``
+    distinct cohorts. ``materialize_steps`` writes the shared intermediate tables once, so
+    every export of one run reads the same rows and nothing upstream is recomputed.
+    """
+
+    def __init__(self, plays: DataFrame, credits: DataFrame, clicks: DataFrame, targets: DataFrame,
+                 ids: Sequence[str] = SELECTED_NOTIFICATIONS, cohorts: DataFrame | None = None,
+                 max_cohorts: int = HASH_COHORT_BUCKETS, materialize_steps: bool = False):
+        self.plays = plays
+        self.credits = credits
+        self.clicks = clicks
+        self.targets = targets
         self.ids = tuple(str(i) for i in ids)
-        self.buckets = buckets
+        self.cohorts = cohorts
+        self.buckets = max_cohorts
+        self.materialize_steps = materialize_steps
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self.materialize_steps else df
 
     @cached_property
     def counts(self) -> DataFrame:
-        return play_counts(self.tables.plays)
+        return play_counts(self.plays)
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return profiles.with_hash_cohorts(profiles.distinct_pairs(self.counts), self.buckets)
-
-    @property
-    def credits(self) -> DataFrame:
-        return self.tables.credits
+        pairs = profiles.distinct_pairs(self.counts)
+        if self.cohorts is None:
+            pairs = profiles.with_hash_cohorts(pairs, self.buckets)
+        else:
+            pairs = profiles.with_cohorts(pairs, self.cohorts)
+        return self._keep(pairs, "cohort-pairs")
 
     @cached_property
     def listens(self) -> DataFrame:
@@ -59,15 +76,16 @@ class HashCohortCampaign:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return profiles.merge_cohorts(self.top)
+        return self._keep(profiles.merge_cohorts(self.top), "merged-cohorts")
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return profiles.user_profiles(self.pairs, self.credits, self.merged, self.buckets)
+        return self._keep(profiles.user_profiles(self.pairs, self.credits, self.merged, self.buckets),
+                          "user-profiles")
 
     @cached_property
     def routes(self) -> DataFrame:
-        return targeting.cohort_notifications(self.merged, self.tables.targets)
+        return targeting.cohort_notifications(self.merged, self.targets)
 
     @cached_property
     def push_rows(self) -> DataFrame:
@@ -79,21 +97,35 @@ class HashCohortCampaign:
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        return metrics.campaign_outcomes(self.pushes, self.tables.clicks)
+        return metrics.campaign_outcomes(self.pushes, self.clicks)
 
     @cached_property
     def ctr(self) -> DataFrame:
         return metrics.click_through_rate(self.outcomes)
 
+    @cached_property
+    def selected_ctr(self) -> DataFrame:
+        return metrics.selected_ctr(self.ctr, self.ids)
+
     @cached_property
     def listener_audience(self) -> DataFrame:
-        return targeting.listener_audience(self.pairs, self.credits, self.tables.targets, self.ids)
+        return targeting.listener_audience(self.pairs, self.credits, self.targets, self.ids)
 
     @cached_property
     def cohort_audience(self) -> DataFrame:
         return targeting.cohort_audience(self.profiles, self.routes, self.ids)
 
 
+class HashCohortCampaign(Campaign):
+    """The campaign of one folder of raw tables, every user in its hash cohort."""
+
+    def __init__(self, spark: SparkSession, root: str, ids: Sequence[str] = SELECTED_NOTIFICATIONS,
+                 buckets: int = HASH_COHORT_BUCKETS, materialize_steps: bool = False):
+        self.tables = Tables(spark, root)
+        t = self.tables
+        super().__init__(t.plays, t.credits, t.clicks, t.targets, ids, None, buckets, materialize_steps)
+
+
 def cohort_listens_job(spark: SparkSession, root: str) -> DataFrame:
     return HashCohortCampaign(spark, root).listens
 
@@ -190,7 +222,7 @@ PUSHED_COUNTS_SQL = ALL_CTES + "\nSELECT notification_id, pushed_count FROM push
 
 def clicked_counts_job(spark: SparkSession, root: str) -> DataFrame:
     c = HashCohortCampaign(spark, root)
-    return metrics.clicked_counts(c.pushes, c.tables.clicks)
+    return metrics.clicked_counts(c.pushes, c.clicks)
 
 
 CLICKED_COUNTS_SQL = ALL_CTES + "\nSELECT notification_id, clicked_count FROM clicked"
@@ -223,7 +255,7 @@ FROM pushed a LEFT JOIN clicked b USING (notification_id)"""
 
 def ctr_by_merged_cohort_job(spark: SparkSession, root: str) -> DataFrame:
     c = HashCohortCampaign(spark, root)
-    return metrics.ctr_by_merged_cohort(c.push_rows, c.tables.clicks)
+    return metrics.ctr_by_merged_cohort(c.push_rows, c.clicks)
 
 
 CTR_BY_MERGED_COHORT_SQL = ALL_CTES + """
@@ -280,7 +312,7 @@ GROUP BY ids.notification_id"""
 
 def unrouted_notifications_job(spark: SparkSession, root: str) -> DataFrame:
     c = HashCohortCampaign(spark, root)
-    return targeting.unrouted_notifications(c.pairs, c.credits, c.tables.targets, c.merged, c.buckets)
+    return targeting.unrouted_notifications(c.pairs, c.credits, c.targets, c.merged, c.buckets)
 
 
 UNROUTED_NOTIFICATIONS_SQL = ALL_CTES + """,
@@ -297,7 +329,7 @@ GROUP BY n.notification_id"""
 
 def unattributed_clicks_job(spark: SparkSession, root: str) -> DataFrame:
     c = HashCohortCampaign(spark, root)
-    return metrics.unattributed_clicks(c.pushes, c.tables.clicks)
+    return metrics.unattributed_clicks(c.pushes, c.clicks)
 
 
 UNATTRIBUTED_CLICKS_SQL = ALL_CTES + """
@@ -310,7 +342,7 @@ GROUP BY k.notification_id"""
 
 def campaign_funnel_job(spark: SparkSession, root: str) -> DataFrame:
     c = HashCohortCampaign(spark, root)
-    return metrics.campaign_funnel(c.pairs, c.credits, c.tables.targets, c.pushes, c.tables.clicks)
+    return metrics.campaign_funnel(c.pairs, c.credits, c.targets, c.pushes, c.clicks)
 
 
 CAMPAIGN_FUNNEL_SQL = ALL_CTES + """
