@@ -157,3 +157,20 @@ def ingest_notification_clicks_job(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_notification_artists_job(spark: SparkSession, root: str) -> DataFrame:
     return _ingest_job(spark, root, "notification_artists", ["notification_id", "artist_id"])
+
+
+INGEST_LISTENS_SQL = """
+SELECT user_id, song_id FROM listens
+WHERE user_id IS NOT NULL AND user_id <> '' AND song_id IS NOT NULL AND song_id <> ''"""
+
+INGEST_SONG_ARTISTS_SQL = """
+SELECT song_id, artist_id FROM song_artists
+WHERE song_id IS NOT NULL AND song_id <> '' AND artist_id IS NOT NULL AND artist_id <> ''"""
+
+INGEST_NOTIFICATION_CLICKS_SQL = """
+SELECT notification_id, user_id FROM notification_clicks
+WHERE notification_id IS NOT NULL AND notification_id <> '' AND user_id IS NOT NULL AND user_id <> ''"""
+
+INGEST_NOTIFICATION_ARTISTS_SQL = """
+SELECT notification_id, artist_id FROM notification_artists
+WHERE notification_id IS NOT NULL AND notification_id <> '' AND artist_id IS NOT NULL AND artist_id <> ''"""
