@@ -252,3 +252,22 @@ SELECT * FROM (
     WHERE notification_id IS NOT NULL AND notification_id <> ''
       AND notification_id NOT IN (SELECT notification_id FROM notification_artists WHERE notification_id IS NOT NULL)
 )"""
+
+
+def similar_artists_by_listeners_job(spark: SparkSession, root: str) -> DataFrame:
+    from listenwise.operators.similarity import similar_artists_by_listeners
+
+    t = Tables(spark, root)
+    return similar_artists_by_listeners(features.play_counts(t.plays), t.credits, 5)
+
+
+SIMILAR_ARTISTS_BY_LISTENERS_SQL = _WITH + """,
+ua AS (SELECT DISTINCT p.user_id, c.artist_id FROM pairs p JOIN credits c USING (song_id)),
+shared AS (
+  SELECT a.artist_id, b.artist_id AS similar_artist_id, count(*) AS shared_listeners
+  FROM ua a JOIN ua b ON a.user_id = b.user_id AND a.artist_id <> b.artist_id
+  GROUP BY a.artist_id, b.artist_id
+)
+SELECT artist_id, rank::INTEGER AS rank, similar_artist_id, shared_listeners FROM (
+  SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY shared_listeners DESC, similar_artist_id) AS rank
+  FROM shared) WHERE rank <= 5"""
