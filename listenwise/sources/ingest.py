@@ -52,9 +52,12 @@ def tag_reasons(df: DataFrame, required: dict[str, str]) -> DataFrame:
 
 
 def ingest(df: DataFrame, required: dict[str, str], keep: list[str], out: str) -> Ingested:
-    """Write ``df`` to ``out`` split into clean and quarantined rows (overwriting ``out``)."""
+    """Write ``df`` to the new folder ``out`` split into clean and quarantined rows.
+
+    ``out`` must not exist yet: a load never replaces an earlier one.
+    """
     tagged = tag_reasons(df, required)
-    tagged.write.mode("overwrite").partitionBy("status").parquet(out)
+    tagged.write.mode("errorifexists").partitionBy("status").parquet(out)
     return Ingested(out, tuple(keep), tagged.schema)
 
 
