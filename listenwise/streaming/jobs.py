@@ -60,7 +60,7 @@ def stream_cohort_artist_counts_job(spark: SparkSession, root: str) -> DataFrame
 def stream_hourly_plays_job(spark: SparkSession, root: str) -> DataFrame:
     paths = fresh_paths(spark, "stream-hourly-plays")
     listen_streams.hourly_plays(stream_table(spark, root, "listens"), paths)
-    return spark.read.parquet(paths.part("hourly")).select("window_start", "plays", "listeners")
+    return listen_streams.hourly_plays_table(spark, paths)
 
 
 def stream_click_totals_job(spark: SparkSession, root: str) -> DataFrame:
@@ -99,3 +99,18 @@ STREAM_CLICK_TOTALS_SQL = """
 SELECT notification_id, count(*) AS click_rows, count(DISTINCT user_id) AS clickers FROM notification_clicks
 WHERE notification_id IS NOT NULL AND notification_id <> '' AND user_id IS NOT NULL AND user_id <> ''
 GROUP BY notification_id"""
+
+STREAM_HOURLY_PLAYS_SQL = """
+WITH plays AS (
+  SELECT user_id, played_at, received_at FROM listens
+  WHERE user_id IS NOT NULL AND user_id <> '' AND song_id IS NOT NULL AND song_id <> '' AND played_at IS NOT NULL
+),
+prior AS (
+  SELECT *, max(played_at) OVER (ORDER BY received_at
+                                 RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS before
+  FROM plays
+),
+kept AS (SELECT * FROM prior WHERE before IS NULL OR played_at >= before - INTERVAL 2 HOUR)
+SELECT make_timestamp((floor(epoch_us(played_at) / 3600000000.0)::BIGINT * 3600000000)) AS window_start,
+       count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM kept GROUP BY 1"""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,21 +159,94 @@ def cohort_artist_counts_table(spark: SparkSession, paths: StreamPaths, credits:
 
 # ---- hourly plays with a lateness allowance ------------------------------------------------
 
-def hourly_plays(stream: DataFrame, paths: StreamPaths, allowance: str = "2 hours"):
-    """Plays and distinct listeners per UTC hour of play, each hour emitted once final.
-
-    Event time is ``played_at`` with a watermark ``allowance`` behind the newest play
-    seen; plays older than the watermark are left out. Listeners are counted in two
-    chained windowed aggregations (per hour and user, then per hour), both in append
-    mode, so no hour's user set is held as one value and each hour is written once.
+_HOURLY_STATE = T.StructType([T.StructField("max_played_micros", T.LongType()),
+                              T.StructField("late_rows", T.LongType())])
+_PENDING = T.StructType([T.StructField("hour_micros", T.LongType()), T.StructField("user_id", T.StringType()),
+                         T.StructField("plays", T.LongType())])
+
+
+def _previous_state(spark: SparkSession, paths: StreamPaths, batch_id: int):
+    """Largest play time of all batches before ``batch_id`` (None before the first)."""
+    try:
+        states = read_batches(spark, paths.part("state"), _HOURLY_STATE)
+        row = states.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).first()
+    except AnalysisException:
+        return None
+    return None if row is None else row["max_played_micros"]
+
+
+def hourly_plays(stream: DataFrame, paths: StreamPaths, allowance_micros: int = 2 * _HOUR_MICROS,
+                 bucket_micros: int = 60_000_000):
+    """Plays and distinct listeners per UTC hour of play, leaving out late plays.
+
+    Plays are taken in receipt order; a play is late when its ``played_at`` is more than
+    ``allowance_micros`` before the largest ``played_at`` of the plays received strictly
+    earlier. That largest earlier time is a prefix maximum: across batches it is one
+    number carried in the batch state; within a batch it is the maximum of the earlier
+    receipt buckets (a table of one row per bucket) and of the earlier rows of the row's
+    own bucket (a window per bucket), so no window spans the whole batch.
+
+    Kept plays are stored per (hour, user). An hour is emitted once the largest play time
+    is more than the allowance past its end, because no later play can then fall into it;
+    ``hourly_plays_table`` adds the hours still open when the input ends. Late plays are
+    counted per batch in the state.
     """
-    plays = stream.where(has_id("user_id") & has_id("song_id") & F.col("played_at").isNotNull())
-    per_user = (plays.withWatermark("played_at", allowance)
-                .groupBy(F.window("played_at", "1 hour").alias("w"), "user_id")
-                .agg(F.count(F.lit(1)).alias("plays")))
-    per_hour = (per_user.groupBy(F.window(F.window_time("w"), "1 hour").alias("hour"))
-                .agg(F.sum("plays").alias("plays"), F.count(F.lit(1)).alias("listeners"))
-                .select(F.col("hour.start").alias("window_start"), "plays", "listeners"))
-    writer = (per_hour.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", paths.checkpoint).option("path", paths.part("hourly")))
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        carried = _previous_state(spark, paths, batch_id)
+        plays = (batch.where(has_id("user_id") & has_id("song_id") & F.col("played_at").isNotNull())
+                 .select("user_id", F.unix_micros("played_at").alias("_p"), F.unix_micros("received_at").alias("_r"))
+                 .withColumn("_b", F.floor(F.col("_r") / F.lit(bucket_micros)).cast("long")))
+        buckets = plays.groupBy("_b").agg(F.max("_p").alias("_bmax"))
+        earlier_buckets = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        bucket_prior = buckets.select("_b", F.max("_bmax").over(earlier_buckets).alias("_before"))
+        earlier_rows = Window.partitionBy("_b").orderBy("_r").rangeBetween(Window.unboundedPreceding, -1)
+        carried_col = F.lit(carried).cast("long")
+        rows = (plays.withColumn("_in", F.max("_p").over(earlier_rows))
+                .join(F.broadcast(bucket_prior), "_b")
+                .withColumn("_prior", F.greatest(carried_col, F.col("_before"), F.col("_in"))))
+        rows = rows.withColumn("_kept", F.col("_prior").isNull()
+                               | (F.col("_p") >= F.col("_prior") - F.lit(allowance_micros))).persist()
+        hour = (F.col("_p") - F.pmod(F.col("_p"), F.lit(_HOUR_MICROS))).alias("hour_micros")
+        pending = rows.where("_kept").groupBy(hour, "user_id").agg(F.count(F.lit(1)).alias("plays"))
+        write_batch(pending, paths.part("pending"), batch_id)
+        summary = rows.agg(F.max("_p").alias("m"), F.count(F.when(~F.col("_kept"), 1)).alias("late")).first()
+        rows.unpersist()
+        newest = max(v for v in (carried, summary["m"]) if v is not None) if (carried or summary["m"]) else None
+        state = spark.createDataFrame([(newest, summary["late"])], _HOURLY_STATE)
+        write_batch(state, paths.part("state"), batch_id)
+        if newest is None:
+            return
+        closed_until = newest - allowance_micros  # hours ending at or before this are final
+        opened_after = None if carried is None else carried - allowance_micros
+        done = F.col("hour_micros") + F.lit(_HOUR_MICROS) <= F.lit(closed_until)
+        if opened_after is not None:
+            done = done & (F.col("hour_micros") + F.lit(_HOUR_MICROS) > F.lit(opened_after))
+        stored = read_batches(spark, paths.part("pending"), _PENDING).where(done)
+        write_batch(_per_hour(stored), paths.part("hourly"), batch_id)
+
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     return run_until_caught_up(writer)
+
+
+def _per_hour(pending: DataFrame) -> DataFrame:
+    per_user = pending.groupBy("hour_micros", "user_id").agg(F.sum("plays").alias("plays"))
+    return per_user.groupBy("hour_micros").agg(F.sum("plays").cast("long").alias("plays"),
+                                               F.count(F.lit(1)).alias("listeners")).select(
+        F.timestamp_micros("hour_micros").alias("window_start"), "plays", "listeners")
+
+
+def hourly_plays_table(spark: SparkSession, paths: StreamPaths, include_open: bool = True) -> DataFrame:
+    """Emitted hours, plus (when ``include_open``) the hours still open at the end of input."""
+    emitted = spark.read.parquet(paths.part("hourly")).select("window_start", "plays", "listeners")
+    if not include_open:
+        return emitted
+    pending = read_batches(spark, paths.part("pending"), _PENDING)
+    closed = emitted.select(F.unix_micros("window_start").alias("hour_micros"))
+    still_open = pending.join(closed, "hour_micros", "left_anti")
+    return emitted.unionByName(_per_hour(still_open))
+
+
+def late_play_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """``(batch_id, late_rows)``: plays left out as late, per batch."""
+    return read_batches(spark, paths.part("state"), _HOURLY_STATE).select("batch_id", "late_rows")

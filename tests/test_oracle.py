@@ -27,7 +27,7 @@ CASES = [
     (models, "assign_nearest_cohort"),
 ] + [
     (streams, n) for n in ("stream_ingest_listens", "stream_dedup_listens", "stream_late_listens",
-                           "stream_daily_listeners", "stream_click_totals")
+                           "stream_daily_listeners", "stream_click_totals", "stream_hourly_plays")
 ]
 
 SAME_AS = [

@@ -81,3 +81,15 @@ def test_click_totals_and_ctr_streams(spark):
     want = {r.notification_id: (r.a, r.b) for r in t.clicks.groupBy("notification_id").agg(
         F.count(F.lit(1)).alias("a"), F.countDistinct("user_id").alias("b")).collect()}
     assert got == want
+
+
+def test_hourly_plays_drop_late_plays_exactly_across_batches(spark, arriving):
+    from listenwise.streaming.jobs import STREAM_HOURLY_PLAYS_SQL
+    from tests.conftest import duck
+
+    paths = run_in_two_parts(spark, arriving, listen_streams.hourly_plays)
+    got = rows_of(listen_streams.hourly_plays_table(spark, paths).collect())
+    assert got == rows_of(duck(data_dir("odd")).sql(STREAM_HOURLY_PLAYS_SQL).fetchall())
+    emitted = spark.read.parquet(paths.part("hourly")).count()
+    assert 0 < emitted < len(got) + 1
+    assert listen_streams.late_play_counts(spark, paths).agg({"late_rows": "sum"}).first()[0] > 0
