@@ -82,3 +82,36 @@ def test_nearest_centre_breaks_exact_ties_to_smaller_cohort(spark):
     got = {r.vec_id: (r.cohort_id, r.squared_distance) for r in models.assign_nearest(pts, "e", centres).collect()}
     assert got[1] == (1, 1.0)
     assert got[2][0] == 1 and got[2][1] == pytest.approx(0.01, abs=1e-6)
+
+
+def test_fold_in_reproduces_the_fitted_user_vectors(spark):
+    from listenwise.operators.foldin import fold_in
+
+    counts = planted_counts(spark)
+    fitted = models.user_factors(counts)
+    songs = fitted.where("side = 'song'").select(F.col("entity_id").alias("song_id"), "factors")
+    users = {r.entity_id: np.array(r.factors) for r in fitted.where("side = 'user'").collect()}
+    folded = {r.user_id: np.array(r.factors) for r in fold_in(counts, songs).collect()}
+    assert folded.keys() == users.keys()
+    for u, x in users.items():
+        assert np.allclose(folded[u], x, rtol=1e-4, atol=1e-5)
+
+
+def test_recommendations_are_the_best_unheard_songs(spark):
+    from listenwise.operators.recommend import recommend_unheard
+
+    counts = planted_counts(spark)
+    users, songs, als = models.taste_vectors(counts)
+    got = recommend_unheard(als, counts, users, songs, 10).collect()
+    uvec = {r.id: np.array(r.features) for r in als.userFactors.collect()}
+    svec = {r.id: np.array(r.features) for r in als.itemFactors.collect()}
+    uid = {r.user_id: r.user_index for r in users.collect()}
+    sid = {r.song_id: r.song_index for r in songs.collect()}
+    heard = {(r.user_id, r.song_id) for r in counts.collect()}
+    for user in ("user00", "user25"):
+        mine = sorted((r for r in got if r.user_id == user), key=lambda r: r.rank)
+        assert all((user, r.song_id) not in heard for r in mine)
+        scores = sorted((float(uvec[uid[user]] @ svec[j]) for s, j in sid.items() if (user, s) not in heard),
+                        reverse=True)[:10]
+        assert len(mine) == len(scores)
+        assert np.allclose([r.score for r in mine], scores, rtol=1e-4, atol=1e-4)
