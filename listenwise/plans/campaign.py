@@ -76,7 +76,9 @@ class Campaign:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return self._keep(profiles.merge_cohorts(self.top), "merged-cohorts")
+        # At most one row per cohort, used by both the profiles and the routes: written once
+        # so the aggregation over all user-song pairs behind it is not planned twice.
+        return materialize(profiles.merge_cohorts(self.top), "merged-cohorts")
 
     @cached_property
     def profiles(self) -> DataFrame:
