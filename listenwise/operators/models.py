@@ -171,6 +171,11 @@ def assign_nearest(points: DataFrame, array_col: str, centres: DataFrame) -> Dat
             .drop("_centres", "_best"))
 
 
+def assign_cohorts(points: DataFrame, array_col: str, centres: DataFrame) -> DataFrame:
+    """Add ``cohort_id``: the nearest of fitted ``centres`` (``cohort_id``, ``centre``)."""
+    return assign_nearest(points, array_col, centres).drop("squared_distance")
+
+
 def user_cohorts(users: DataFrame, assignment: DataFrame) -> DataFrame:
     """``(user_id, cohort_id)``: an assignment on ``user_index`` mapped back to user ids."""
     return users.join(assignment.select("user_index", "cohort_id"), "user_index").select(

@@ -56,3 +56,12 @@ def test_ingest_quarantines_with_reasons(spark):
     assert sorted(tuple(r) for r in done.clean(spark).collect()) == [(" ", "s2"), ("u1", "s1")]
     reasons = sorted(r.reason for r in done.quarantine(spark).collect())
     assert reasons == ["missing_user", "missing_user,missing_song"]
+
+
+def test_report_keeps_padded_ids(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-out-"), "ids")
+    # made-up ids with stray spaces, as they occur in the raw logs
+    df = spark.createDataFrame([(" u1", "s1 "), ("u2", " s2 ")], "UserID string, SongID string")
+    csv_io.write_report(df, out)
+    back = csv_io.read_report(spark, out, df.schema)
+    assert sorted(tuple(r) for r in back.collect()) == [(" u1", "s1 "), ("u2", " s2 ")]
