@@ -50,3 +50,15 @@ def test_job_matches_reference_sql(spark, scale, module, name):
 def test_incremental_job_equals_batch_result(spark, module, name, sql):
     root = data_dir("odd")
     assert_same_rows(getattr(module, f"{name}_job")(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("heavy_degree", [1, 5])
+def test_similar_artists_exact_when_heavy_listeners_become_masks(spark, heavy_degree):
+    from listenwise.operators.features import play_counts
+    from listenwise.operators.similarity import similar_artists_by_listeners
+    from listenwise.sources.tables import Tables
+
+    root = data_dir("odd")
+    t = Tables(spark, root)
+    df = similar_artists_by_listeners(play_counts(t.plays), t.credits, 5, heavy_degree)
+    assert_same_rows(df, listening.SIMILAR_ARTISTS_BY_LISTENERS_SQL, root)
