@@ -59,3 +59,32 @@ def test_results_do_not_depend_on_ansi_mode(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
     assert off == on
+
+
+def test_learned_cohorts_give_a_consistent_campaign(spark):
+    from listenwise.operators import models
+    from listenwise.operators.features import play_counts
+
+    t = Tables(spark, data_dir("sf0.001"))
+    cohorts, labelled = models.learn_user_cohorts(play_counts(t.plays), cohorts=models.CohortModel(k=5))
+    assert cohorts.select("cohort_id").distinct().count() <= 5
+    assert cohorts.count() == cohorts.select("user_id").distinct().count()
+    out = os.path.join(tempfile.mkdtemp(prefix="exports-"), "learned")
+    run = run_campaign(t.listens, t.song_artists, t.notification_clicks, t.notification_artists, out,
+                       cohorts=cohorts, max_cohorts=5)
+    profiles = read_back(spark, run.export(USER_PROFILES_EXPORT))
+    assert profiles.count() == profiles.select("UserID").distinct().count()
+    labels = profiles.select("NewCommonClusterID", "PopularArtistID").distinct()
+    assert labels.count() == labels.select("NewCommonClusterID").distinct().count() \
+        == labels.select("PopularArtistID").distinct().count()
+    ctr = {r.NotificationID: float(r.CTR) for r in read_back(spark, run.export(CTR_EXPORT)).collect()}
+    assert all(0 < v <= 100 for v in ctr.values())
+    # recompute the rates from the exported profiles and the raw inputs
+    targets = t.targets.select("notification_id", F.col("artist_id").alias("PopularArtistID")).distinct()
+    pushes = profiles.join(targets, "PopularArtistID").select(F.col("UserID").alias("user_id"), "notification_id")
+    clicked = pushes.join(t.clicks.select("user_id", "notification_id"), ["user_id", "notification_id"], "left_semi")
+    pushed_n = {r.notification_id: r["count"] for r in pushes.groupBy("notification_id").count().collect()}
+    clicked_n = {r.notification_id: r["count"] for r in clicked.groupBy("notification_id").count().collect()}
+    assert ctr == {k: (clicked_n[k] / pushed_n[k]) * 100 for k in clicked_n}
+    silhouette = models.cohort_silhouette(labelled, "factors", "cohort_id").first()["silhouette"]
+    assert silhouette is None or -1.0 <= silhouette <= 1.0
