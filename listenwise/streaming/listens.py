@@ -13,7 +13,8 @@ from listenwise.functions.ids import has_id, hash_cohort
 from listenwise.functions.time import micros_between, whole_seconds_between
 from listenwise.operators.profiles import cohort_artist_counts
 from listenwise.sources.ingest import REQUIRED, tag_reasons
-from listenwise.streaming.common import latest_per_key, read_batches, run_until_caught_up, write_batch
+from listenwise.streaming.common import (batch_folder, latest_per_key, read_batches, run_until_caught_up,
+                                         write_batch)
 
 _HOUR_MICROS = 3_600_000_000
 CLEAN_LISTEN_COLUMNS = ["user_id", "song_id", "played_at", "received_at"]
@@ -160,19 +161,19 @@ def cohort_artist_counts_table(spark: SparkSession, paths: StreamPaths, credits:
 # ---- hourly plays with a lateness allowance ------------------------------------------------
 
 _HOURLY_STATE = T.StructType([T.StructField("max_played_micros", T.LongType()),
-                              T.StructField("late_rows", T.LongType())])
+                              T.StructField("late_rows", T.LongType()),
+                              T.StructField("first_hour", T.LongType()),
+                              T.StructField("last_hour", T.LongType())])
 _PENDING = T.StructType([T.StructField("hour_micros", T.LongType()), T.StructField("user_id", T.StringType()),
                          T.StructField("plays", T.LongType())])
 
 
-def _previous_state(spark: SparkSession, paths: StreamPaths, batch_id: int):
-    """Largest play time of all batches before ``batch_id`` (None before the first)."""
+def _batch_states(spark: SparkSession, paths: StreamPaths, batch_id: int) -> DataFrame:
+    """State rows (a few numbers per batch) of the batches before ``batch_id``."""
     try:
-        states = read_batches(spark, paths.part("state"), _HOURLY_STATE)
-        row = states.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).first()
-    except AnalysisException:
-        return None
-    return None if row is None else row["max_played_micros"]
+        return read_batches(spark, paths.part("state"), _HOURLY_STATE).where(F.col("batch_id") < batch_id)
+    except AnalysisException:  # first batch
+        return spark.createDataFrame([], T.StructType(_HOURLY_STATE.fields + [T.StructField("batch_id", T.LongType())]))
 
 
 def hourly_plays(stream: DataFrame, paths: StreamPaths, allowance_micros: int = 2 * _HOUR_MICROS,
@@ -193,7 +194,8 @@ def hourly_plays(stream: DataFrame, paths: StreamPaths, allowance_micros: int =
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        carried = _previous_state(spark, paths, batch_id)
+        earlier = _batch_states(spark, paths, batch_id)
+        carried = earlier.agg(F.max("max_played_micros")).first()[0]
         plays = (batch.where(has_id("user_id") & has_id("song_id") & F.col("played_at").isNotNull())
                  .select("user_id", F.unix_micros("played_at").alias("_p"), F.unix_micros("received_at").alias("_r"))
                  .withColumn("_b", F.floor(F.col("_r") / F.lit(bucket_micros)).cast("long")))
@@ -210,10 +212,13 @@ def hourly_plays(stream: DataFrame, paths: StreamPaths, allowance_micros: int =
         hour = (F.col("_p") - F.pmod(F.col("_p"), F.lit(_HOUR_MICROS))).alias("hour_micros")
         pending = rows.where("_kept").groupBy(hour, "user_id").agg(F.count(F.lit(1)).alias("plays"))
         write_batch(pending, paths.part("pending"), batch_id)
-        summary = rows.agg(F.max("_p").alias("m"), F.count(F.when(~F.col("_kept"), 1)).alias("late")).first()
+        kept_hour = F.when(F.col("_kept"), F.col("_p") - F.pmod(F.col("_p"), F.lit(_HOUR_MICROS)))
+        summary = rows.agg(F.max("_p").alias("m"), F.count(F.when(~F.col("_kept"), 1)).alias("late"),
+                           F.min(kept_hour).alias("h0"), F.max(kept_hour).alias("h1")).first()
         rows.unpersist()
-        newest = max(v for v in (carried, summary["m"]) if v is not None) if (carried or summary["m"]) else None
-        state = spark.createDataFrame([(newest, summary["late"])], _HOURLY_STATE)
+        known = [v for v in (carried, summary["m"]) if v is not None]
+        newest = max(known) if known else None
+        state = spark.createDataFrame([(newest, summary["late"], summary["h0"], summary["h1"])], _HOURLY_STATE)
         write_batch(state, paths.part("state"), batch_id)
         if newest is None:
             return
@@ -222,13 +227,37 @@ def hourly_plays(stream: DataFrame, paths: StreamPaths, allowance_micros: int =
         done = F.col("hour_micros") + F.lit(_HOUR_MICROS) <= F.lit(closed_until)
         if opened_after is not None:
             done = done & (F.col("hour_micros") + F.lit(_HOUR_MICROS) > F.lit(opened_after))
-        stored = read_batches(spark, paths.part("pending"), _PENDING).where(done)
+        # only batches holding an hour that was still open before this batch can add to it
+        holds = (F.col("last_hour").isNotNull()
+                 & (F.col("first_hour") + F.lit(_HOUR_MICROS) <= F.lit(closed_until)))
+        if opened_after is not None:
+            holds = holds & (F.col("last_hour") + F.lit(_HOUR_MICROS) > F.lit(opened_after))
+        needed = [r["batch_id"] for r in earlier.where(holds).select("batch_id").collect()]
+        h0, h1 = summary["h0"], summary["h1"]
+        if h1 is not None and h0 + _HOUR_MICROS <= closed_until and (
+                opened_after is None or h1 + _HOUR_MICROS > opened_after):
+            needed.append(batch_id)
+        stored = _read_pending(spark, paths, needed).where(done)
         write_batch(_per_hour(stored), paths.part("hourly"), batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     return run_until_caught_up(writer)
 
 
+def _read_pending(spark: SparkSession, paths: StreamPaths, batch_ids: list | None = None) -> DataFrame:
+    """Stored (hour, user, plays) of the given batches (all batches when None)."""
+    root = paths.part("pending")
+    if batch_ids is None:
+        try:
+            return read_batches(spark, root, _PENDING)
+        except AnalysisException:  # nothing stored yet
+            return spark.createDataFrame([], T.StructType(_PENDING.fields + [T.StructField("batch_id", T.LongType())]))
+    if not batch_ids:
+        return spark.createDataFrame([], _PENDING)
+    folders = [batch_folder(root, b) for b in batch_ids]
+    return spark.read.schema(_PENDING).parquet(*folders)
+
+
 def _per_hour(pending: DataFrame) -> DataFrame:
     per_user = pending.groupBy("hour_micros", "user_id").agg(F.sum("plays").alias("plays"))
     return per_user.groupBy("hour_micros").agg(F.sum("plays").cast("long").alias("plays"),
@@ -241,7 +270,7 @@ def hourly_plays_table(spark: SparkSession, paths: StreamPaths, include_open: bo
     emitted = spark.read.parquet(paths.part("hourly")).select("window_start", "plays", "listeners")
     if not include_open:
         return emitted
-    pending = read_batches(spark, paths.part("pending"), _PENDING)
+    pending = _read_pending(spark, paths)
     closed = emitted.select(F.unix_micros("window_start").alias("hour_micros"))
     still_open = pending.join(closed, "hour_micros", "left_anti")
     return emitted.unionByName(_per_hour(still_open))
