@@ -1,9 +1,12 @@
 """Cheap estimates at scale: sketches instead of exact distinct counts and sorts.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a relative standard
-deviation small enough that small counts are effectively exact (linear counting) and
-large ones stay within a few percent. Quantiles use Greenwald-Khanna summaries
-(``percentile_approx``), merged across tasks without sorting the data.
+Distinct counts use Apache DataSketches HyperLogLog sketches (``hll_sketch_agg``). A
+group with few distinct values keeps a short list of hashed coupons instead of a full
+register array, so the many small groups (songs with a handful of listeners) stay small
+and are counted essentially exactly, while large groups stay within about 1.6% (lgK 12)
+or 0.8% (lgK 14) relative standard error. Sketches are mergeable, so per-day or
+per-cohort sketches can be stored and unioned later. Quantiles use Greenwald-Khanna
+summaries (``percentile_approx``), merged across tasks without sorting the data.
 """
 
 from __future__ import annotations
@@ -14,27 +17,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# 2% relative standard deviation: 4096 registers per group, a few kilobytes each.
-DISTINCT_RSD = 0.02
+# log2 of the sketch size: 12 for per-song and per-cohort counts, 14 where every
+# estimate must stay within a few percent (daily listeners).
+SKETCH_LG_K = 12
+PRECISE_SKETCH_LG_K = 14
 # Rank error of 1 / 10000 of the row count for the quantile summaries.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_song_listeners(plays: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(column: str, lg_k: int = SKETCH_LG_K) -> F.Column:
+    """Estimated number of distinct values of ``column`` in a group, as a bigint."""
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))).cast("long")
+
+
+def approx_song_listeners(plays: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """``(song_id, listeners)``: estimated distinct listeners per played song."""
-    return plays.groupBy("song_id").agg(F.approx_count_distinct("user_id", rsd).alias("listeners"))
+    return plays.groupBy("song_id").agg(distinct_estimate("user_id", lg_k).alias("listeners"))
 
 
-def approx_daily_listeners(plays: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_listeners(plays: DataFrame, lg_k: int = PRECISE_SKETCH_LG_K) -> DataFrame:
     """``(play_date, listeners)``: estimated distinct listeners per dated day of play."""
     return plays.where(F.col("play_date").isNotNull()).groupBy("play_date").agg(
-        F.approx_count_distinct("user_id", rsd).alias("listeners"))
+        distinct_estimate("user_id", lg_k).alias("listeners"))
 
 
-def approx_artist_reach_per_cohort(listens: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_artist_reach_per_cohort(listens: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """``(cohort_id, artist_id, listeners)``: estimated distinct users per cohort and artist."""
-    return listens.groupBy("cohort_id", "artist_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("listeners"))
+    return listens.groupBy("cohort_id", "artist_id").agg(distinct_estimate("user_id", lg_k).alias("listeners"))
 
 
 def approx_plays_per_user_quantiles(plays: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99),
