@@ -11,12 +11,17 @@ summaries (``percentile_approx``), merged across tasks without sorting the data.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pandas as pd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from listenwise.session import materialize
+
 # log2 of the sketch size: 12 for per-song and per-cohort counts, 14 where every
 # estimate must stay within a few percent (daily listeners).
 SKETCH_LG_K = 12
@@ -59,15 +64,47 @@ def approx_plays_per_user_quantiles(plays: DataFrame, quantiles: Sequence[float]
     )
 
 
-def heavy_songs(plays: DataFrame, share: float = 0.005) -> DataFrame:
-    """``(song_id, plays)``: songs holding at least ``share`` of all plays.
+def _frequent_items(column: str, counters: int):
+    """Per-partition Misra-Gries summary: at most ``counters`` (value, lower-bound count) rows.
 
-    One scan: per-task partial counts per song are combined in the shuffle, so the data
-    moved is at most one row per song and task, and the total is the sum of the same
-    partial counts (a scalar subquery over the reused aggregate).
+    Counts of each Arrow batch are added to the counters; when more than ``counters``
+    values are held, the (counters+1)-th largest count is subtracted from all and the
+    non-positive ones are dropped. Every kept count undercounts its value by at most
+    rows / (counters + 1). One extra row (value null) carries the partition's row count.
+    """
+    def summarize(batches):
+        held = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            held = held.add(batch[column].value_counts(), fill_value=0)
+            if len(held) > counters:
+                cut = held.nlargest(counters + 1).iloc[-1]
+                held = held[held > cut] - cut
+        yield pd.DataFrame({column: pd.Series(held.index, dtype=object),
+                            "plays": held.to_numpy(dtype="int64"), "rows": 0})
+        yield pd.DataFrame({column: pd.Series([None], dtype=object), "plays": [0], "rows": [rows]})
+
+    return summarize
+
+
+def heavy_songs(plays: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
+    """``(song_id, plays)``: every song with at least ``share`` of all plays, in one pass.
+
+    Each task reduces its plays to a Misra-Gries summary of ``1 / error`` counters, so the
+    shuffle carries at most that many rows per task however many songs there are. Summed
+    over tasks, a song's estimate undercounts its plays by at most ``error`` x N, so the
+    songs estimated at ``share - error`` of N or more include every song at ``share`` and
+    no song below ``share - error``. The summaries are written once; the total N and the
+    merge are computed from them, not from a second scan.
     """
-    per_song = plays.groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
-    total = per_song.agg(F.sum("plays").alias("n")).scalar()
-    return per_song.withColumn("_n", total).where(
-        F.col("plays").cast("double") >= F.lit(share) * F.col("_n").cast("double")
-    ).select("song_id", "plays")
+    counters = int(math.ceil(1.0 / error))
+    schema = T.StructType([T.StructField("song_id", T.StringType()), T.StructField("plays", T.LongType()),
+                           T.StructField("rows", T.LongType())])
+    summaries = materialize(plays.select("song_id").mapInPandas(_frequent_items("song_id", counters), schema),
+                            "frequent-songs")
+    total = summaries.agg(F.sum("rows").alias("n")).scalar()
+    merged = summaries.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.sum("plays").alias("plays"))
+    return merged.withColumn("_n", total).where(
+        F.col("plays").cast("double") >= F.lit(share - error) * F.col("_n").cast("double")
+    ).select("song_id", F.col("plays").cast("long").alias("plays"))
