@@ -115,3 +115,29 @@ def test_recommendations_are_the_best_unheard_songs(spark):
                         reverse=True)[:10]
         assert len(mine) == len(scores)
         assert np.allclose([r.score for r in mine], scores, rtol=1e-4, atol=1e-4)
+
+
+def test_similar_songs_recall_against_exhaustive_search(spark):
+    from listenwise.operators.neighbours import similar_by_vectors
+
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(30, 10))
+    points = centres[rng.integers(0, 30, size=900)] + 0.3 * rng.normal(size=(900, 10))
+    ids = [f"song{i:04d}" for i in range(len(points))]
+    df = spark.createDataFrame([(s, [float(x) for x in p]) for s, p in zip(ids, points)],
+                               "song_id string, factors array<double>")
+    got = {}
+    for r in similar_by_vectors(df, "song_id", "factors", 10, 10).collect():
+        assert r.similar_song_id != r.song_id
+        got.setdefault(r.song_id, []).append((r.rank, r.similar_song_id, r.distance))
+    d = ((points[:, None, :] - points[None, :, :]) ** 2).sum(-1)
+    np.fill_diagonal(d, np.inf)
+    recall = []
+    for i, s in enumerate(ids):
+        truth = {ids[j] for j in np.argsort(d[i])[:10]}
+        mine = sorted(got[s])
+        assert [r for r, _, _ in mine] == list(range(1, len(mine) + 1))
+        for _, other, dist in mine:
+            assert dist == pytest.approx(float(np.sqrt(d[i, ids.index(other)])), rel=1e-9)
+        recall.append(len({o for _, o, _ in mine} & truth) / 10)
+    assert np.mean(recall) >= 0.9
