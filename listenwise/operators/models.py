@@ -36,11 +36,21 @@ class TasteModel:
 
 @dataclass(frozen=True)
 class CohortModel:
-    """Settings of the K-means cohort fit (the defaults of the batch job)."""
+    """Settings of the K-means cohort fit (the defaults of the batch job).
+
+    ``tol`` is the largest centre move that counts as converged; with ``tol=0`` and enough
+    rounds the fit stops only at a fixed point, where every vector is nearest to the mean
+    of its own cohort.
+    """
 
     k: int = 20000
     max_iter: int = 10
     seed: int = 46
+    tol: float = 1e-4
+
+
+# Run Lloyd rounds until no centre moves: the grouping is then a fixed point.
+CONVERGED_COHORTS = CohortModel(max_iter=300, tol=0.0)
 
 
 def _stable_layout(df: DataFrame, key: str, partitions: int) -> DataFrame:
@@ -118,7 +128,7 @@ def fit_cohorts(points: DataFrame, id_col: str, array_col: str, model: CohortMod
             numbered, "_v").select(id_col, "cohort_id")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     data = _stable_layout(factor_vectors(points.select(id_col, array_col), array_col), id_col, n)
-    km = KMeans(k=model.k, maxIter=model.max_iter, seed=model.seed, featuresCol="features",
+    km = KMeans(k=model.k, maxIter=model.max_iter, seed=model.seed, tol=model.tol, featuresCol="features",
                 predictionCol="cohort_id").fit(data)
     return km.transform(data).select(id_col, F.col("cohort_id").cast("int"))
 

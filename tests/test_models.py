@@ -141,3 +141,22 @@ def test_similar_songs_recall_against_exhaustive_search(spark):
             assert dist == pytest.approx(float(np.sqrt(d[i, ids.index(other)])), rel=1e-9)
         recall.append(len({o for _, o, _ in mine} & truth) / 10)
     assert np.mean(recall) >= 0.9
+
+
+def test_converged_kmeans_is_a_fixed_point_with_k_cohorts(spark):
+    from listenwise.plans.models import fit_cohorts_job
+    from tests.conftest import data_dir
+
+    root = data_dir("sf0.01")
+    k = 10
+    assigned = fit_cohorts_job(spark, root, k=k)
+    emb = spark.read.parquet(f"{root}/embeddings.parquet")
+    rows = assigned.join(emb, "vec_id").collect()
+    x = np.array([r.embedding for r in rows], dtype=float)
+    c = np.array([r.cohort_id for r in rows])
+    labels = sorted(set(c))
+    assert len(labels) == k
+    means = np.array([x[c == label].mean(axis=0) for label in labels])
+    d = ((x[:, None, :] - means[None, :, :]) ** 2).sum(-1)
+    own = d[np.arange(len(x)), [labels.index(v) for v in c]]
+    assert np.all(own <= d.min(axis=1) * (1 + 1e-9) + 1e-12)
