@@ -80,3 +80,20 @@ def test_zero_click_rates_keep_unclicked_notifications(campaign):
     got = {r.notification_id: (r.pushed_count, r.clicked_count, r.ctr)
            for r in metrics.ctr_with_zero_clicks(campaign.outcomes).collect()}
     assert got == {"101": (5, 1, 20.0), "102": (6, 2, 33.33333333333333), "103": (1, 0, 0.0)}
+
+
+def test_no_clicks_gives_no_rates_but_zero_rows(spark):
+    plays, credits, targets, _, cohorts = golden.frames(spark)
+    no_clicks = spark.createDataFrame([], "notification_id string, user_id string")
+    c = Campaign(plays, credits, no_clicks, targets, golden.IDS, cohorts, max_cohorts=20)
+    assert c.ctr.count() == 0
+    zero = {r.notification_id: (r.pushed_count, r.clicked_count, r.ctr)
+            for r in metrics.ctr_with_zero_clicks(c.outcomes).collect()}
+    assert zero == {"101": (5, 0, 0.0), "102": (6, 0, 0.0), "103": (1, 0, 0.0)}
+
+
+def test_users_without_any_credited_song_get_no_profile(spark):
+    plays, credits, targets, clicks, cohorts = golden.frames(spark)
+    no_credits = spark.createDataFrame([], "song_id string, artist_id string")
+    c = Campaign(plays, no_credits, clicks, targets, golden.IDS, cohorts, max_cohorts=20)
+    assert c.profiles.count() == 0 and c.pushes.count() == 0 and c.listener_audience.count() == 0
