@@ -129,6 +129,7 @@ class HashCohortCampaign(Campaign):
 
 
 def cohort_listens_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct user-song pair with the user's hash cohort and every credit row of the song."""
     return HashCohortCampaign(spark, root).listens
 
 
@@ -136,6 +137,7 @@ COHORT_LISTENS_SQL = ALL_CTES + "\nSELECT user_id, cohort_id, song_id, artist_id
 
 
 def cohort_artist_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Listen rows per cohort and artist: the popularity measure behind the top artist."""
     return HashCohortCampaign(spark, root).artist_counts
 
 
@@ -143,6 +145,7 @@ COHORT_ARTIST_COUNTS_SQL = ALL_CTES + "\nSELECT cohort_id, artist_id, listen_cou
 
 
 def cohort_top_artist_job(spark: SparkSession, root: str) -> DataFrame:
+    """The single most popular artist of each cohort (ties to the smallest artist id)."""
     return HashCohortCampaign(spark, root).top
 
 
@@ -150,6 +153,7 @@ COHORT_TOP_ARTIST_SQL = ALL_CTES + "\nSELECT cohort_id, popular_artist_id FROM t
 
 
 def top_artists_per_cohort_job(spark: SparkSession, root: str) -> DataFrame:
+    """The five most popular artists of each cohort with their rank."""
     return profiles.top_artists_per_cohort(HashCohortCampaign(spark, root).artist_counts, 5)
 
 
@@ -160,6 +164,7 @@ SELECT cohort_id, rank::INTEGER AS rank, artist_id, listen_count FROM (
 
 
 def merge_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cohorts sharing a top artist merged under '<smallest cohort id>_common'."""
     return HashCohortCampaign(spark, root).merged
 
 
@@ -167,6 +172,7 @@ MERGE_COHORTS_SQL = ALL_CTES + "\nSELECT cohort_id, merged_cohort_id, popular_ar
 
 
 def user_profiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each profiled user's merged cohort and popular artist."""
     return HashCohortCampaign(spark, root).profiles
 
 
@@ -174,6 +180,7 @@ USER_PROFILES_SQL = ALL_CTES + "\nSELECT user_id, merged_cohort_id, popular_arti
 
 
 def merged_cohort_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per merged cohort: its artist, how many cohorts it joins and its profiled users."""
     c = HashCohortCampaign(spark, root)
     return profiles.merged_cohort_summary(c.merged, c.profiles)
 
@@ -189,6 +196,7 @@ GROUP BY m.merged_cohort_id"""
 
 
 def cohort_sizes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Users, profiled users and plays per cohort, to spot empty or dominant cohorts."""
     t = Tables(spark, root)
     return profiles.cohort_sizes(t.plays, t.credits, hash_cohort)
 
@@ -202,6 +210,7 @@ GROUP BY u.cohort_id"""
 
 
 def cohort_notifications_job(spark: SparkSession, root: str) -> DataFrame:
+    """Routes: every notification to the merged cohorts whose popular artist it names."""
     return HashCohortCampaign(spark, root).routes
 
 
@@ -209,6 +218,7 @@ COHORT_NOTIFICATIONS_SQL = ALL_CTES + "\nSELECT merged_cohort_id, popular_artist
 
 
 def push_list_job(spark: SparkSession, root: str) -> DataFrame:
+    """Recipients of every notification: all members of every merged cohort it is routed to."""
     return HashCohortCampaign(spark, root).pushes
 
 
@@ -216,6 +226,7 @@ PUSH_LIST_SQL = ALL_CTES + "\nSELECT user_id, notification_id FROM push"
 
 
 def pushed_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Recipients per notification."""
     return metrics.pushed_counts(HashCohortCampaign(spark, root).pushes)
 
 
@@ -223,6 +234,7 @@ PUSHED_COUNTS_SQL = ALL_CTES + "\nSELECT notification_id, pushed_count FROM push
 
 
 def clicked_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct recipients per notification who clicked it (logged clicks replayed)."""
     c = HashCohortCampaign(spark, root)
     return metrics.clicked_counts(c.pushes, c.clicks)
 
@@ -231,6 +243,7 @@ CLICKED_COUNTS_SQL = ALL_CTES + "\nSELECT notification_id, clicked_count FROM cl
 
 
 def click_through_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Click-through percentage per notification with at least one clicking recipient."""
     return HashCohortCampaign(spark, root).ctr
 
 
@@ -238,6 +251,7 @@ CLICK_THROUGH_RATE_SQL = ALL_CTES + "\nSELECT notification_id, ctr FROM ctr"
 
 
 def selected_ctr_job(spark: SparkSession, root: str) -> DataFrame:
+    """Click-through rates of the selected notifications only."""
     c = HashCohortCampaign(spark, root)
     return metrics.selected_ctr(c.ctr, c.ids)
 
@@ -246,6 +260,7 @@ SELECTED_CTR_SQL = ALL_CTES + f"\nSELECT notification_id, ctr FROM ctr WHERE not
 
 
 def ctr_with_zero_clicks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pushed, clicked and rate for every notification with recipients, zeros kept."""
     return metrics.ctr_with_zero_clicks(HashCohortCampaign(spark, root).outcomes)
 
 
@@ -256,6 +271,7 @@ FROM pushed a LEFT JOIN clicked b USING (notification_id)"""
 
 
 def ctr_by_merged_cohort_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each notification's click-through broken down by the recipients' merged cohort."""
     c = HashCohortCampaign(spark, root)
     return metrics.ctr_by_merged_cohort(c.push_rows, c.clicks)
 
@@ -270,6 +286,7 @@ GROUP BY notification_id, merged_cohort_id"""
 
 
 def listener_audience_job(spark: SparkSession, root: str) -> DataFrame:
+    """Users who themselves played an artist a selected notification names."""
     return HashCohortCampaign(spark, root).listener_audience
 
 
@@ -280,6 +297,7 @@ WHERE t.notification_id IN {SELECTED_IDS_SQL}"""
 
 
 def cohort_audience_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every member of each merged cohort a selected notification is routed to."""
     return HashCohortCampaign(spark, root).cohort_audience
 
 
@@ -290,6 +308,7 @@ WHERE r.notification_id IN {SELECTED_IDS_SQL}"""
 
 
 def audience_overlap_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per selected notification: listener-only, cohort-only and shared users of the two audiences."""
     c = HashCohortCampaign(spark, root)
     return targeting.audience_overlap(spark, c.listener_audience, c.cohort_audience, c.ids)
 
@@ -313,6 +332,7 @@ GROUP BY ids.notification_id"""
 
 
 def unrouted_notifications_job(spark: SparkSession, root: str) -> DataFrame:
+    """Notifications that reach nobody, with their artists and potential listeners."""
     c = HashCohortCampaign(spark, root)
     return targeting.unrouted_notifications(c.pairs, c.credits, c.targets, c.merged, c.buckets)
 
@@ -330,6 +350,7 @@ GROUP BY n.notification_id"""
 
 
 def unattributed_clicks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks the targeting cannot explain: clickers who are not computed recipients."""
     c = HashCohortCampaign(spark, root)
     return metrics.unattributed_clicks(c.pushes, c.clicks)
 
@@ -343,6 +364,7 @@ GROUP BY k.notification_id"""
 
 
 def campaign_funnel_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per notification: named artists, potential listeners, recipients, clicking recipients, clickers."""
     c = HashCohortCampaign(spark, root)
     return metrics.campaign_funnel(c.pairs, c.credits, c.targets, c.pushes, c.clicks)
 

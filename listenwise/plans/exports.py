@@ -148,14 +148,17 @@ def ingest_listens_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_song_artists_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clean credit table; incomplete credits go to quarantine."""
     return _ingest_job(spark, root, "song_artists", ["song_id", "artist_id"])
 
 
 def ingest_notification_clicks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clean click table; incomplete clicks go to quarantine."""
     return _ingest_job(spark, root, "notification_clicks", ["notification_id", "user_id"])
 
 
 def ingest_notification_artists_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clean notification-artist table; incomplete rows go to quarantine."""
     return _ingest_job(spark, root, "notification_artists", ["notification_id", "artist_id"])
 
 

@@ -14,6 +14,7 @@ _COUNTS = _WITH + ",\ncounts AS (SELECT user_id, song_id, count(*) AS frequency
 
 
 def play_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per user and song: the implicit rating behind the taste vectors."""
     return features.play_counts(Tables(spark, root).plays)
 
 
@@ -21,6 +22,7 @@ PLAY_COUNTS_SQL = _COUNTS + "\nSELECT user_id, song_id, frequency FROM counts"
 
 
 def index_users_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dense user index, most distinct songs first: the row ids of the user-by-song matrix."""
     return features.index_users(features.play_counts(Tables(spark, root).plays))
 
 
@@ -30,6 +32,7 @@ FROM (SELECT user_id, count(*) AS n FROM pairs GROUP BY user_id)"""
 
 
 def index_songs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dense song index, most distinct listeners first: the column ids of the matrix."""
     return features.index_songs(features.play_counts(Tables(spark, root).plays))
 
 
@@ -53,6 +56,7 @@ FROM (SELECT user_id, count(*) AS n FROM pairs GROUP BY user_id)"""
 
 
 def user_song_matrix_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Size and sparsity of the user-by-song play matrix."""
     return features.user_song_matrix_stats(features.play_counts(Tables(spark, root).plays))
 
 
@@ -65,6 +69,7 @@ FROM counts"""
 
 
 def song_popularity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, listeners and whether it has credits, per played song."""
     t = Tables(spark, root)
     return activity.song_popularity(features.play_counts(t.plays), t.song_artists)
 
@@ -77,6 +82,7 @@ FROM plays p GROUP BY p.song_id"""
 
 
 def artist_reach_job(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners, plays and songs played per credited artist."""
     t = Tables(spark, root)
     return activity.artist_reach(features.play_counts(t.plays), t.credits)
 
@@ -89,6 +95,7 @@ GROUP BY c.artist_id"""
 
 
 def top_songs_per_artist_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each artist's three songs with most distinct listeners."""
     t = Tables(spark, root)
     return activity.top_songs_per_artist(features.play_counts(t.plays), t.credits, 3)
 
@@ -102,6 +109,7 @@ SELECT artist_id, rank::INTEGER AS rank, song_id, listeners, plays FROM r WHERE
 
 
 def user_artist_affinity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and artist: credited songs heard and their plays."""
     t = Tables(spark, root)
     return activity.user_artist_affinity(features.play_counts(t.plays), t.credits)
 
@@ -113,6 +121,7 @@ GROUP BY k.user_id, c.artist_id"""
 
 
 def user_activity_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: plays, songs, first and last play and active days."""
     return activity.user_activity_summary(Tables(spark, root).plays)
 
 
@@ -124,6 +133,7 @@ FROM plays GROUP BY user_id"""
 
 
 def daily_listening_job(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, listeners and songs per day of play."""
     return activity.daily_listening(Tables(spark, root).plays)
 
 
@@ -133,6 +143,7 @@ FROM plays GROUP BY play_date"""
 
 
 def late_listens_by_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: reports, late reports and the largest delay in seconds."""
     return activity.late_listens_by_day(Tables(spark, root).listens)
 
 
@@ -146,6 +157,7 @@ GROUP BY play_date"""
 
 
 def heavy_listeners_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten users with most plays and their share, to spot shared devices."""
     return activity.heavy_listeners(Tables(spark, root).plays, 10)
 
 
@@ -158,6 +170,7 @@ WHERE rank <= 10"""
 
 
 def users_without_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Users who shaped the cohorts but get no profile because no song they played has credits."""
     t = Tables(spark, root)
     return activity.users_without_profile(features.play_counts(t.plays), t.credits)
 
@@ -169,6 +182,7 @@ GROUP BY user_id"""
 
 
 def orphan_songs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Played songs without credits, with plays and listeners."""
     t = Tables(spark, root)
     return activity.orphan_songs(features.play_counts(t.plays), t.credits)
 
@@ -180,6 +194,7 @@ GROUP BY song_id"""
 
 
 def first_clicks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and notification: first click time and number of clicks."""
     return activity.first_clicks(Tables(spark, root).clicks)
 
 
@@ -189,6 +204,7 @@ FROM clicks GROUP BY notification_id, user_id"""
 
 
 def clicks_per_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks and distinct clickers per notification and UTC day."""
     return activity.clicks_per_day(Tables(spark, root).clicks)
 
 
@@ -200,6 +216,7 @@ GROUP BY ALL"""
 
 
 def listens_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the play log failing each validation check."""
     return quality.listens_quality_report(Tables(spark, root).listens)
 
 
@@ -217,6 +234,7 @@ SELECT * FROM (
 
 
 def credits_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the credit table failing each validation check, and multi-artist songs."""
     return quality.credits_quality_report(Tables(spark, root).song_artists)
 
 
@@ -236,6 +254,7 @@ SELECT * FROM (
 
 
 def clicks_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the click log failing each validation check."""
     t = Tables(spark, root)
     return quality.clicks_quality_report(t.notification_clicks, t.notification_artists)
 
@@ -255,6 +274,7 @@ SELECT * FROM (
 
 
 def similar_artists_by_listeners_job(spark: SparkSession, root: str) -> DataFrame:
+    """For each artist, the five artists sharing most listeners (exact)."""
     from listenwise.operators.similarity import similar_artists_by_listeners
 
     t = Tables(spark, root)

@@ -21,18 +21,21 @@ def fresh_paths(spark: SparkSession, name: str) -> StreamPaths:
 
 
 def stream_ingest_listens_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clean play table fed by a stream, written exactly once per micro-batch."""
     paths = fresh_paths(spark, "stream-ingest-listens")
     listen_streams.ingest_listens(stream_table(spark, root, "listens"), paths)
     return listen_streams.clean_listens_table(spark, paths, schemas.LISTENS)
 
 
 def stream_dedup_listens_job(spark: SparkSession, root: str) -> DataFrame:
+    """Play reports with byte-identical retries removed, appended once each."""
     paths = fresh_paths(spark, "stream-dedup-listens")
     listen_streams.dedup_listens(stream_table(spark, root, "listens"), paths)
     return spark.read.schema(schemas.LISTENS).parquet(paths.part("unique"))
 
 
 def stream_late_listens_job(spark: SparkSession, root: str) -> DataFrame:
+    """Reports received more than an hour after the play, with their delay."""
     paths = fresh_paths(spark, "stream-late-listens")
     listen_streams.divert_late_listens(stream_table(spark, root, "listens"), paths)
     return spark.read.parquet(paths.part("late")).select(
@@ -40,36 +43,42 @@ def stream_late_listens_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_play_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running user-by-song play counts kept by a stream."""
     paths = fresh_paths(spark, "stream-play-counts")
     listen_streams.running_play_counts(stream_table(spark, root, "listens"), paths)
     return listen_streams.play_counts_table(spark, paths)
 
 
 def stream_daily_listeners_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running plays and distinct listeners per day kept by a stream."""
     paths = fresh_paths(spark, "stream-daily-listeners")
     listen_streams.running_daily_listeners(stream_table(spark, root, "listens"), paths)
     return listen_streams.daily_listeners_table(spark, paths)
 
 
 def stream_cohort_artist_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort-by-artist listen counts from the heard pairs a stream remembers."""
     paths = fresh_paths(spark, "stream-cohort-artist-counts")
     listen_streams.remember_heard_pairs(stream_table(spark, root, "listens"), paths)
     return listen_streams.cohort_artist_counts_table(spark, paths, Tables(spark, root).credits)
 
 
 def stream_hourly_plays_job(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and listeners per hour, late plays left out, emitted as hours close."""
     paths = fresh_paths(spark, "stream-hourly-plays")
     listen_streams.hourly_plays(stream_table(spark, root, "listens"), paths)
     return listen_streams.hourly_plays_table(spark, paths)
 
 
 def stream_click_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running click rows and clickers per notification kept by a stream."""
     paths = fresh_paths(spark, "stream-click-totals")
     click_streams.running_clicks(stream_table(spark, root, "notification_clicks"), paths)
     return click_streams.click_totals_table(spark, paths)
 
 
 def stream_ctr_job(spark: SparkSession, root: str) -> DataFrame:
+    """Click-through rates updated from a click stream against a fixed push list."""
     paths = fresh_paths(spark, "stream-ctr")
     pushes = materialize(HashCohortCampaign(spark, root).pushes, "push-list")
     click_streams.attributed_clicks(stream_table(spark, root, "notification_clicks"), pushes, paths)
