@@ -160,20 +160,25 @@ def cohort_artist_counts_table(spark: SparkSession, paths: StreamPaths, credits:
 
 # ---- hourly plays with a lateness allowance ------------------------------------------------
 
+_HOUR_RANGE = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("first_hour", T.LongType()),
+                            T.StructField("last_hour", T.LongType())])
+# One row per micro-batch: the largest play time so far, the plays left out as late in this
+# batch, and the batches whose stored plays may still fall into an hour that is not closed.
 _HOURLY_STATE = T.StructType([T.StructField("max_played_micros", T.LongType()),
                               T.StructField("late_rows", T.LongType()),
-                              T.StructField("first_hour", T.LongType()),
-                              T.StructField("last_hour", T.LongType())])
+                              T.StructField("open_batches", T.ArrayType(_HOUR_RANGE))])
 _PENDING = T.StructType([T.StructField("hour_micros", T.LongType()), T.StructField("user_id", T.StringType()),
                          T.StructField("plays", T.LongType())])
 
 
-def _batch_states(spark: SparkSession, paths: StreamPaths, batch_id: int) -> DataFrame:
-    """State rows (a few numbers per batch) of the batches before ``batch_id``."""
+def _previous_state(spark: SparkSession, paths: StreamPaths, batch_id: int):
+    """State row of batch ``batch_id - 1`` (micro-batch ids are consecutive), or None."""
+    if batch_id == 0:
+        return None
     try:
-        return read_batches(spark, paths.part("state"), _HOURLY_STATE).where(F.col("batch_id") < batch_id)
-    except AnalysisException:  # first batch
-        return spark.createDataFrame([], T.StructType(_HOURLY_STATE.fields + [T.StructField("batch_id", T.LongType())]))
+        return spark.read.schema(_HOURLY_STATE).parquet(batch_folder(paths.part("state"), batch_id - 1)).first()
+    except AnalysisException:
+        return None
 
 
 def hourly_plays(stream: DataFrame, paths: StreamPaths, allowance_micros: int = 2 * _HOUR_MICROS,
@@ -194,8 +199,9 @@ def hourly_plays(stream: DataFrame, paths: StreamPaths, allowance_micros: int =
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = _batch_states(spark, paths, batch_id)
-        carried = earlier.agg(F.max("max_played_micros")).first()[0]
+        previous = _previous_state(spark, paths, batch_id)
+        carried = None if previous is None else previous["max_played_micros"]
+        still_open = [] if previous is None else [tuple(r) for r in previous["open_batches"]]
         plays = (batch.where(has_id("user_id") & has_id("song_id") & F.col("played_at").isNotNull())
                  .select("user_id", F.unix_micros("played_at").alias("_p"), F.unix_micros("received_at").alias("_r"))
                  .withColumn("_b", F.floor(F.col("_r") / F.lit(bucket_micros)).cast("long")))
@@ -218,25 +224,21 @@ def hourly_plays(stream: DataFrame, paths: StreamPaths, allowance_micros: int =
         rows.unpersist()
         known = [v for v in (carried, summary["m"]) if v is not None]
         newest = max(known) if known else None
-        state = spark.createDataFrame([(newest, summary["late"], summary["h0"], summary["h1"])], _HOURLY_STATE)
+        if summary["h1"] is not None:
+            still_open.append((batch_id, summary["h0"], summary["h1"]))
+        closed_until = None if newest is None else newest - allowance_micros  # hours ending by then are final
+        opened_after = None if carried is None else carried - allowance_micros
+        # batches holding an hour that closes now; batches whose hours are all closed are dropped
+        needed = [b for b, h0, h1 in still_open if closed_until is not None and h0 + _HOUR_MICROS <= closed_until
+                  and (opened_after is None or h1 + _HOUR_MICROS > opened_after)]
+        keep = [(b, h0, h1) for b, h0, h1 in still_open if closed_until is None or h1 + _HOUR_MICROS > closed_until]
+        state = spark.createDataFrame([(newest, summary["late"], keep)], _HOURLY_STATE)
         write_batch(state, paths.part("state"), batch_id)
-        if newest is None:
+        if closed_until is None:
             return
-        closed_until = newest - allowance_micros  # hours ending at or before this are final
-        opened_after = None if carried is None else carried - allowance_micros
         done = F.col("hour_micros") + F.lit(_HOUR_MICROS) <= F.lit(closed_until)
         if opened_after is not None:
             done = done & (F.col("hour_micros") + F.lit(_HOUR_MICROS) > F.lit(opened_after))
-        # only batches holding an hour that was still open before this batch can add to it
-        holds = (F.col("last_hour").isNotNull()
-                 & (F.col("first_hour") + F.lit(_HOUR_MICROS) <= F.lit(closed_until)))
-        if opened_after is not None:
-            holds = holds & (F.col("last_hour") + F.lit(_HOUR_MICROS) > F.lit(opened_after))
-        needed = [r["batch_id"] for r in earlier.where(holds).select("batch_id").collect()]
-        h0, h1 = summary["h0"], summary["h1"]
-        if h1 is not None and h0 + _HOUR_MICROS <= closed_until and (
-                opened_after is None or h1 + _HOUR_MICROS > opened_after):
-            needed.append(batch_id)
         stored = _read_pending(spark, paths, needed).where(done)
         write_batch(_per_hour(stored), paths.part("hourly"), batch_id)
 
