@@ -39,3 +39,17 @@ def test_hash_cohort_matches_crc32_for_any_text(spark, ids):
     df = spark.createDataFrame([(i,) for i in ids], "user_id string")
     got = [r.c for r in df.select(hash_cohort("user_id").alias("c")).collect()]
     assert got == [zlib.crc32(i.encode("utf-8")) % 40 for i in ids]
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.text(alphabet="ab Z0", min_size=1, max_size=4), st.integers(1, 3)),
+                min_size=1, max_size=60, unique_by=lambda t: t[0]),
+       st.integers(1, 7))
+def test_rank_densely_numbers_rows_in_order_without_gaps(spark, rows, partitions):
+    from listenwise.operators.features import rank_densely
+
+    df = spark.createDataFrame(rows, "k string, w long")
+    got = {r.k: r.i for r in rank_densely(df, [F.col("w").desc(), F.col("k").asc()], ["k"], "i",
+                                          partitions).collect()}
+    expected = sorted(rows, key=lambda t: (-t[1], t[0].encode("utf-8")))
+    assert got == {k: i for i, (k, _) in enumerate(expected)}
