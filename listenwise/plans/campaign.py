@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listenwise.functions.ids import HASH_COHORT_BUCKETS, hash_cohort
@@ -382,3 +382,36 @@ LEFT JOIN pushed pu USING (notification_id)
 LEFT JOIN clicked cl USING (notification_id)
 LEFT JOIN (SELECT notification_id, count(DISTINCT user_id) AS all_clickers FROM clicks GROUP BY notification_id) ac
   USING (notification_id)"""
+
+
+def cohort_stability(first: Campaign, second: Campaign) -> DataFrame:
+    """``(users_in_both, same_artist, same_label, same_artist_share)``: targeting stability.
+
+    Compares the profiles two runs give the users profiled in both: whether they keep
+    their popular artist (and so the notifications they receive) and their merged label.
+    """
+    a = first.profiles.select("user_id", F.col("merged_cohort_id").alias("_la"), F.col("popular_artist_id").alias("_aa"))
+    b = second.profiles.select("user_id", F.col("merged_cohort_id").alias("_lb"), F.col("popular_artist_id").alias("_ab"))
+    both = a.join(b, "user_id")
+    return both.agg(
+        F.count(F.lit(1)).alias("users_in_both"),
+        F.count(F.when(F.col("_aa") == F.col("_ab"), 1)).alias("same_artist"),
+        F.count(F.when(F.col("_la") == F.col("_lb"), 1)).alias("same_label"),
+    ).withColumn("same_artist_share", F.try_divide(F.col("same_artist").cast("double"), F.col("users_in_both")))
+
+
+def cohort_stability_job(spark: SparkSession, root: str) -> DataFrame:
+    """Targeting stability between the first and second half of the play days (hash cohorts).
+
+    The split day is the middle of the distinct play days; plays without a day are left out.
+    """
+    t = Tables(spark, root)
+    dated = t.plays.where(F.col("play_date").isNotNull())
+    days = dated.select("play_date").distinct()
+    # one row per calendar day, so this window is bounded by the length of the log in days
+    ordered = days.select(F.col("play_date"), F.dense_rank().over(Window.orderBy("play_date")).alias("_d"))
+    middle = ordered.agg(F.max("_d").alias("n")).scalar()
+    halves = dated.join(ordered, "play_date")
+    first = Campaign(halves.where(F.col("_d") * 2 <= middle), t.credits, t.clicks, t.targets)
+    second = Campaign(halves.where(F.col("_d") * 2 > middle), t.credits, t.clicks, t.targets)
+    return cohort_stability(first, second)

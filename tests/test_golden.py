@@ -97,3 +97,22 @@ def test_users_without_any_credited_song_get_no_profile(spark):
     no_credits = spark.createDataFrame([], "song_id string, artist_id string")
     c = Campaign(plays, no_credits, clicks, targets, golden.IDS, cohorts, max_cohorts=20)
     assert c.profiles.count() == 0 and c.pushes.count() == 0 and c.listener_audience.count() == 0
+
+
+def test_cohort_stability_compares_profiles_of_two_runs(spark, campaign):
+    from listenwise.plans.campaign import cohort_stability
+
+    same = cohort_stability(campaign, campaign).first()
+    assert same.users_in_both == 7 and same.same_artist == 7 and same.same_artist_share == 1.0
+    plays, credits, targets, clicks, cohorts = golden.frames(spark)
+    # made-up change: song s1 is now credited to artist B, which flips cohort 10's top artist
+    recredited = credits.where("song_id <> 's1'").unionByName(
+        spark.createDataFrame([("s1", "B")], "song_id string, artist_id string"))
+    other = Campaign(plays, recredited, clicks, targets, golden.IDS, cohorts, max_cohorts=20)
+    before = {r.user_id: (r.merged_cohort_id, r.popular_artist_id) for r in campaign.profiles.collect()}
+    after = {r.user_id: (r.merged_cohort_id, r.popular_artist_id) for r in other.profiles.collect()}
+    common = before.keys() & after.keys()
+    got = cohort_stability(campaign, other).first()
+    assert got.users_in_both == len(common)
+    assert got.same_artist == sum(before[u][1] == after[u][1] for u in common)
+    assert got.same_label == sum(before[u][0] == after[u][0] for u in common)
