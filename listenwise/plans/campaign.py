@@ -103,7 +103,8 @@ class Campaign:
 
     @cached_property
     def ctr(self) -> DataFrame:
-        return metrics.click_through_rate(self.outcomes)
+        # one row per clicked notification; both rate exports read the same rows
+        return self._keep(metrics.click_through_rate(self.outcomes), "click-through")
 
     @cached_property
     def selected_ctr(self) -> DataFrame:
