@@ -36,3 +36,22 @@ def test_scans_read_only_used_columns(spark):
     df = listening.play_counts_job(spark, data_dir("sf0.001"))
     text = plan_text(df)
     assert "ReadSchema: struct<user_id:string,song_id:string>" in text
+
+
+def test_cohort_artist_counts_aggregate_before_the_credit_join(spark):
+    df = campaign.cohort_artist_counts_job(spark, data_dir("sf0.001"))
+    text = df._jdf.queryExecution().optimizedPlan().toString()
+    join_at = text.index("Join Inner")
+    below = text[join_at:]
+    assert "Aggregate [cohort_id" in below and "count(1) AS _listeners" in below
+
+
+def test_selected_ids_reach_the_notification_scan(spark):
+    df = campaign.listener_audience_job(spark, data_dir("sf0.001"))
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    filters = [i for i, line in enumerate(lines) if "notification_id" in line and "Filter" in line]
+    assert filters
+    for i in filters:
+        # the selection sits right on top of the notification table, below every join
+        assert "IN (1000,1001,1002,1003,1004)" in lines[i]
+        assert "Relation" in lines[i + 1] and "notification_id" in lines[i + 1]
