@@ -71,7 +71,23 @@ def dedup_listens(stream: DataFrame, paths: StreamPaths, retry_horizon: str = "3
         ["user_id", "played_at", "song_id", "play_date", "received_at"])
     writer = (unique.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", paths.checkpoint).option("path", paths.part("unique")))
-    return run_until_caught_up(writer)
+    query = run_until_caught_up(writer)
+    _log_dropped(stream.sparkSession, query, paths.part("dropped_late"))
+    return query
+
+
+def _log_dropped(spark: SparkSession, query, folder: str) -> None:
+    """Append, per run, the rows the watermark dropped (reports older than the horizon).
+
+    They are counted from the query's progress reports, so a source that breaks the
+    arrival-order assumption shows up in ``dropped_late`` instead of disappearing.
+    """
+    progress = query.recentProgress
+    dropped = sum(op.get("numRowsDroppedByWatermark", 0) for p in progress for op in p.get("stateOperators", []))
+    batches = [p["batchId"] for p in progress]
+    row = (query.runId and str(query.runId), min(batches, default=None), max(batches, default=None), int(dropped))
+    schema = "run_id string, first_batch long, last_batch long, dropped_rows long"
+    spark.createDataFrame([row], schema).write.mode("append").parquet(folder)
 
 
 # ---- late reports --------------------------------------------------------------------------

@@ -67,6 +67,8 @@ def test_dedup_keeps_one_copy_across_batches(spark, arriving):
     clean = arriving[0].where(F.col("user_id").isNotNull() & (F.col("user_id") != "")
                               & F.col("song_id").isNotNull() & (F.col("song_id") != ""))
     assert got == rows_of(clean.distinct().collect())
+    log = spark.read.parquet(paths.part("dropped_late"))
+    assert log.count() == 3 and log.agg(F.sum("dropped_rows")).first()[0] == 0
 
 
 def test_click_totals_and_ctr_streams(spark):
