@@ -64,13 +64,13 @@ def _dictionary(texts: pd.Series) -> bytes:
     return b"".join(t.encode("utf-8", "surrogatepass")[:share] for t in texts)[:DICTIONARY_BYTES]
 
 
-def fit_quality(labelled: DataFrame, label: str = "label") -> CompressionModel:
-    """Fit on a bounded sample of ``labelled`` (text, label 0 or 1; 1 is good).
+def fit_quality(docs: DataFrame, labels: DataFrame) -> CompressionModel:
+    """Fit on a bounded sample of ``docs`` (doc_id, text) with ``labels`` (doc_id, label; 1 is good, 0 bad).
 
     Half of the sample fills the dictionaries, the other half fits the score, as texts that are in
     a dictionary compress too well. Without rows of both labels every score is the share of label 1.
     """
-    sample = labelled_sample(labelled, label)
+    sample = labelled_sample(docs, labels)
     sample = sample[sample["text"].str.len() > 0]
     y = sample["label"].to_numpy(dtype=float)
     share = float(y.mean()) if len(y) else 0.5

@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenwise.llm import compression, near_copies, packing, rules
+from listenwise.llm import compression, language, near_copies, packing, rules, toxicity, urls
 from listenwise.llm.learning import agreed_labels, in_fold
 from listenwise.session import materialize
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 GOOD_QUALITY = 0.3
 QUALITY_FOLDS = 5
+TOXIC = 0.7
+TOXICITY_FOLDS = 3
+LANGUAGE_FOLDS = 5
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,8 +43,7 @@ def near_copy_classes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> compression.CompressionModel:
     """A quality model learned from the labelled documents outside the held-out fold."""
-    labelled = docs.select("doc_id", "text").join(agreed_labels(labels, "quality"), "doc_id")
-    return compression.fit_quality(labelled.where(~in_fold(F.col("doc_id"), QUALITY_FOLDS, 0)))
+    return compression.fit_quality(docs, agreed_labels(labels, "quality").where(~in_fold(F.col("doc_id"), QUALITY_FOLDS, 0)))
 
 
 def quality_scores_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +67,27 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     pieces = packing.token_pieces(docs, tokenizer_path())
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
     return packing.pack(materialize(digests, "pieces"))
+
+
+def url_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, by host rule or else by the learned model."""
+    return urls.judge_urls(_table(spark, folder, "pages"), urls.fit_url_model(spark))
+
+
+def toxicity_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document by clause grammar; a third of the labels is held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = in_fold(F.col("doc_id"), TOXICITY_FOLDS, 1)
+    model = toxicity.fit_toxicity(docs, agreed_labels(_table(spark, folder, "labels"), "toxic").where(~held_out))
+    return docs.select(
+        "doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score")
+    ).withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def languages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a fifth of the rows is held out from learning."""
+    docs = _table(spark, folder, "documents")
+    held_out = in_fold(F.col("doc_id"), LANGUAGE_FOLDS, 0)
+    model = language.fit_language(docs, docs.select("doc_id", F.col("lang").alias("label")).where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.predict_language(F.col("text"), model).alias("p"))
+    return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", "p.accepted")

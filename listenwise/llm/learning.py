@@ -17,24 +17,35 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
-def labelled_sample(rows: DataFrame, label: str, text: str = "text", per_label: int = SAMPLE_ROWS) -> pd.DataFrame:
-    """At most ``per_label`` rows of each label, chosen by hash of the text, as (text, label).
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_ROWS) -> pd.DataFrame:
+    """Texts of ``docs`` (doc_id, text) with their label, for at most ``per_label`` ids of each label.
 
-    Only this fitting sample cuts long texts (to ``SAMPLE_CHARS``); scoring reads whole texts.
-    Repeated texts with one label count once, so a group of copies cannot fill the sample.
+    Ids are chosen by hash from ``labels`` (doc_id, label) before any text is read, so that only a
+    table of a known size is joined to the documents and only the chosen texts move. This fitting
+    sample cuts long texts to ``SAMPLE_CHARS``; scoring reads whole texts. Repeated texts count once.
     """
-    kept = (
-        rows.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-        .select(F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.col(label).alias("label"))
-        .withColumn("_order", F.xxhash64("text"))
-    )
-    labels = sorted(r[0] for r in kept.select("label").distinct().collect())
-    parts = [
-        kept.where(F.col("label") == value).dropDuplicates(["_order"]).orderBy("_order", "text").limit(per_label)
-        .select("text", "label").toPandas()
-        for value in labels
+    known = labels.where(F.col("doc_id").isNotNull() & F.col("label").isNotNull())
+    known = known.withColumn("_order", F.xxhash64("doc_id"))
+    values = sorted(r[0] for r in known.select("label").distinct().collect())
+    if not values:
+        return pd.DataFrame({"text": [], "label": []})
+    ids = [
+        (r["doc_id"], value)
+        for value in values
+        for r in known.where(F.col("label") == value).orderBy("_order", "doc_id").limit(per_label).collect()
     ]
-    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"text": [], "label": []})
+    kinds = {f.name: f.dataType.simpleString() for f in known.schema}
+    chosen = docs.sparkSession.createDataFrame(ids, f"doc_id {kinds['doc_id']}, label {kinds['label']}").distinct()
+    return (
+        docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        .join(F.broadcast(chosen), "doc_id")
+        .where(F.col("text").isNotNull())
+        .select("text", "label")
+        .toPandas()
+        .drop_duplicates()
+        .sort_values(["text", "label"], key=lambda c: pd.util.hash_array(c.to_numpy(dtype=object)) if c.name == "text" else c)
+        .reset_index(drop=True)
+    )
 
 
 def agreed_labels(labels: DataFrame, label: str) -> DataFrame:
