@@ -7,11 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenwise.llm import compression, language, near_copies, packing, rules, toxicity, urls
+from listenwise.llm import (
+    articles,
+    compression,
+    language,
+    near_copies,
+    nearest,
+    packing,
+    rules,
+    segmentation,
+    toxicity,
+    urls,
+)
 from listenwise.llm.learning import agreed_labels, in_fold
 from listenwise.session import materialize
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 GOOD_QUALITY = 0.3
 QUALITY_FOLDS = 5
 TOXIC = 0.7
@@ -23,7 +35,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_path(name: str = WORD_TOKENIZER) -> str:
+def tokenizer_path(name: str) -> str:
     """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -64,7 +76,7 @@ def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Places of all token pieces; a checksum stands for the ids, which need not be shuffled."""
-    pieces = packing.token_pieces(docs, tokenizer_path())
+    pieces = packing.token_pieces(docs, tokenizer_path(WORD_TOKENIZER))
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
     return packing.pack(materialize(digests, "pieces"))
 
@@ -91,3 +103,18 @@ def languages_job(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_language(docs, docs.select("doc_id", F.col("lang").alias("label")).where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.predict_language(F.col("text"), model).alias("p"))
     return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", "p.accepted")
+
+
+def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding, by Euclidean distance."""
+    return nearest.nearest_vectors(_table(spark, folder, "embeddings"))
+
+
+def main_texts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return articles.main_texts(_table(spark, folder, "pages"))
+
+
+def sampled_pieces_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Two sampled segmentations of every document into subword pieces, for regularised training."""
+    return segmentation.sampled_pieces(_table(spark, folder, "documents"), tokenizer_path(PIECE_MODEL))

@@ -140,7 +140,7 @@ def _stems_of(word: str) -> list[str]:
 
 
 def _learn_stems(texts: pd.Series, toxic: np.ndarray) -> frozenset[str]:
-    """Stems that toxic texts share and clean texts lack; a stem within a learned shorter one is left out."""
+    """Stems that toxic texts share and clean texts lack, each as long as the texts allow."""
     seen = (Counter(), Counter())
     for text, label in zip(texts, toxic):
         words = {w.strip(_WORD_EDGES).lower() for w in text.split()}
@@ -152,7 +152,13 @@ def _learn_stems(texts: pd.Series, toxic: np.ndarray) -> frozenset[str]:
         # Chance alone gives a rare stem a few toxic texts: it must be far more common than among clean ones.
         and n / n_toxic > 8 * (seen[0][s] + 0.5) / n_clean
     }
-    return frozenset(s for s in good if not any(b in good for b in _stems_of(s.rstrip("~"))[:-1] if b != s))
+    # Where nearly all texts with a stem have the same longer one, that one says it: "trash", not "tra".
+    precise = set(good)
+    for s in sorted(good, key=len, reverse=True):
+        shorter = s.rstrip("~")[: min(len(s.rstrip("~")) - 1, STEM_LENGTHS[-1])] + "~"
+        if shorter in good and seen[1][s] >= 0.95 * seen[1][shorter]:
+            precise.discard(shorter)
+    return frozenset(s for s in precise if not any(b in precise for b in _stems_of(s.rstrip("~"))[:-1] if b != s))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
