@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,7 +25,7 @@ from listenwise.session import materialize
 RUN_WORDS = 8
 # Pages that a run must stand on to be boilerplate.
 RUN_PAGES = 2
-PAGES_PER_SHARD = 4000
+PAGES_PER_SHARD = 1000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"

@@ -65,7 +65,7 @@ class LanguageModel:
 def fit_language(docs: DataFrame, labels: DataFrame, seed: int = 7) -> LanguageModel:
     """Learn from a bounded sample of ``docs`` (doc_id, text) with ``labels`` (doc_id, label): 800 texts a language at most."""
     sample = labelled_sample(docs, labels, per_label=SAMPLE_PER_LANGUAGE)
-    sample = sample[[any(map(str.isalpha, t)) for t in sample["text"]]]
+    sample = sample.loc[np.array([any(map(str.isalpha, t)) for t in sample["text"]], dtype=bool)]
     languages = tuple(sorted(set(sample["label"])))
     if not languages:
         return LanguageModel((), np.zeros((BUCKETS, 0), "float32"), 1.0)

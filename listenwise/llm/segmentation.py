@@ -18,6 +18,7 @@ import struct
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import accumulate
 
@@ -38,23 +39,37 @@ LONGEST_WORD = 48
 WordChoices = tuple[tuple[bytes, ...], tuple[float, ...], tuple[float, ...]]
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """Piece texts by id; ``byte_ids`` has the id of each byte's own piece, ``unused`` the ids no text gets."""
+
+    names: tuple[str, ...]
+    byte_ids: tuple[int, ...]
+    unused: frozenset[int]
+
+
+def read_vocabulary(path: str) -> Vocabulary:
+    """The vocabulary of a SentencePiece model file with byte fallback."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=path)
+    ids = range(model.get_piece_size())
+    by_byte = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
+    unused = frozenset(i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
+    return Vocabulary(tuple(model.id_to_piece(i) for i in ids), tuple(by_byte[b] for b in range(256)), unused)
+
+
 class PieceLattice(dict):
     """Maps a word to its likeliest segmentations."""
 
-    def __init__(self, path: str):
-        from sentencepiece import SentencePieceProcessor
-
+    def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        model = SentencePieceProcessor(model_file=path)
-        self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in range(model.get_piece_size()) if model.is_byte(i)}
-        self.names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        self.names, self.bytes = vocabulary.names, vocabulary.byte_ids
         # The vocabulary ranks pieces without giving probabilities: by Zipf's law these fall as one over the rank.
         total = sum(1 / (rank + 3) for rank in range(len(self.names)))
         self.log_p = [-math.log((rank + 3) * total) for rank in range(len(self.names))]
         self.pieces = {
-            name: (self.log_p[i], struct.pack("<H", i))
-            for i, name in enumerate(self.names)
-            if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
+            name: (self.log_p[i], struct.pack("<H", i)) for i, name in enumerate(self.names) if i not in vocabulary.unused
         }
         self.longest = max(map(len, self.pieces))
 
@@ -88,15 +103,15 @@ class PieceLattice(dict):
 
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation: exactly the one that was cut."""
-        spelled = {i: b for b, i in self.bytes.items()}
+        spelled = {i: b for b, i in enumerate(self.bytes)}
         data = b"".join(bytes([spelled[i]]) if i in spelled else self.names[i].encode() for i in ids)
         return data.decode("utf-8", "replace")[1:].replace(SPACE, " ")
 
 
 @lru_cache(maxsize=2)
-def piece_lattice(path: str) -> PieceLattice:
+def piece_lattice(vocabulary: Vocabulary) -> PieceLattice:
     """The lattice of this process; tasks that reuse a Python worker share its remembered words."""
-    return PieceLattice(path)
+    return PieceLattice(vocabulary)
 
 
 def sample_segmentations(words: list[WordChoices], k: int, rng: np.random.Generator) -> list[tuple[list[bytes], float, float]]:
@@ -163,8 +178,10 @@ def sampled_pieces(rows: DataFrame, model_path: str, k: int = SAMPLES, key: str
     without pieces. Repeated rows get the same samples. Other columns are ignored.
     """
 
+    vocabulary = read_vocabulary(model_path)
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattice = piece_lattice(model_path)
+        lattice = piece_lattice(vocabulary)
         for batch in batches:
             out = []
             for row_key, text in zip(batch[key], batch["text"]):

@@ -143,14 +143,14 @@ def _learn_stems(texts: pd.Series, toxic: np.ndarray) -> frozenset[str]:
     """Stems that toxic texts share and clean texts lack, each as long as the texts allow."""
     seen = (Counter(), Counter())
     for text, label in zip(texts, toxic):
-        words = {w.strip(_WORD_EDGES).lower() for w in text.split()}
+        words = {w.strip(_WORD_EDGES).lower() for w in text.split()}.difference(TARGETS, NEGATIONS, REPORTS, THREATS)
         seen[int(label)].update({s for w in words if len(w) > 2 and w.isalpha() for s in _stems_of(w)})
     n_toxic, n_clean = max(1, int(toxic.sum())), max(1, int((1 - toxic).sum()))
     good = {
         s for s, n in seen[1].items()
         if n >= max(MIN_TOXIC_TEXTS, MIN_TOXIC_SHARE * n_toxic) and seen[0][s] <= CLEAN_PER_TOXIC * n
         # Chance alone gives a rare stem a few toxic texts: it must be far more common than among clean ones.
-        and n / n_toxic > 8 * (seen[0][s] + 0.5) / n_clean
+        and n / n_toxic > 16 * (seen[0][s] + 0.5) / n_clean
     }
     # Where nearly all texts with a stem have the same longer one, that one says it: "trash", not "tra".
     precise = set(good)
