@@ -12,20 +12,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from listenwise.sources import schemas
 
 
-def stream_files(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
+# Files count as new by name, however old they are: by default Spark skips files dated a week behind the newest.
+MAX_FILE_AGE = "36500d"
+
+
+def stream_files(spark: SparkSession, path: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream, with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    """Parquet files arriving in ``path``, a folder or a glob of files and folders, as a stream."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The files of table ``name`` in ``root`` (``<name>*.parquet``) read as a stream."""
-    return stream_files(spark, root, schemas.BY_NAME[name], f"{name}*.parquet", max_files_per_trigger)
+    """Table ``name`` in ``root`` as a stream: single files or folders of part files named ``<name>*.parquet``."""
+    return stream_files(spark, f"{root.rstrip('/')}/{name}*.parquet", schemas.BY_NAME[name], max_files_per_trigger)
 
 
 def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:

@@ -31,7 +31,7 @@ def stream_dedup_listens_job(spark: SparkSession, root: str) -> DataFrame:
     """Play reports with byte-identical retries removed, appended once each."""
     paths = fresh_paths(spark, "stream-dedup-listens")
     listen_streams.dedup_listens(stream_table(spark, root, "listens"), paths)
-    return spark.read.schema(schemas.LISTENS).parquet(paths.part("unique"))
+    return listen_streams.unique_listens_table(spark, paths)
 
 
 def stream_late_listens_job(spark: SparkSession, root: str) -> DataFrame:

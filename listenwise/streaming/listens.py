@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from listenwise.functions.ids import has_id, hash_cohort
 from listenwise.functions.time import micros_between, whole_seconds_between
 from listenwise.operators.profiles import cohort_artist_counts
+from listenwise.sources import schemas
 from listenwise.sources.ingest import REQUIRED, tag_reasons
 from listenwise.streaming.common import (batch_folder, latest_per_key, read_batches, run_until_caught_up,
                                          write_batch)
@@ -58,36 +59,45 @@ def clean_listens_table(spark: SparkSession, paths: StreamPaths, schema: T.Struc
 
 # ---- de-duplication of retried reports ---------------------------------------------------
 
-def dedup_listens(stream: DataFrame, paths: StreamPaths, retry_horizon: str = "3 days"):
-    """Append each distinct play report once, dropping byte-identical retries.
+_LISTEN_COLUMNS = ["user_id", "played_at", "song_id", "play_date", "received_at"]
 
-    A retry repeats every column, its receipt time included, and reports arrive in
-    receipt order, so the de-duplication state only needs to remember reports received
-    within ``retry_horizon`` of the newest one (a watermark on ``received_at``); older
-    keys are evicted from the state store. Nulls compare equal.
+
+def dedup_listens(stream: DataFrame, paths: StreamPaths):
+    """Append each distinct play report once, dropping byte-identical retries, in whatever order files arrive.
+
+    A retry repeats its receipt time too. So each micro-batch is compared only with what earlier batches
+    stored for the receipt dates it holds. Nulls compare equal. A batch replayed after a restart replaces
+    its own output and is not compared with it.
     """
-    plays = stream.where(has_id("user_id") & has_id("song_id"))
-    unique = plays.withWatermark("received_at", retry_horizon).dropDuplicates(
-        ["user_id", "played_at", "song_id", "play_date", "received_at"])
-    writer = (unique.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", paths.checkpoint).option("path", paths.part("unique")))
-    query = run_until_caught_up(writer)
-    _log_dropped(stream.sparkSession, query, paths.part("dropped_late"))
-    return query
+    root = paths.part("unique")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        received_on = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("none"))
+        plays = batch.where(has_id("user_id") & has_id("song_id")).select(*_LISTEN_COLUMNS).distinct()
+        plays = plays.withColumn("received_on", received_on).persist()
+        if batch_id:
+            dates = [r[0] for r in plays.select("received_on").distinct().collect()]
+            stored = spark.read.schema(_UNIQUE_LISTENS).parquet(root).where(
+                (F.col("batch_id") < batch_id) & F.col("received_on").isin(dates))
+            same = [plays[c].eqNullSafe(stored[c]) for c in ["received_on", *_LISTEN_COLUMNS]]
+            new = plays.join(stored, same, "left_anti")
+        else:
+            new = plays
+        new.write.mode("overwrite").partitionBy("received_on").parquet(batch_folder(root, batch_id))
+        plays.unpersist()
 
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
+    return run_until_caught_up(writer)
 
-def _log_dropped(spark: SparkSession, query, folder: str) -> None:
-    """Append, per run, the rows the watermark dropped (reports older than the horizon).
 
-    They are counted from the query's progress reports, so a source that breaks the
-    arrival-order assumption shows up in ``dropped_late`` instead of disappearing.
-    """
-    progress = query.recentProgress
-    dropped = sum(op.get("numRowsDroppedByWatermark", 0) for p in progress for op in p.get("stateOperators", []))
-    batches = [p["batchId"] for p in progress]
-    row = (query.runId and str(query.runId), min(batches, default=None), max(batches, default=None), int(dropped))
-    schema = "run_id string, first_batch long, last_batch long, dropped_rows long"
-    spark.createDataFrame([row], schema).write.mode("append").parquet(folder)
+_UNIQUE_LISTENS = T.StructType([
+    *schemas.LISTENS.fields, T.StructField("batch_id", T.LongType()), T.StructField("received_on", T.StringType())])
+
+
+def unique_listens_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The distinct play reports stored so far."""
+    return spark.read.schema(_UNIQUE_LISTENS).parquet(paths.part("unique")).select(*_LISTEN_COLUMNS)
 
 
 # ---- late reports --------------------------------------------------------------------------

@@ -1,6 +1,7 @@
 """Streams stopped and restarted from their checkpoints end with the batch result."""
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -11,7 +12,7 @@ from listenwise.sources import schemas
 from listenwise.sources.tables import Tables
 from listenwise.streaming import clicks as click_streams
 from listenwise.streaming import listens as listen_streams
-from listenwise.streaming.common import stream_files
+from listenwise.streaming.common import stream_files, stream_table
 from listenwise.streaming.listens import StreamPaths
 from tests.conftest import data_dir, rows_of
 
@@ -63,12 +64,50 @@ def test_ingest_writes_each_row_exactly_once(spark, arriving):
 
 def test_dedup_keeps_one_copy_across_batches(spark, arriving):
     paths = run_in_two_parts(spark, arriving, listen_streams.dedup_listens)
-    got = rows_of(spark.read.schema(schemas.LISTENS).parquet(paths.part("unique")).collect())
+    got = rows_of(listen_streams.unique_listens_table(spark, paths).collect())
     clean = arriving[0].where(F.col("user_id").isNotNull() & (F.col("user_id") != "")
                               & F.col("song_id").isNotNull() & (F.col("song_id") != ""))
     assert got == rows_of(clean.distinct().collect())
-    log = spark.read.parquet(paths.part("dropped_late"))
-    assert log.count() == 3 and log.agg(F.sum("dropped_rows")).first()[0] == 0
+
+
+def test_dedup_takes_files_in_any_order_and_of_any_age(spark, arriving):
+    listens, staged, files, base = arriving
+    mixed = sorted(files, reverse=True)
+    paths = run_in_two_parts(spark, (listens, staged, mixed, base), listen_streams.dedup_listens)
+    assert listen_streams.unique_listens_table(spark, paths).count() == Tables(spark, data_dir("odd")).plays.distinct().count()
+
+
+def test_a_file_dated_weeks_back_is_still_read(spark, arriving):
+    listens, staged, files, base = arriving
+    inbox = tempfile.mkdtemp(prefix="aged-", dir=base)
+    paths = StreamPaths(os.path.join(inbox, "_checkpoint"), os.path.join(inbox, "_out"))
+    source = os.path.join(inbox, "listens.parquet")
+    listens.coalesce(1).write.parquet(source)
+    late_reports = lambda: listen_streams.divert_late_listens(stream_table(spark, inbox, "listens"), paths)
+    late_reports()
+    before = spark.read.parquet(paths.part("late")).count()
+    added = os.path.join(source, "part-late.parquet")
+    shutil.copy(next(e.path for e in os.scandir(source) if e.name.endswith(".parquet")), added)
+    os.utime(added, (1_000_000, 1_000_000))
+    late_reports()
+    assert before > 0 and spark.read.parquet(paths.part("late")).count() == 2 * before
+
+
+@pytest.mark.parametrize("as_folder", [True, False])
+def test_a_table_streams_from_one_file_or_from_a_folder(spark, as_folder):
+    folder = tempfile.mkdtemp(prefix="table-")
+    clicks = Tables(spark, data_dir("odd")).notification_clicks
+    clicks.coalesce(1).write.parquet(os.path.join(folder, "staged"))
+    part = next(e.path for e in os.scandir(os.path.join(folder, "staged")) if e.name.endswith(".parquet"))
+    target = os.path.join(folder, "notification_clicks.parquet")
+    if as_folder:
+        os.makedirs(target)
+        target = os.path.join(target, "part-0.parquet")
+    shutil.copy(part, target)
+    paths = StreamPaths(os.path.join(folder, "_cp"), os.path.join(folder, "_out"))
+    click_streams.running_clicks(stream_table(spark, folder, "notification_clicks"), paths)
+    totals = click_streams.click_totals_table(spark, paths)
+    assert totals.agg(F.sum("click_rows")).first()[0] == Tables(spark, data_dir("odd")).clicks.count()
 
 
 def test_click_totals_and_ctr_streams(spark):
