@@ -18,7 +18,9 @@ from listenwise.sources.tables import Tables
 
 def apply_batches(plays: DataFrame, table: str, batch_key: Column) -> None:
     """Merge the plays of every batch present in ``plays`` into ``table`` in one write."""
-    counts = plays.withColumn("batch", batch_key).groupBy("batch", "user_id", "song_id").agg(
+    # A null key and an empty one are batches of their own, though both would name the same folder.
+    batch = F.coalesce(F.concat(F.lit("day "), batch_key.cast("string")), F.lit("none"))
+    counts = plays.withColumn("batch", batch).groupBy("batch", "user_id", "song_id").agg(
         F.count(F.lit(1)).alias("frequency"))
     (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(table))
@@ -26,7 +28,8 @@ def apply_batches(plays: DataFrame, table: str, batch_key: Column) -> None:
 
 def read_play_counts(spark: SparkSession, table: str) -> DataFrame:
     """``(user_id, song_id, frequency)``: the merged play counts of all applied batches."""
-    return spark.read.parquet(table).groupBy("user_id", "song_id").agg(
+    stored = spark.read.schema("user_id string, song_id string, frequency long, batch string").parquet(table)
+    return stored.groupBy("user_id", "song_id").agg(
         F.sum("frequency").cast("long").alias("frequency"))
 
 
