@@ -5,7 +5,10 @@ and a random Gumbel number added to its logarithm; the k segmentations with the
 draws without replacement. They are found by best-first search over the lattice of pieces. A node of
 the search stands for all segmentations that share a beginning, and the largest perturbed value among
 them is drawn directly from their total probability, so only the parts that lead to an answer are
-opened. Words are independent in the lattice, so a node is a choice for the first words of a text.
+opened. All segmentations take part, however unlikely.
+
+Pieces do not cross from one word to the next, so the lattice is built once for the distinct words of
+many texts, and the texts are paths through it.
 
 Random numbers follow from the row's key: the same key and text give the same samples on any cluster.
 """
@@ -14,13 +17,11 @@ from __future__ import annotations
 
 import heapq
 import math
-import struct
+import re
 import zlib
-from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -28,15 +29,13 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 SAMPLES = 2
-# Words whose lattice is remembered by each Python worker.
-CACHE_WORDS = 200_000
-# Segmentations of one word that are told apart, the likeliest first.
-WORD_CHOICES = 8
-# Longer runs without a space are cut into parts of so many characters.
-LONGEST_WORD = 48
+# Texts share a lattice until they have so many characters together; a longer text has its own.
+LATTICE_CHARS = 1_000_000
 
-# Of each segmentation of a word: its pieces as unsigned 16-bit numbers, log-probability, and running share.
-WordChoices = tuple[tuple[bytes, ...], tuple[float, ...], tuple[float, ...]]
+# A word is a run of space marks and what follows it.
+_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
+# Probabilities are summed as whole numbers of this share, so that sums do not depend on their order.
+_UNIT = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -47,6 +46,12 @@ class Vocabulary:
     byte_ids: tuple[int, ...]
     unused: frozenset[int]
 
+    def decode(self, ids: list[int]) -> str:
+        """The text of a segmentation: exactly the one that was cut."""
+        spelled = {i: b for b, i in enumerate(self.byte_ids)}
+        data = b"".join(bytes([spelled[i]]) if i in spelled else self.names[i].encode() for i in ids)
+        return data.decode("utf-8", "replace")[1:].replace(SPACE, " ")
+
 
 def read_vocabulary(path: str) -> Vocabulary:
     """The vocabulary of a SentencePiece model file with byte fallback."""
@@ -59,113 +64,180 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(tuple(model.id_to_piece(i) for i in ids), tuple(by_byte[b] for b in range(256)), unused)
 
 
-class PieceLattice(dict):
-    """Maps a word to its likeliest segmentations."""
+class PieceTree:
+    """Finds all pieces that start at each of many places, one character further at a time."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.names, self.bytes = vocabulary.names, vocabulary.byte_ids
+        steps: dict[int, int] = {}
+        piece_at = {}
+        for i, name in enumerate(vocabulary.names):
+            if i not in vocabulary.unused:
+                node = 0
+                for char in name:
+                    node = steps.setdefault(node << 21 | ord(char), len(steps) + 1)
+                piece_at[node] = i
+        self.steps = np.array(sorted(steps), dtype="int64")
+        self.nodes = np.array([steps[s] for s in self.steps.tolist()], dtype="int64")
+        self.piece = np.full(len(steps) + 1, -1, dtype="int64")
+        self.piece[list(piece_at)] = list(piece_at.values())
+        self.byte_ids = np.array(vocabulary.byte_ids)
         # The vocabulary ranks pieces without giving probabilities: by Zipf's law these fall as one over the rank.
-        total = sum(1 / (rank + 3) for rank in range(len(self.names)))
-        self.log_p = [-math.log((rank + 3) * total) for rank in range(len(self.names))]
-        self.pieces = {
-            name: (self.log_p[i], struct.pack("<H", i)) for i, name in enumerate(self.names) if i not in vocabulary.unused
-        }
-        self.longest = max(map(len, self.pieces))
-
-    def __missing__(self, word: str) -> WordChoices:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        # best[i]: the likeliest segmentations of the first i characters, as (log-probability, pieces).
-        best: list[list[tuple[float, bytes]]] = [[(0.0, b"")]]
-        for end in range(1, len(word) + 1):
-            found = []
-            for start in range(max(0, end - self.longest), end):
-                piece = self.pieces.get(word[start:end])
-                if piece is not None:
-                    cost, ids = piece
-                    found += [(p + cost, before + ids) for p, before in best[start]]
-            if word[end - 1] not in self.pieces:
-                # A character without a piece is written as its bytes.
-                spelled = [self.bytes[b] for b in word[end - 1].encode("utf-8", "replace")]
-                cost, ids = sum(self.log_p[b] for b in spelled), struct.pack(f"<{len(spelled)}H", *spelled)
-                found += [(p + cost, before + ids) for p, before in best[end - 1]]
-            best.append(sorted(found, reverse=True)[:WORD_CHOICES])
-        shares = [math.exp(p - best[-1][0][0]) for p, _ in best[-1]]
-        total = sum(shares)
-        entry = (
-            tuple(ids for _, ids in best[-1]),
-            tuple(math.log(s / total) for s in shares),
-            tuple(s / total for s in accumulate(shares)),
-        )
-        self[word] = entry
-        return entry
+        weights = 1 / (np.arange(len(vocabulary.names)) + 3)
+        self.log_p = np.log(weights / weights.sum())
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a segmentation: exactly the one that was cut."""
-        spelled = {i: b for b, i in enumerate(self.bytes)}
-        data = b"".join(bytes([spelled[i]]) if i in spelled else self.names[i].encode() for i in ids)
-        return data.decode("utf-8", "replace")[1:].replace(SPACE, " ")
+    def find(self, chars: np.ndarray, closed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(start, end, piece) of every piece in ``chars`` that covers no ``closed`` place."""
+        nothing = np.empty(0, "int64")
+        found = [(nothing, nothing, nothing)]
+        at = np.arange(len(chars))
+        node, length = np.zeros(len(chars), dtype="int64"), 0
+        while len(at):
+            going = ~closed[at + length]
+            at, node = at[going], node[going]
+            step = node << 21 | chars[at + length]
+            i = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = self.steps[i] == step
+            at, node, length = at[known], self.nodes[i[known]], length + 1
+            whole = self.piece[node] >= 0
+            found.append((at[whole], at[whole] + length, self.piece[node[whole]]))
+        return tuple(np.concatenate(column) for column in zip(*found))
 
 
 @lru_cache(maxsize=2)
-def piece_lattice(vocabulary: Vocabulary) -> PieceLattice:
-    """The lattice of this process; tasks that reuse a Python worker share its remembered words."""
-    return PieceLattice(vocabulary)
+def piece_tree(vocabulary: Vocabulary) -> PieceTree:
+    """The tree of this process; tasks that reuse a Python worker share it."""
+    return PieceTree(vocabulary)
 
 
-def sample_segmentations(words: list[WordChoices], k: int, rng: np.random.Generator) -> list[tuple[list[bytes], float, float]]:
-    """Up to ``k`` distinct segmentations: (pieces of each word, log-probability, perturbed value), best value first.
+class WordLattice:
+    """All segmentations of some words, as edges from place to place; ``starts`` has the first place of each word.
 
-    The search keeps open nodes by their largest perturbed value. Opening the best one runs to an answer: the
-    value stays with one child per word, drawn by probability, and the other children become nodes of their
-    own with smaller values. Words are opened in this way until what their beginning has left in probability
-    could hold a better node only once in ten billion texts.
+    A character without a piece of its own can be written as its bytes; such an edge has piece -1.
     """
-    n = len(words)
-    likeliest = [w[0][0] for w in words]
-    first_share = np.array([w[2][0] for w in words])
-    # Running log-probability of the likeliest choices; a beginning adds what its other choices cost.
-    likely_log = np.concatenate(([0.0], np.cumsum([w[1][0] for w in words])))
-    answers: list[tuple[list[bytes], float, float]] = []
-    # A node: -value, a tie-breaker, words decided, choices other than the likeliest, and what these cost.
-    nodes: list[tuple[float, int, int, dict[int, int], float]] = [(-rng.gumbel(), 0, 0, {}, 0.0)]
-    made = 1
-    while nodes and len(answers) < k:
-        minus_value, _, start, other, cost = heapq.heappop(nodes)
-        draws = rng.random(n - start)
-        unlikely = {}
-        for i in np.flatnonzero(draws >= first_share[start:]).tolist():
-            _, log_p, running = words[start + i]
-            pick = min(bisect_right(running, draws[i]), len(log_p) - 1)
-            if pick:
-                unlikely[start + i] = pick
-        wanted = k - len(answers) - 1
-        at, spent = start, cost
-        while wanted and at < n and likely_log[at] + spent > -minus_value - 23 - math.log(wanted):
-            # Children that were not drawn, for the next words together.
-            left = []
-            for i in range(at, min(n, at + 32)):
-                log_p = words[i][1]
-                pick = unlikely.get(i, 0)
-                left += [(i, j, likely_log[i] + spent + p, spent + p - log_p[0]) for j, p in enumerate(log_p) if j != pick]
-                spent += log_p[pick] - log_p[0]
-            at += 32
-            if left:
-                free = np.array([p for _, _, p, _ in left]) + rng.gumbel(size=len(left))
-                # Gumbel numbers on condition that they stay below the parent's.
-                values = -np.logaddexp(minus_value, -free)
-                for c in np.argsort(-values)[:wanted].tolist():
-                    i, j, _, paid = left[c]
-                    before = {w: p for w, p in unlikely.items() if w < i}
-                    heapq.heappush(nodes, (-values[c], made, i + 1, other | before | {i: j}, paid))
-                    made += 1
-        chosen, log_p = likeliest.copy(), float(likely_log[n])
-        for i, pick in (other | unlikely).items():
-            chosen[i] = words[i][0][pick]
-            log_p += words[i][1][pick] - words[i][1][0]
-        answers.append((chosen, log_p, -minus_value))
-    return answers
+
+    def __init__(self, tree: PieceTree, words: list[str]):
+        self.tree = tree
+        sizes = np.fromiter(map(len, words), "int64", len(words)) + 1
+        last = np.cumsum(sizes) - 1
+        self.starts = last - sizes + 1
+        # One place after each word closes it.
+        self.chars = np.frombuffer("".join(w + " " for w in words).encode("utf-32-le", "surrogatepass"), "<u4").astype("int64")
+        self.closed = np.zeros(len(self.chars), dtype=bool)
+        self.closed[last] = True
+        start, end, piece = tree.find(self.chars, self.closed)
+        bare = ~self.closed
+        bare[start[end == start + 1]] = False
+        bare = np.flatnonzero(bare)
+        start, end = np.concatenate((start, bare)), np.concatenate((end, bare + 1))
+        piece = np.concatenate((piece, np.full(len(bare), -1)))
+        order = np.argsort(start, kind="stable")
+        self.start, self.end, self.piece = start[order], end[order], piece[order]
+        self.first = np.searchsorted(self.start, np.arange(len(self.chars) + 1))
+        self.log_share = self._shares(np.repeat(last, sizes))
+        self.running = np.concatenate(([0], np.cumsum((np.exp(self.log_share) * _UNIT).astype("int64"))))
+
+    def _shares(self, last: np.ndarray) -> np.ndarray:
+        """Log-probability of each edge among those that leave the same place, given all that can follow it."""
+        spelled = sum((self.chars[self.start] >= limit).astype("int64") for limit in (0, 0x80, 0x800, 0x10000))
+        log_p = np.where(self.piece >= 0, self.tree.log_p[self.piece], spelled * self.tree.log_p[-1])
+        # From the ends of the words backwards, all words together.
+        left = last[self.start] - self.start
+        order = np.argsort(left, kind="stable")
+        start = self.start[order]
+        places = np.flatnonzero(np.diff(start, prepend=-1))
+        steps = np.searchsorted(left[order[places]], np.arange(1, left.max(initial=0) + 2)).tolist()
+        bounds = np.append(places, len(order))
+        total = np.zeros(len(self.chars))
+        for low, high in zip(steps, steps[1:]):
+            here = order[bounds[low] : bounds[high]]
+            paths = log_p[here] + total[self.end[here]]
+            total[start[places[low:high]]] = np.logaddexp.reduceat(paths, places[low:high] - bounds[low])
+        return log_p + total[self.end] - total[self.start]
+
+    def walk(self, places: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """Edges drawn by probability from each of ``places`` to the end of its word, and the place each belongs to."""
+        found, owners = [], []
+        owner = np.arange(len(places))
+        while True:
+            going = ~self.closed[places]
+            places, owner = places[going], owner[going]
+            if not len(places):
+                break
+            low, high = self.first[places], self.first[places + 1]
+            base = self.running[low]
+            drawn = base + (rng.random(len(places)) * (self.running[high] - base)).astype("int64")
+            # Mostly it is the longest piece, which comes last.
+            edges = high - 1
+            others = (drawn < self.running[edges]).nonzero()[0]
+            edges[others] = self.running.searchsorted(drawn[others], side="right") - 1
+            found.append(edges)
+            owners.append(owner)
+            places = self.end[edges]
+        if not found:
+            return np.empty(0, "int64"), np.empty(0, "int64")
+        owners = np.concatenate(owners)
+        order = np.argsort(owners, kind="stable")
+        return np.concatenate(found)[order], owners[order]
+
+    def sample(self, words: np.ndarray, k: int, rng: np.random.Generator) -> tuple[list[tuple[np.ndarray, float, float]], float]:
+        """Up to ``k`` distinct segmentations of a text: (edges, log-probability, perturbed value), best value first.
+
+        Also returns the value of the best one left out, or minus infinity. ``words`` are the numbers of the text's words. The search keeps open nodes by their largest perturbed value.
+        Opening the best one runs to an answer: the value stays with one edge at each place, drawn by
+        probability, and the other edges become nodes of their own with smaller values.
+        """
+        answers: list[tuple[np.ndarray, float, float]] = []
+        # A node: -value, a tie-breaker, edges decided, where each remaining word goes on, log-probability so far.
+        nodes = [(-rng.gumbel(), 0, np.empty(0, "int64"), self.starts[words], 0.0)]
+        made = 1
+        while nodes and len(answers) < k:
+            minus_value, _, before, places, spent = heapq.heappop(nodes)
+            edges, owner = self.walk(places, rng)
+            sums = spent + np.concatenate(([0.0], np.cumsum(self.log_share[edges])))
+            answers.append((np.concatenate((before, edges)), float(sums[-1]), -minus_value))
+            wanted = k - len(answers) + 1
+            low = self.first[self.start[edges]]
+            degree = self.first[self.start[edges] + 1] - low
+            at = np.repeat(np.arange(len(edges)), degree)
+            other = np.arange(len(at)) + np.repeat(low - np.cumsum(degree) + degree, degree)
+            left = other != edges[at]
+            at, other = at[left], other[left]
+            log_p = sums[at] + self.log_share[other]
+            # The largest Gumbel numbers, then put on condition that they stay below the node's value.
+            free = -log_p - rng.gumbel(size=len(other))
+            best = np.argpartition(free, wanted - 1)[:wanted] if len(free) > wanted else np.arange(len(free))
+            for c in best.tolist():
+                value = np.logaddexp(minus_value, free[c])
+                rest = places[owner[at[c]] :].copy()
+                rest[0] = self.end[other[c]]
+                heapq.heappush(nodes, (value, made, np.concatenate((before, edges[: at[c]], other[c : c + 1])), rest, log_p[c]))
+                made += 1
+        return answers, -nodes[0][0] if nodes else -math.inf
+
+    def ids(self, edges: np.ndarray) -> np.ndarray:
+        """Piece ids of a path; characters without a piece become the ids of their bytes."""
+        pieces = self.piece[edges]
+        bare = np.flatnonzero(pieces < 0)
+        if not len(bare):
+            return pieces
+        spelled = [chr(c).encode("utf-8", "replace") for c in self.chars[self.start[edges[bare]]].tolist()]
+        times = np.ones(len(pieces), dtype="int64")
+        times[bare] = [len(s) for s in spelled]
+        pieces = np.repeat(pieces, times)
+        pieces[pieces < 0] = self.tree.byte_ids[np.frombuffer(b"".join(spelled), "uint8")]
+        return pieces
+
+
+def _chunks(texts: list[str | None]) -> Iterator[slice]:
+    """Runs of texts that share a lattice."""
+    first, chars = 0, 0
+    for i, text in enumerate(texts):
+        if chars and chars + len(text or "") > LATTICE_CHARS:
+            yield slice(first, i)
+            first, chars = i, 0
+        chars += len(text or "")
+    if first < len(texts):
+        yield slice(first, len(texts))
 
 
 def sampled_pieces(rows: DataFrame, model_path: str, k: int = SAMPLES, key: str = "doc_id", seed: int = 1) -> DataFrame:
@@ -181,30 +253,25 @@ def sampled_pieces(rows: DataFrame, model_path: str, k: int = SAMPLES, key: str
     vocabulary = read_vocabulary(model_path)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattice = piece_lattice(vocabulary)
+        tree = piece_tree(vocabulary)
         for batch in batches:
-            out = []
-            for row_key, text in zip(batch[key], batch["text"]):
-                rng = np.random.default_rng([seed, zlib.crc32(str(row_key).encode())])
-                marked = (SPACE + text.replace(" ", SPACE)) if text else ""
-                words = [lattice[w] for w in _split(marked)]
-                drawn = sample_segmentations(words, k + 1, rng)
-                limit = drawn[k][2] if len(drawn) > k else -math.inf
-                for sample, (chosen, log_p, _) in enumerate(drawn[:k]):
-                    pieces = b"".join(chosen)
-                    inclusion = -math.expm1(-math.exp(min(700.0, log_p - limit))) if limit > -math.inf else 1.0
-                    out.append((row_key, sample, len(pieces) // 2, pieces, log_p, inclusion))
-            yield pd.DataFrame(out, columns=[key, "sample", "n_pieces", "pieces", "log_prob", "inclusion"])
+            keys, texts = batch[key].tolist(), batch["text"].tolist()
+            for part in _chunks(texts):
+                split = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts[part]]
+                number: dict[str, int] = {}
+                numbered = [np.array([number.setdefault(w, len(number)) for w in words], "int64") for words in split]
+                lattice = WordLattice(tree, list(number))
+                out = []
+                for row_key, words in zip(keys[part], numbered):
+                    rng = np.random.default_rng([seed, zlib.crc32(str(row_key).encode())])
+                    drawn, limit = lattice.sample(words, k, rng)
+                    for sample, (edges, log_p, _) in enumerate(drawn):
+                        ids = lattice.ids(edges)
+                        inclusion = -math.expm1(-math.exp(min(700.0, log_p - limit))) if limit > -math.inf else 1.0
+                        out.append((row_key, sample, len(ids), ids.astype("<u2").tobytes(), log_p, inclusion))
+                yield pd.DataFrame(out, columns=[key, "sample", "n_pieces", "pieces", "log_prob", "inclusion"])
 
     key_type = rows.schema[key].dataType.simpleString()
     return rows.select(key, "text").mapInPandas(
         cut, f"`{key}` {key_type}, sample int, n_pieces long, pieces binary, log_prob double, inclusion double"
     )
-
-
-def _split(marked: str) -> list[str]:
-    """Words with the space mark before them, as pieces do not cross it; very long ones in parts."""
-    words = [SPACE + w for w in marked.split(SPACE)[1:]]
-    if max(map(len, words), default=0) <= LONGEST_WORD:
-        return words
-    return [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]

@@ -209,27 +209,45 @@ def test_repeated_runs_are_removed_from_pages_without_marks(spark):
 def test_sampled_segmentations_are_distinct_and_decode_to_the_text(spark):
     texts = [*ODD, "Unbelievable  double spaces and 漢字", sentence(6, 400)]
     path = tokenizer_path(PIECE_MODEL)
-    lattice = segmentation.PieceLattice(segmentation.read_vocabulary(path))
+    vocabulary = segmentation.read_vocabulary(path)
     rows = segmentation.sampled_pieces(documents(spark, texts), path, k=3).toPandas()
     assert set(rows["doc_id"]) == set(range(1, len(texts) + 1))
     for doc_id, samples in rows.groupby("doc_id"):
         assert samples["pieces"].nunique() == len(samples)
         for pieces in samples["pieces"]:
-            assert lattice.decode(np.frombuffer(pieces, "<u2").tolist()) == (texts[doc_id - 1] or "")
+            assert vocabulary.decode(np.frombuffer(pieces, "<u2").tolist()) == (texts[doc_id - 1] or "")
     assert ((rows["inclusion"] > 0) & (rows["inclusion"] <= 1)).all()
 
 
-def test_first_draws_follow_the_probabilities():
-    words = [((b"a", b"b"), (math.log(0.7), math.log(0.3)), (0.7, 1.0))] * 2
+def test_draws_follow_the_probabilities_without_replacement():
+    names = ("▁", "a", "b", "▁a", "ab", "▁ab")
+    tree = segmentation.PieceTree(segmentation.Vocabulary(names, (0,) * 256, frozenset()))
+    lattice = segmentation.WordLattice(tree, ["▁ab", "▁a"])
+
+    def cuts(word):
+        if not word:
+            yield (), 0.0
+        for i, name in enumerate(names):
+            if word.startswith(name):
+                yield from (((i, *rest), tree.log_p[i] + log_p) for rest, log_p in cuts(word[len(name) :]))
+
+    weights = {a + b: math.exp(p + q) for a, p in cuts("▁ab") for b, q in cuts("▁a")}
+    share = {c: w / sum(weights.values()) for c, w in weights.items()}
     rng = np.random.default_rng(3)
-    draws = [segmentation.sample_segmentations(words, 4, rng) for _ in range(4000)]
-    assert all(len({tuple(c) for c, _, _ in d}) == 4 for d in draws)
-    assert all([v for _, _, v in d] == sorted((v for _, _, v in d), reverse=True) for d in draws)
-    first, second = (Counter("".join(c.decode() for c in d[i][0]) for d in draws) for i in (0, 1))
-    assert abs(first["aa"] / 4000 - 0.49) < 0.03 and abs(first["bb"] / 4000 - 0.09) < 0.02
-    # Without replacement: the second is "aa" if another was first, by its share of what was left.
-    expected = sum(p * 0.49 / (1 - p) for p in (0.21, 0.21, 0.09))
-    assert abs(second["aa"] / 4000 - expected) < 0.03
+    draws, limits = zip(*(lattice.sample(np.array([0, 1]), 3, rng) for _ in range(6000)))
+    paths = [[tuple(lattice.ids(edges).tolist()) for edges, _, _ in d] for d in draws]
+    assert all(len(set(p)) == 3 for p in paths)
+    for p, d, limit in zip(paths, draws, limits):
+        values = [v for _, _, v in d] + [limit]
+        assert values == sorted(values, reverse=True)
+        assert all(math.isclose(math.exp(log_p), share[c]) for c, (_, log_p, _) in zip(p, d))
+    first, second = (Counter(p[i] for p in paths) for i in (0, 1))
+    for cut, p in share.items():
+        assert abs(first[cut] / 6000 - p) < 0.03
+        # A cut is second if another was first, by its share of what was left.
+        assert abs(second[cut] / 6000 - sum(q * p / (1 - q) for c, q in share.items() if c != cut)) < 0.03
+    everything, limit = lattice.sample(np.array([0, 1]), 100, rng)
+    assert len(everything) == len(share) and limit == -math.inf
 
 
 @pytest.mark.parametrize("table", ["sf0.001"])
