@@ -30,12 +30,14 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 SAMPLES = 2
 # Texts share a lattice until they have so many characters together; a longer text has its own.
-LATTICE_CHARS = 1_000_000
+LATTICE_CHARS = 500_000
 
 # A word is a run of space marks and what follows it.
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 # Probabilities are summed as whole numbers of this share, so that sums do not depend on their order.
 _UNIT = 1 << 32
+# Shares too small to tell from rounding count as this much, so that nothing becomes impossible.
+_LEAST = 1e-15
 
 
 @dataclass(frozen=True)
@@ -138,14 +140,17 @@ class WordLattice:
 
     def _shares(self, last: np.ndarray) -> np.ndarray:
         """Log-probability of each edge among those that leave the same place, given all that can follow it."""
-        spelled = sum((self.chars[self.start] >= limit).astype("int64") for limit in (0, 0x80, 0x800, 0x10000))
-        log_p = np.where(self.piece >= 0, self.tree.log_p[self.piece], spelled * self.tree.log_p[-1])
+        log_p = self.tree.log_p[self.piece]
+        bare = np.flatnonzero(self.piece < 0)
+        # Each byte of a character without a piece costs as much as the rarest piece.
+        log_p[bare] *= 1 + np.searchsorted([0x80, 0x800, 0x10000], self.chars[self.start[bare]], side="right")
         # From the ends of the words backwards, all words together.
         left = last[self.start] - self.start
+        left = left.astype(np.min_scalar_type(left.max(initial=0)))
         order = np.argsort(left, kind="stable")
         start = self.start[order]
         places = np.flatnonzero(np.diff(start, prepend=-1))
-        steps = np.searchsorted(left[order[places]], np.arange(1, left.max(initial=0) + 2)).tolist()
+        steps = np.searchsorted(left[order[places]], np.arange(1, int(left.max(initial=0)) + 2)).tolist()
         bounds = np.append(places, len(order))
         total = np.zeros(len(self.chars))
         for low, high in zip(steps, steps[1:]):
@@ -184,33 +189,43 @@ class WordLattice:
 
         Also returns the value of the best one left out, or minus infinity. ``words`` are the numbers of the text's words. The search keeps open nodes by their largest perturbed value.
         Opening the best one runs to an answer: the value stays with one edge at each place, drawn by
-        probability, and the other edges become nodes of their own with smaller values.
+        probability, and the other edges become nodes with smaller values.
         """
         answers: list[tuple[np.ndarray, float, float]] = []
-        # A node: -value, a tie-breaker, edges decided, where each remaining word goes on, log-probability so far.
-        nodes = [(-rng.gumbel(), 0, np.empty(0, "int64"), self.starts[words], 0.0)]
+        # A node: -value, a tie-breaker, edges decided, where each remaining word goes on, log-probability so far,
+        # and the edges at the first of these places that belong to other nodes.
+        nodes = [(-rng.gumbel(), 0, np.empty(0, "int64"), self.starts[words], 0.0, ())]
         made = 1
         while nodes and len(answers) < k:
-            minus_value, _, before, places, spent = heapq.heappop(nodes)
+            minus_value, _, before, places, spent, taken = heapq.heappop(nodes)
+            if taken:
+                free = [e for e in range(self.first[places[0]], self.first[places[0] + 1]) if e not in taken]
+                shares = np.exp(self.log_share[free])
+                pick = min(int(np.searchsorted(np.cumsum(shares), rng.random() * shares.sum(), side="right")), len(free) - 1)
+                if len(free) > 1:
+                    log_p = spent + math.log(max(np.delete(shares, pick).sum(), _LEAST))
+                    value = np.logaddexp(minus_value, -log_p - rng.gumbel())
+                    heapq.heappush(nodes, (value, made, before, places, spent, (*taken, free[pick])))
+                    made += 1
+                before, spent = np.append(before, free[pick]), spent + self.log_share[free[pick]]
+                places = places.copy()
+                places[0] = self.end[free[pick]]
             edges, owner = self.walk(places, rng)
-            sums = spent + np.concatenate(([0.0], np.cumsum(self.log_share[edges])))
+            log_share = self.log_share[edges]
+            sums = spent + np.concatenate(([0.0], log_share.cumsum()))
             answers.append((np.concatenate((before, edges)), float(sums[-1]), -minus_value))
+            # The other edges at a place are one node until it is opened.
+            start = self.start[edges]
+            forks = (self.first[start + 1] - self.first[start] > 1).nonzero()[0]
+            values = -sums[forks] - np.log(np.maximum(-np.expm1(log_share[forks]), _LEAST)) - rng.gumbel(size=len(forks))
             wanted = k - len(answers) + 1
-            low = self.first[self.start[edges]]
-            degree = self.first[self.start[edges] + 1] - low
-            at = np.repeat(np.arange(len(edges)), degree)
-            other = np.arange(len(at)) + np.repeat(low - np.cumsum(degree) + degree, degree)
-            left = other != edges[at]
-            at, other = at[left], other[left]
-            log_p = sums[at] + self.log_share[other]
-            # The largest Gumbel numbers, then put on condition that they stay below the node's value.
-            free = -log_p - rng.gumbel(size=len(other))
-            best = np.argpartition(free, wanted - 1)[:wanted] if len(free) > wanted else np.arange(len(free))
-            for c in best.tolist():
-                value = np.logaddexp(minus_value, free[c])
-                rest = places[owner[at[c]] :].copy()
-                rest[0] = self.end[other[c]]
-                heapq.heappush(nodes, (value, made, np.concatenate((before, edges[: at[c]], other[c : c + 1])), rest, log_p[c]))
+            best = values.argpartition(wanted - 1)[:wanted] if len(values) > wanted else np.arange(len(values))
+            for value, i in zip(values[best].tolist(), forks[best].tolist()):
+                # A Gumbel number on condition that it stays below the node's value.
+                value = np.logaddexp(minus_value, value)
+                rest = places[owner[i] :].copy()
+                rest[0] = start[i]
+                heapq.heappush(nodes, (value, made, np.concatenate((before, edges[:i])), rest, sums[i], (int(edges[i]),)))
                 made += 1
         return answers, -nodes[0][0] if nodes else -math.inf
 
@@ -258,9 +273,9 @@ def sampled_pieces(rows: DataFrame, model_path: str, k: int = SAMPLES, key: str
             keys, texts = batch[key].tolist(), batch["text"].tolist()
             for part in _chunks(texts):
                 split = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts[part]]
-                number: dict[str, int] = {}
-                numbered = [np.array([number.setdefault(w, len(number)) for w in words], "int64") for words in split]
-                lattice = WordLattice(tree, list(number))
+                numbers, distinct = pd.factorize(np.array([w for words in split for w in words], dtype=object))
+                numbered = np.split(numbers, np.cumsum([len(words) for words in split])[:-1])
+                lattice = WordLattice(tree, distinct.tolist())
                 out = []
                 for row_key, words in zip(keys[part], numbered):
                     rng = np.random.default_rng([seed, zlib.crc32(str(row_key).encode())])
