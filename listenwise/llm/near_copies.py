@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenwise.llm.components import connected_components
@@ -26,7 +26,8 @@ BANDS, BAND_ROWS = 16, 4
 # A large family of near copies makes its own shingles common. A small spread of weights keeps its
 # members as similar by weight as they are by count.
 IDF_SPREAD = 0.3
-ROUNDS = 3
+# Hubs that a bucket gets at once; more follow in later rounds, until all its members have met.
+MOST_HUBS = 256
 MEMBERS_PER_TASK = 500
 
 _LEVELS = 1 << 16
@@ -152,6 +153,17 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights: Weights, threshold: f
     return dealt.mapInPandas(compare, "a binary, b binary")
 
 
+def _hubs(members: DataFrame, most: int) -> DataFrame:
+    """(bucket, hub, hub_class): up to ``most`` hubs of each bucket, each of another class."""
+    tops = members.groupBy("bucket", "class").agg(F.max(F.struct("shared", "node")).alias("top"))
+    order = Window.partitionBy("bucket").orderBy(F.col("top").desc())
+    return (
+        tops.withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= most)
+        .select("bucket", F.col("top.node").alias("hub"), F.col("class").alias("hub_class"))
+    )
+
+
 def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, class_id.
 
@@ -161,7 +173,8 @@ def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
 
     Within a bucket, documents are not paired with each other: each is compared with the bucket's
     hub, the document that shares most buckets with others, which is as a rule the original of the
-    copies. Buckets that still hold several classes get another hub, in three rounds.
+    copies. Buckets that still hold several classes get further hubs, four times as many each round, until
+    every two members have met or are in one class.
     """
     weights = Weights.of(docs)
     signed = materialize(_signed(docs, weights), "signed")
@@ -182,20 +195,28 @@ def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
         .dropDuplicates(["node"]),
         "texts",
     )
-    links, classes, open_members = None, None, ranked.withColumn("class", F.col("node"))
-    for _ in range(ROUNDS):
-        hubs = open_members.groupBy("bucket").agg(
-            F.max(F.struct("shared", F.col("node").alias("hub"), F.col("class").alias("hub_class"))).alias("top"),
+    links, classes, tried, hubs_each = None, None, None, 1
+    open_members = ranked.withColumn("class", F.col("node"))
+    while True:
+        hubs = _hubs(open_members, hubs_each)
+        pairs = (
+            open_members.join(hubs, "bucket")
+            .where(F.col("class") != F.col("hub_class"))
+            .select(F.col("node").alias("a"), "hub", F.least("node", "hub").alias("low"), F.greatest("node", "hub").alias("high"))
+            .dropDuplicates(["low", "high"])
         )
-        paired = materialize(open_members.join(hubs.select("bucket", "top.hub", "top.hub_class"), "bucket"), "paired")
-        pairs = paired.where(F.col("class") != F.col("hub_class")).select(F.col("node").alias("a"), "hub").distinct()
-        found = materialize(_verified(pairs, texts, weights, threshold), "found")
-        links = found if links is None else links.union(found)
-        classes = connected_components(links)
-        # The hub has met every other member of its bucket; what remains is searched around the next one.
+        if tried is not None:
+            pairs = pairs.join(tried, ["low", "high"], "left_anti")
+        pairs = materialize(pairs, "pairs")
+        tried = pairs.select("low", "high") if tried is None else tried.union(pairs.select("low", "high"))
+        found = materialize(_verified(pairs.select("a", "hub"), texts, weights, threshold), "found")
+        if classes is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            classes = connected_components(links)
+        # The hubs have met every other member of their bucket; what remains is searched around the next ones.
         rest = (
-            paired.where(F.col("node") != F.col("hub"))
-            .select("bucket", "node", "shared")
+            open_members.select("bucket", "node", "shared")
+            .join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
             .join(classes, "node", "left")
             .select("bucket", "node", "shared", F.coalesce("class", "node").alias("class"))
         )
@@ -203,6 +224,7 @@ def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
         open_members = materialize(rest.join(several.select("bucket"), "bucket"), "open")
         if open_members.isEmpty():
             break
+        hubs_each = min(4 * hubs_each, MOST_HUBS)
     labelled = nodes.select("node", "first_id").join(classes, "node", "left")
     labelled = labelled.select("node", "first_id", F.coalesce("class", "node").alias("class"))
     lowest = labelled.groupBy("class").agg(F.min("first_id").alias("class_id"))
