@@ -1,6 +1,6 @@
 """Campaign measurement: pushed and clicked counts and click-through rates.
 
-Logged clicks are *replayed* against the computed push list: a click counts only when
+Logged clicks are *replayed* against the computed audience: a click counts only when
 its user is a computed recipient of that notification, repeated clicks count once and
 click times play no part. The rate is therefore what the targeting would have scored on
 past behaviour, not the rate of an actual send.
@@ -24,38 +24,51 @@ def ctr_percent(clicked: str | Column, pushed: str | Column) -> Column:
 
 
 def distinct_clickers(clicks: DataFrame) -> DataFrame:
-    """``(user_id, notification_id, _clicked)``: one row per user and notification clicked."""
-    return clicks.select("user_id", "notification_id").distinct().withColumn("_clicked", F.lit(1))
+    """``(user_id, notification_id)``: one row per user and notification clicked."""
+    return clicks.select("user_id", "notification_id").distinct()
 
 
-def flag_clicks(pushes: DataFrame, clicks: DataFrame) -> DataFrame:
-    """The push rows with ``_clicked`` = 1 when the recipient clicked that notification."""
-    return pushes.join(distinct_clickers(clicks), ["user_id", "notification_id"], "left")
+def recipients_by_label(profiles: DataFrame, routes: DataFrame) -> DataFrame:
+    """``(notification_id, merged_cohort_id, pushed)``: recipients of each route.
 
+    A user has one label, so a route reaches as many users as its label has members: nothing is
+    multiplied by the notifications a user receives.
+    """
+    members = profiles.groupBy("merged_cohort_id").agg(F.count(F.lit(1)).alias("pushed"))
+    return routes.join(members, "merged_cohort_id").select("notification_id", "merged_cohort_id", "pushed")
 
-def campaign_outcomes(pushes: DataFrame, clicks: DataFrame) -> DataFrame:
-    """``(notification_id, pushed_count, clicked_count)`` for every notification with recipients.
 
-    One left join and one aggregation give both counts, instead of separate joins for the
-    numerator and the denominator.
-    """
-    return flag_clicks(pushes, clicks).groupBy("notification_id").agg(
-        F.count(F.lit(1)).alias("pushed_count"), F.count("_clicked").alias("clicked_count")
-    )
+def clicking_recipients(profiles: DataFrame, routes: DataFrame, clicks: DataFrame) -> DataFrame:
+    """``(notification_id, user_id, merged_cohort_id)``: each recipient who clicked, once per notification."""
+    labels = profiles.select("user_id", "merged_cohort_id")
+    return distinct_clickers(clicks).join(labels, "user_id").join(
+        routes.select("merged_cohort_id", "notification_id"), ["merged_cohort_id", "notification_id"]
+    ).select("notification_id", "user_id", "merged_cohort_id")
+
+
+def outcomes_by_label(profiles: DataFrame, routes: DataFrame, clicks: DataFrame) -> DataFrame:
+    """``(notification_id, merged_cohort_id, pushed, clicked)`` for every route with recipients."""
+    clicked = clicking_recipients(profiles, routes, clicks).groupBy("notification_id", "merged_cohort_id").agg(
+        F.count(F.lit(1)).alias("clicked"))
+    return recipients_by_label(profiles, routes).join(clicked, ["notification_id", "merged_cohort_id"], "left").select(
+        "notification_id", "merged_cohort_id", "pushed", F.coalesce("clicked", F.lit(0)).cast("long").alias("clicked"))
+
 
+def campaign_outcomes(profiles: DataFrame, routes: DataFrame, clicks: DataFrame) -> DataFrame:
+    """``(notification_id, pushed_count, clicked_count)`` for every notification with recipients."""
+    return outcomes_by_label(profiles, routes, clicks).groupBy("notification_id").agg(
+        F.sum("pushed").alias("pushed_count"), F.sum("clicked").alias("clicked_count"))
 
-def pushed_counts(pushes: DataFrame) -> DataFrame:
+
+def pushed_counts(profiles: DataFrame, routes: DataFrame) -> DataFrame:
     """``(notification_id, pushed_count)``: recipients per notification."""
-    return pushes.groupBy("notification_id").agg(F.count(F.lit(1)).alias("pushed_count"))
+    return recipients_by_label(profiles, routes).groupBy("notification_id").agg(F.sum("pushed").alias("pushed_count"))
 
 
-def clicked_counts(pushes: DataFrame, clicks: DataFrame) -> DataFrame:
+def clicked_counts(profiles: DataFrame, routes: DataFrame, clicks: DataFrame) -> DataFrame:
     """``(notification_id, clicked_count)``: distinct recipients who clicked, where at least one did."""
-    return (
-        pushes.join(clicks.select("user_id", "notification_id"), ["user_id", "notification_id"], "left_semi")
-        .groupBy("notification_id")
-        .agg(F.count(F.lit(1)).alias("clicked_count"))
-    )
+    return clicking_recipients(profiles, routes, clicks).groupBy("notification_id").agg(
+        F.count(F.lit(1)).alias("clicked_count"))
 
 
 def click_through_rate(outcomes: DataFrame) -> DataFrame:
@@ -81,40 +94,30 @@ def selected_ctr(ctr: DataFrame, ids: Sequence[str]) -> DataFrame:
     return selected(ctr, ids).select("notification_id", "ctr")
 
 
-def ctr_by_merged_cohort(push_rows: DataFrame, clicks: DataFrame) -> DataFrame:
-    """``(notification_id, merged_cohort_id, pushed, clicked, ctr)``.
-
-    ``push_rows`` carries each recipient's ``merged_cohort_id`` (see ``push_targets``).
-    """
-    return (
-        flag_clicks(push_rows.select("user_id", "notification_id", "merged_cohort_id"), clicks)
-        .groupBy("notification_id", "merged_cohort_id")
-        .agg(F.count(F.lit(1)).alias("pushed"), F.count("_clicked").alias("clicked"))
-        .withColumn("ctr", ctr_percent("clicked", "pushed"))
-    )
+def ctr_by_merged_cohort(profiles: DataFrame, routes: DataFrame, clicks: DataFrame) -> DataFrame:
+    """``(notification_id, merged_cohort_id, pushed, clicked, ctr)``."""
+    return outcomes_by_label(profiles, routes, clicks).withColumn("ctr", ctr_percent("clicked", "pushed"))
 
 
-def unattributed_clicks(pushes: DataFrame, clicks: DataFrame) -> DataFrame:
+def unattributed_clicks(profiles: DataFrame, routes: DataFrame, clicks: DataFrame) -> DataFrame:
     """``(notification_id, click_rows, clickers, unattributed_clickers)`` per clicked notification.
 
-    Includes notifications that are unknown or have no recipients; clickers without a
-    push-list row for the notification are the clicks the targeting cannot explain.
+    Includes notifications that are unknown or have no recipients; clickers whom the notification
+    was not routed to are the clicks the targeting cannot explain.
     """
-    per_clicker = clicks.groupBy("notification_id", "user_id").agg(F.count(F.lit(1)).alias("_rows"))
-    pushed = pushes.select("user_id", "notification_id").withColumn("_pushed", F.lit(1))
-    return (
-        per_clicker.join(pushed, ["notification_id", "user_id"], "left")
-        .groupBy("notification_id")
-        .agg(
-            F.sum("_rows").alias("click_rows"),
-            F.count(F.lit(1)).alias("clickers"),
-            F.count(F.when(F.col("_pushed").isNull(), 1)).alias("unattributed_clickers"),
-        )
+    per_notification = (
+        clicks.groupBy("notification_id", "user_id").agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy("notification_id").agg(F.sum("_rows").alias("click_rows"), F.count(F.lit(1)).alias("clickers"))
+    )
+    explained = clicked_counts(profiles, routes, clicks)
+    return per_notification.join(explained, "notification_id", "left").select(
+        "notification_id", "click_rows", "clickers",
+        (F.col("clickers") - F.coalesce("clicked_count", F.lit(0))).alias("unattributed_clickers"),
     )
 
 
-def campaign_funnel(pairs: DataFrame, credits: DataFrame, targets: DataFrame, pushes: DataFrame,
-                    clicks: DataFrame) -> DataFrame:
+def campaign_funnel(pairs: DataFrame, credits: DataFrame, targets: DataFrame, profiles: DataFrame,
+                    routes: DataFrame, clicks: DataFrame) -> DataFrame:
     """``(notification_id, named_artists, potential_listeners, pushed, clicked_pushed, all_clickers)``.
 
     One row per notification named in ``targets``; potential listeners are users with a
@@ -128,7 +131,7 @@ def campaign_funnel(pairs: DataFrame, credits: DataFrame, targets: DataFrame, pu
         .select("notification_id", "user_id").distinct()
         .groupBy("notification_id").agg(F.count(F.lit(1)).alias("potential_listeners"))
     )
-    outcome = campaign_outcomes(pushes, clicks).select(
+    outcome = campaign_outcomes(profiles, routes, clicks).select(
         "notification_id", F.col("pushed_count").alias("pushed"), F.col("clicked_count").alias("clicked_pushed")
     )
     clickers = clicks.select("notification_id", "user_id").distinct().groupBy("notification_id").agg(

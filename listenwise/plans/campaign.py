@@ -99,7 +99,7 @@ class Campaign:
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        return metrics.campaign_outcomes(self.pushes, self.clicks)
+        return metrics.campaign_outcomes(self.profiles, self.routes, self.clicks)
 
     @cached_property
     def ctr(self) -> DataFrame:
@@ -228,7 +228,8 @@ PUSH_LIST_SQL = ALL_CTES + "\nSELECT user_id, notification_id FROM push"
 
 def pushed_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Recipients per notification."""
-    return metrics.pushed_counts(HashCohortCampaign(spark, root).pushes)
+    c = HashCohortCampaign(spark, root)
+    return metrics.pushed_counts(c.profiles, c.routes)
 
 
 PUSHED_COUNTS_SQL = ALL_CTES + "\nSELECT notification_id, pushed_count FROM pushed"
@@ -237,7 +238,7 @@ PUSHED_COUNTS_SQL = ALL_CTES + "\nSELECT notification_id, pushed_count FROM push
 def clicked_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Distinct recipients per notification who clicked it (logged clicks replayed)."""
     c = HashCohortCampaign(spark, root)
-    return metrics.clicked_counts(c.pushes, c.clicks)
+    return metrics.clicked_counts(c.profiles, c.routes, c.clicks)
 
 
 CLICKED_COUNTS_SQL = ALL_CTES + "\nSELECT notification_id, clicked_count FROM clicked"
@@ -274,7 +275,7 @@ FROM pushed a LEFT JOIN clicked b USING (notification_id)"""
 def ctr_by_merged_cohort_job(spark: SparkSession, root: str) -> DataFrame:
     """Each notification's click-through broken down by the recipients' merged cohort."""
     c = HashCohortCampaign(spark, root)
-    return metrics.ctr_by_merged_cohort(c.push_rows, c.clicks)
+    return metrics.ctr_by_merged_cohort(c.profiles, c.routes, c.clicks)
 
 
 CTR_BY_MERGED_COHORT_SQL = ALL_CTES + """
@@ -353,7 +354,7 @@ GROUP BY n.notification_id"""
 def unattributed_clicks_job(spark: SparkSession, root: str) -> DataFrame:
     """Clicks the targeting cannot explain: clickers who are not computed recipients."""
     c = HashCohortCampaign(spark, root)
-    return metrics.unattributed_clicks(c.pushes, c.clicks)
+    return metrics.unattributed_clicks(c.profiles, c.routes, c.clicks)
 
 
 UNATTRIBUTED_CLICKS_SQL = ALL_CTES + """
@@ -367,7 +368,7 @@ GROUP BY k.notification_id"""
 def campaign_funnel_job(spark: SparkSession, root: str) -> DataFrame:
     """Per notification: named artists, potential listeners, recipients, clicking recipients, clickers."""
     c = HashCohortCampaign(spark, root)
-    return metrics.campaign_funnel(c.pairs, c.credits, c.targets, c.pushes, c.clicks)
+    return metrics.campaign_funnel(c.pairs, c.credits, c.targets, c.profiles, c.routes, c.clicks)
 
 
 CAMPAIGN_FUNNEL_SQL = ALL_CTES + """

@@ -45,7 +45,8 @@ class Ingested:
 
 def tag_reasons(df: DataFrame, required: dict[str, str]) -> DataFrame:
     """Add ``reason`` (comma-separated failures, empty when clean) and ``status``."""
-    reason = F.concat_ws(",", *[F.when(~has_id(c), F.lit(r)) for c, r in required.items()])
+    present = {c: has_id(c) if isinstance(df.schema[c].dataType, T.StringType) else F.col(c).isNotNull() for c in required}
+    reason = F.concat_ws(",", *[F.when(~present[c], F.lit(r)) for c, r in required.items()])
     return df.withColumn("reason", reason).withColumn(
         "status", F.when(F.col("reason") == "", F.lit("clean")).otherwise(F.lit("quarantine"))
     )

@@ -24,6 +24,14 @@ NOTIFICATION_CLICKS = T.StructType(
     ]
 )
 
+NOTIFICATION_SENDS = T.StructType(
+    [
+        T.StructField("notification_id", T.StringType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("sent_at", T.TimestampType()),
+    ]
+)
+
 NOTIFICATION_ARTISTS = T.StructType(
     [T.StructField("notification_id", T.StringType()), T.StructField("artist_id", T.StringType())]
 )
@@ -40,6 +48,7 @@ BY_NAME = {
     "listens": LISTENS,
     "song_artists": SONG_ARTISTS,
     "notification_clicks": NOTIFICATION_CLICKS,
+    "notification_sends": NOTIFICATION_SENDS,
     "notification_artists": NOTIFICATION_ARTISTS,
     "embeddings": EMBEDDINGS,
 }

@@ -71,6 +71,10 @@ class Tables:
     def notification_clicks(self) -> DataFrame:
         return read_table(self.spark, self.root, "notification_clicks")
 
+    @property
+    def notification_sends(self) -> DataFrame:
+        return read_table(self.spark, self.root, "notification_sends")
+
     @property
     def notification_artists(self) -> DataFrame:
         return read_table(self.spark, self.root, "notification_artists")

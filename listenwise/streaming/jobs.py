@@ -78,11 +78,20 @@ def stream_click_totals_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ctr_job(spark: SparkSession, root: str) -> DataFrame:
-    """Click-through rates updated from a click stream against a fixed push list."""
+    """Click-through rates updated from a click stream against fixed profiles and routes."""
     paths = fresh_paths(spark, "stream-ctr")
-    pushes = materialize(HashCohortCampaign(spark, root).pushes, "push-list")
-    click_streams.attributed_clicks(stream_table(spark, root, "notification_clicks"), pushes, paths)
-    return click_streams.stream_ctr_table(spark, paths, pushes)
+    campaign = HashCohortCampaign(spark, root)
+    profiles, routes = materialize(campaign.profiles, "profiles"), materialize(campaign.routes, "routes")
+    click_streams.attributed_clicks(stream_table(spark, root, "notification_clicks"), profiles, routes, paths)
+    return click_streams.stream_ctr_table(spark, paths, profiles, routes)
+
+
+def stream_sent_ctr_job(spark: SparkSession, root: str) -> DataFrame:
+    """Click-through on real sends, kept current while sends and clicks both stream in."""
+    paths = fresh_paths(spark, "stream-sent-ctr")
+    click_streams.remember_first_sends(stream_table(spark, root, "notification_sends"), paths)
+    click_streams.remember_last_clicks(stream_table(spark, root, "notification_clicks"), paths)
+    return click_streams.sent_ctr_table(spark, paths)
 
 
 STREAM_INGEST_LISTENS_SQL = """

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("listens", "song_artists", "notification_clicks", "notification_artists", "embeddings")
+TABLES = ("listens", "song_artists", "notification_clicks", "notification_artists", "notification_sends", "embeddings")
 
 
 def data_dir(scale: str) -> str:

@@ -67,9 +67,9 @@ def test_profiles_and_audiences(campaign):
 def test_push_list_and_rates(campaign):
     pushes = rows(campaign.pushes, "user_id", "notification_id")
     assert all(v == 1 for v in pushes.values())
-    assert rows(metrics.pushed_counts(campaign.pushes), "notification_id", "pushed_count") == Counter(
+    assert rows(metrics.pushed_counts(campaign.profiles, campaign.routes), "notification_id", "pushed_count") == Counter(
         {("101", 5): 1, ("102", 6): 1, ("103", 1): 1})
-    assert rows(metrics.clicked_counts(campaign.pushes, campaign.clicks), "notification_id", "clicked_count") == \
+    assert rows(metrics.clicked_counts(campaign.profiles, campaign.routes, campaign.clicks), "notification_id", "clicked_count") == \
         Counter({("101", 1): 1, ("102", 2): 1})
     ctr = {r.notification_id: r.ctr for r in campaign.ctr.collect()}
     assert ctr == {"101": 20.0, "102": 33.33333333333333}

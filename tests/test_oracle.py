@@ -2,7 +2,7 @@
 
 import pytest
 
-from listenwise.plans import campaign, exports, listening, models, upsert
+from listenwise.plans import campaign, exports, listening, models, sends, upsert
 from listenwise.streaming import jobs as streams
 from tests.conftest import assert_same_rows, data_dir
 
@@ -25,6 +25,9 @@ CASES = [
                            "ingest_notification_artists", "export_ctr_report", "campaign_report_given_cohorts")
 ] + [
     (models, "assign_nearest_cohort"),
+] + [
+    (sends, n) for n in ("sent_campaign_report", "click_attribution", "ctr_by_earlier_sends", "next_send_batch",
+                         "targeting_lift")
 ] + [
     (streams, n) for n in ("stream_ingest_listens", "stream_dedup_listens", "stream_late_listens",
                            "stream_daily_listeners", "stream_click_totals", "stream_hourly_plays")
@@ -34,6 +37,7 @@ SAME_AS = [
     (streams, "stream_play_counts", listening.PLAY_COUNTS_SQL),
     (streams, "stream_cohort_artist_counts", campaign.COHORT_ARTIST_COUNTS_SQL),
     (streams, "stream_ctr", campaign.CLICK_THROUGH_RATE_SQL),
+    (streams, "stream_sent_ctr", sends.STREAM_SENT_CTR_SQL),
     (upsert, "upsert_play_counts", listening.PLAY_COUNTS_SQL),
 ]
 
