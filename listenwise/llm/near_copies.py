@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from listenwise.llm.components import connected_components
 from listenwise.llm.shingles import FREQUENCY_BUCKETS, document_frequencies, mix, shingles
@@ -26,6 +27,9 @@ BANDS, BAND_ROWS = 16, 4
 # A large family of near copies makes its own shingles common. A small spread of weights keeps its
 # members as similar by weight as they are by count.
 IDF_SPREAD = 0.3
+# Of the 64 samples, so many must agree before two texts are compared. Texts with a similarity of 0.8
+# fall below with a probability of about one in a million.
+LEAST_AGREEING = 32
 # Hubs that a bucket gets at once; more follow in later rounds, until all its members have met.
 MOST_HUBS = 256
 MEMBERS_PER_TASK = 500
@@ -88,15 +92,27 @@ def samples(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return drawn
 
 
-def bands(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One hash per band; equal hashes mean equal samples in the same band."""
-    drawn = samples(found, weights).reshape(BANDS, BAND_ROWS)
+def bands(drawn: np.ndarray) -> np.ndarray:
+    """One hash per band of the samples; equal hashes mean equal samples in the same band."""
+    drawn = drawn.reshape(BANDS, BAND_ROWS)
     key = np.arange(BANDS, dtype="uint64")
     for k in range(BAND_ROWS):
         key = mix(key * np.uint64(31) + drawn[:, k])
     return key.view("int64")
 
 
+def marks(drawn: np.ndarray) -> bytes:
+    """One byte per sample, to estimate similarities without the texts."""
+    return (mix(drawn) & np.uint64(0xFF)).astype("uint8").tobytes()
+
+
+@F.pandas_udf(BooleanType())
+def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Whether enough samples of two documents agree for their texts to be compared."""
+    x, y = (np.frombuffer(b"".join(s), "uint8").reshape(len(s), len(_SEEDS)) for s in (a, b))
+    return pd.Series((x == y).sum(axis=1) >= LEAST_AGREEING)
+
+
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """The larger of the weighted and the plain Jaccard similarity of two weighted shingle sets."""
     shared, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -108,18 +124,21 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def _signed(docs: DataFrame, weights: Weights) -> DataFrame:
-    """(doc_id, node, bands): node is the digest of the text, so exact copies are one node."""
+    """(doc_id, node, bands, marks): node is the digest of the text, so exact copies are one node."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             weighed = (weights.weigh(t) for t in batch["text"])
-            yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "node": batch["node"], "bands": [bands(*w) if len(w[0]) else [] for w in weighed]}
-            )
+            drawn = [samples(*w) if len(w[0]) else None for w in weighed]
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"], "node": batch["node"],
+                "bands": [[] if d is None else bands(d) for d in drawn],
+                "marks": [None if d is None else marks(d) for d in drawn],
+            })
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.unhex(F.md5("text")).alias("node"), "text")
-    return rows.mapInPandas(sign, f"doc_id {id_type}, node binary, bands array<long>")
+    return rows.mapInPandas(sign, f"doc_id {id_type}, node binary, bands array<long>, marks binary")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, weights: Weights, threshold: float) -> DataFrame:
@@ -174,12 +193,13 @@ def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     Within a bucket, documents are not paired with each other: each is compared with the bucket's
     hub, the document that shares most buckets with others, which is as a rule the original of the
     copies. Buckets that still hold several classes get further hubs, four times as many each round, until
-    every two members have met or are in one class.
+    every two members have met or are in one class. Where few of their samples agree, two documents are
+    told apart without reading their texts.
     """
     weights = Weights.of(docs)
     signed = materialize(_signed(docs, weights), "signed")
     nodes = signed.where(F.size("bands") > 0).groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")
+        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("marks").alias("marks")
     )
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -207,9 +227,14 @@ def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
         )
         if tried is not None:
             pairs = pairs.join(tried, ["low", "high"], "left_anti")
+        pairs = (
+            pairs.join(nodes.select(F.col("node").alias("a"), F.col("marks").alias("a_marks")), "a")
+            .join(nodes.select(F.col("node").alias("hub"), "marks"), "hub")
+            .select("a", "hub", "low", "high", _alike("a_marks", "marks").alias("alike"))
+        )
         pairs = materialize(pairs, "pairs")
         tried = pairs.select("low", "high") if tried is None else tried.union(pairs.select("low", "high"))
-        found = materialize(_verified(pairs.select("a", "hub"), texts, weights, threshold), "found")
+        found = materialize(_verified(pairs.where("alike").select("a", "hub"), texts, weights, threshold), "found")
         if classes is None or not found.isEmpty():
             links = found if links is None else links.union(found)
             classes = connected_components(links)
