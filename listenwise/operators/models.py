@@ -80,8 +80,10 @@ def fit_taste_vectors(ratings: DataFrame, model: TasteModel = TasteModel(),
 def taste_vectors(counts: DataFrame, model: TasteModel = TasteModel()):
     """Index users and songs, fit ALS and return ``(users, songs, als_model)``.
 
-    ``users`` and ``songs`` are the materialised id dictionaries.
+    ``users`` and ``songs`` are the materialised id dictionaries. The counts are stored first, as both
+    indexes and the ratings read them.
     """
+    counts = materialize(counts, "play-counts")
     users = materialize(index_users(counts), "users")
     songs = materialize(index_songs(counts), "songs")
     ratings = indexed_ratings(counts, users, songs).withColumn("frequency", F.col("frequency").cast("float"))

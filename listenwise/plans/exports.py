@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from listenwise.functions.ids import HASH_COHORT_BUCKETS
 from listenwise.operators import models
 from listenwise.plans.campaign import SELECTED_NOTIFICATIONS, Campaign
 from listenwise.plans.sql_common import ALL_CTES
@@ -81,10 +82,13 @@ def run_campaign(listens: DataFrame, song_artists: DataFrame, notification_click
     """Run the whole job from the four raw inputs to the five exports.
 
     Rows lacking a used id are dropped from all four inputs. With ``cohorts`` = None users
-    take their hash cohort; otherwise ``cohorts`` is a ``(user_id, cohort_id)`` table.
-    The shared intermediate tables are written once, so all exports agree.
+    take their hash cohort; otherwise ``cohorts`` is a ``(user_id, cohort_id)`` table
+    of at most ``max_cohorts`` cohorts. The shared intermediate tables are written once, so all exports agree.
     """
-    bound = max_cohorts if max_cohorts is not None else (40 if cohorts is None else models.CohortModel().k)
+    if cohorts is None:
+        bound = HASH_COHORT_BUCKETS
+    else:
+        bound = max_cohorts if max_cohorts is not None else models.CohortModel().k
     campaign = Campaign(plays(listens), credits(song_artists), clicks(notification_clicks),
                         notification_targets(notification_artists), ids, cohorts, bound, materialize_steps=True)
     return write_exports(campaign, output_root)
