@@ -4,8 +4,8 @@ Method: the pages of a host are split into blocks of text, and the blocks' words
 suffix array over that row puts equal runs of words next to each other, which shows the long runs
 that stand on several pages: menus, notices, footers. A word covered by such a run is boilerplate;
 the runs that only one page has are its text. Markup has a say too: what a page marks as its article
-is not removed because another page quotes or copies it, and what it marks as menu, footer, advert
-or the like is removed even if it is unique.
+is not removed because a few other pages quote or copy it, only if a large share of the host's pages
+has it, and what it marks as menu, footer, advert or the like is removed even if it is unique.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from listenwise.session import materialize
 RUN_WORDS = 8
 # Pages that a run must stand on to be boilerplate.
 RUN_PAGES = 2
+# Inside a marked article, a run must stand on so many pages and on this share of the host's pages.
+SITE_PAGES = 5
+SITE_SHARE = 0.5
 PAGES_PER_SHARD = 1000
 
 _TOKEN = re.compile(
@@ -95,8 +98,8 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
     return out
 
 
-def repeated_words(tokens: np.ndarray, pages: np.ndarray, run: int = RUN_WORDS) -> np.ndarray:
-    """Which tokens lie in a run of ``run`` or more that stands on several pages.
+def pages_of_runs(tokens: np.ndarray, pages: np.ndarray, run: int = RUN_WORDS) -> np.ndarray:
+    """On how many pages the run of ``run`` words stands that starts at each token; 0 where none starts.
 
     ``tokens`` are word numbers, 0 at each block's end; ``pages`` tells each token's page. Suffixes are
     sorted by their first ``run`` words through doubling: the rank of a suffix by 2n words follows from
@@ -104,7 +107,7 @@ def repeated_words(tokens: np.ndarray, pages: np.ndarray, run: int = RUN_WORDS)
     """
     n = len(tokens)
     if n < run:
-        return np.zeros(n, dtype=bool)
+        return np.zeros(n, dtype="int64")
     rank, length = tokens.astype("int64"), 1
     while length < run:
         step = min(length, run - length)
@@ -112,16 +115,26 @@ def repeated_words(tokens: np.ndarray, pages: np.ndarray, run: int = RUN_WORDS)
         _, rank = np.unique(rank * (rank.max() + 2) + ahead + 1, return_inverse=True)
         length += step
     order = np.lexsort((pages, rank))
-    # A suffix that crosses a block's end is no run.
-    ends = np.concatenate((np.cumsum(tokens == 0), np.full(run, n + 1)))
-    whole = (ends[run - 1 : run - 1 + n] == ends[:n]) & (tokens != 0)
     ranks, on = rank[order], pages[order]
     new_page = np.concatenate(([True], (ranks[1:] != ranks[:-1]) | (on[1:] != on[:-1])))
-    on_pages = np.bincount(ranks, weights=new_page, minlength=int(ranks.max()) + 1)
-    starts = np.flatnonzero((on_pages[rank] >= RUN_PAGES) & whole)
+    on_pages = np.bincount(ranks, weights=new_page, minlength=int(ranks.max()) + 1).astype("int64")
+    return np.where(whole_runs(tokens, run), on_pages[rank], 0)
+
+
+def whole_runs(tokens: np.ndarray, run: int = RUN_WORDS) -> np.ndarray:
+    """Where a run starts that does not cross a block's end."""
+    n = len(tokens)
+    ends = np.concatenate((np.cumsum(tokens == 0), np.full(run, n + 1)))
+    return (ends[run - 1 : run - 1 + n] == ends[:n]) & (tokens != 0)
+
+
+def covered_words(starts: np.ndarray, run: int = RUN_WORDS) -> np.ndarray:
+    """Which tokens lie in one of the runs that start where ``starts`` is true."""
+    n = len(starts)
+    at = np.flatnonzero(starts)
     change = np.zeros(n + run + 1, dtype="int64")
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + run, -1)
+    change[at] += 1
+    change[at + run] -= 1
     return np.cumsum(change)[:n] > 0
 
 
@@ -134,19 +147,21 @@ def _article_texts(page_blocks: list[list[tuple[int, str]]]) -> list[str]:
             words = [numbers.setdefault(w, len(numbers) + 1) for w in text.split(" ")]
             tokens += [*words, 0]
             pages += [page] * (len(words) + 1)
-    repeated = repeated_words(np.array(tokens, dtype="int64"), np.array(pages, dtype="int64"))
+    on_pages = pages_of_runs(np.array(tokens, dtype="int64"), np.array(pages, dtype="int64"))
+    repeated = covered_words(on_pages >= RUN_PAGES)
+    site_wide = covered_words(on_pages >= max(SITE_PAGES, SITE_SHARE * len(page_blocks)))
     texts, at = [], 0
     for found in page_blocks:
         marked = any(zone == ARTICLE for zone, _ in found)
         kept = []
         for zone, text in found:
             words = text.split(" ")
-            covered = repeated[at : at + len(words)]
+            here = slice(at, at + len(words))
             at += len(words) + 1
-            if zone == ARTICLE:
-                kept.append(text)
-            elif zone == BODY and not marked and not covered.all():
-                kept.append(" ".join(w for w, c in zip(words, covered) if not c))
+            if zone == (ARTICLE if marked else BODY):
+                covered = (site_wide if marked else repeated)[here]
+                if not covered.all():
+                    kept.append(" ".join(w for w, c in zip(words, covered) if not c) if covered.any() else text)
         texts.append(" ".join(kept))
     return texts
 

@@ -206,6 +206,15 @@ def test_repeated_runs_are_removed_from_pages_without_marks(spark):
     assert [r["text"] for r in got] == [sentence(i, 20) for i in range(4)]
 
 
+def test_site_wide_runs_are_removed_from_marked_articles_and_shared_passages_stay(spark):
+    # A made-up prompt on every page, and a passage that two articles share.
+    prompt, passage = "please sign in to read all of our stories without any limits", sentence(70, 12)
+    texts = [sentence(i, 20) + (" " + passage if i < 2 else "") for i in range(12)]
+    rows = [(i, "http://h.example/", f"<main><p>{prompt}</p><p>{t}</p></main>") for i, t in enumerate(texts)]
+    got = articles.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r["text"] for r in got] == texts
+
+
 def test_sampled_segmentations_are_distinct_and_decode_to_the_text(spark):
     texts = [*ODD, "Unbelievable  double spaces and 漢字", sentence(6, 400)]
     path = tokenizer_path(PIECE_MODEL)
