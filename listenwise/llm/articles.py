@@ -10,8 +10,10 @@ has it, and what it marks as menu, footer, advert or the like is removed even if
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -138,21 +140,53 @@ def covered_words(starts: np.ndarray, run: int = RUN_WORDS) -> np.ndarray:
     return np.cumsum(change)[:n] > 0
 
 
-def _article_texts(page_blocks: list[list[tuple[int, str]]]) -> list[str]:
-    """Main text of each page of one shard of a host."""
+def word_key(word: str) -> int:
+    """An odd 64-bit number for a word, the same in every process."""
+    return int.from_bytes(hashlib.blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little") | 1
+
+
+def run_keys(keys: np.ndarray, host: str, run: int = RUN_WORDS) -> np.ndarray:
+    """A 64-bit number for each run of ``run`` words of a host; ``keys`` are word keys, 0 at each block's end."""
+    padded = np.concatenate((keys, np.zeros(run, dtype="uint64")))
+    total = np.full(len(keys), word_key(host), dtype="uint64")
+    for i in range(run):
+        total = (total ^ (total >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + padded[i : i + len(keys)]
+    return total.view("int64")
+
+
+def is_marked(found: list[tuple[int, str]]) -> bool:
+    return any(zone == ARTICLE for zone, _ in found)
+
+
+def needs_runs(found: list[tuple[int, str]]) -> bool:
+    """Whether a page's text depends on runs that as few as two pages share."""
+    return not is_marked(found) and any(zone == BODY for zone, _ in found)
+
+
+def _article_texts(page_blocks: list[list[tuple[int, str]]], contents: np.ndarray, host: str = "", known: np.ndarray | None = None) -> list[str]:
+    """Main text of each page of one shard of a host.
+
+    ``contents`` numbers the distinct pages from 0: copies of a page count once. ``known`` holds the keys of
+    runs that stand on several pages of the whole host.
+    """
     numbers: dict[str, int] = {}
     tokens, pages = [], []
     for page, found in enumerate(page_blocks):
         for _, text in found:
             words = [numbers.setdefault(w, len(numbers) + 1) for w in text.split(" ")]
             tokens += [*words, 0]
-            pages += [page] * (len(words) + 1)
-    on_pages = pages_of_runs(np.array(tokens, dtype="int64"), np.array(pages, dtype="int64"))
-    repeated = covered_words(on_pages >= RUN_PAGES)
-    site_wide = covered_words(on_pages >= max(SITE_PAGES, SITE_SHARE * len(page_blocks)))
+            pages += [contents[page]] * (len(words) + 1)
+    words_at = np.array(tokens, dtype="int64")
+    on_pages = pages_of_runs(words_at, np.array(pages, dtype="int64"))
+    starts = on_pages >= RUN_PAGES
+    if known is not None and len(known):
+        keys = np.array([0, *map(word_key, numbers)], dtype="uint64")
+        starts |= np.isin(run_keys(keys[words_at], host), known) & whole_runs(words_at)
+    repeated = covered_words(starts)
+    site_wide = covered_words(on_pages >= max(SITE_PAGES, SITE_SHARE * (contents.max() + 1)))
     texts, at = [], 0
     for found in page_blocks:
-        marked = any(zone == ARTICLE for zone, _ in found)
+        marked = is_marked(found)
         kept = []
         for zone, text in found:
             words = text.split(" ")
@@ -166,28 +200,80 @@ def _article_texts(page_blocks: list[list[tuple[int, str]]]) -> list[str]:
     return texts
 
 
+def _needs_runs(pages: pd.Series) -> pd.Series:
+    return pages.map(lambda page: needs_runs(blocks(page))).astype(bool)
+
+
+def _page_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The distinct runs of each page (host, place, content, html); the place only if the page needs to know them."""
+    for batch in batches:
+        keys: dict[str, int] = {}
+        runs, places, contents = [], [], []
+        for host, place, content, page in zip(batch["host"], batch["place"], batch["content"], batch["html"]):
+            found = blocks(page)
+            words = []
+            for _, text in found:
+                for word in text.split(" "):
+                    if word not in keys:
+                        keys[word] = word_key(word)
+                    words.append(keys[word])
+                words.append(0)
+            at = np.array(words, dtype="uint64")
+            if len(at) >= RUN_WORDS:
+                runs.append(np.unique(run_keys(at, host)[whole_runs(at)]))
+                places += [place if needs_runs(found) else None] * len(runs[-1])
+                contents += [content] * len(runs[-1])
+        yield pd.DataFrame({
+            "run": np.concatenate([np.empty(0, dtype="int64"), *runs]),
+            "place": pd.array(places, dtype="Int64"),
+            "content": pd.array(contents, dtype="int64"),
+        })
+
+
+def shared_runs(pages: DataFrame) -> DataFrame:
+    """(place, run): the runs on several distinct pages of a host, for each place with a page that needs them.
+
+    ``pages`` has host, place, content and html. A run is on several pages if its least and greatest content
+    differ, so a run on every page of a large host takes no more room than a rare one.
+    """
+    asking = materialize(pages.where(F.pandas_udf(_needs_runs, "boolean")("html")).select("host").distinct(), "asking_hosts")
+    found = pages.join(asking, "host", "left_semi").select("host", "place", "content", "html")
+    return (
+        found.mapInPandas(_page_runs, "run long, place long, content long")
+        .groupBy("run")
+        .agg(F.min("content").alias("least"), F.max("content").alias("greatest"), F.collect_set("place").alias("places"))
+        .where("least <> greatest")
+        .select(F.explode("places").alias("place"), "run")
+    )
+
+
 def main_texts(pages: DataFrame, pages_per_shard: int = PAGES_PER_SHARD) -> DataFrame:
     """One row per row of ``pages`` (page_id, url, html): page_id, url, text, n_chars.
 
     A null or empty page has an empty text. Hosts with more than ``pages_per_shard`` pages are split by
-    hash into shards of about that size: what a host repeats on its pages shows in each of them. Pages
-    without a host share one. Other columns are ignored.
+    hash into shards of about that size. Runs that few pages share are counted over the whole host; the
+    share of pages that a site-wide run stands on shows in each shard. Pages without a host share one.
+    Other columns are ignored.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host_of(F.col("url")).alias("host"))
     sizes = materialize(
         rows.groupBy("host").agg(F.ceil(F.count("*") / pages_per_shard).cast("int").alias("shards")).where("shards > 1"), "hosts"
     )
-    dealt = rows.join(sizes, "host", "left").withColumn(
-        "shard", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
-    )
+    shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
+    dealt = rows.join(sizes, "host", "left").withColumn("place", F.xxhash64("host", shard))
+    split = rows.join(sizes, "host").withColumn("place", F.xxhash64("host", shard)).withColumn("content", F.xxhash64("html"))
     id_type = pages.schema["page_id"].dataType.simpleString()
 
-    def extract(shard: pd.DataFrame) -> pd.DataFrame:
-        texts = _article_texts([blocks(page) for page in shard["html"]])
+    def extract(shard: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        texts = []
+        if len(shard):
+            contents = pd.factorize(shard["html"])[0]
+            texts = _article_texts([blocks(page) for page in shard["html"]], contents, shard["host"].iloc[0], known["run"].to_numpy())
         return pd.DataFrame({"page_id": shard["page_id"], "url": shard["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
     return (
-        dealt.select("host", "shard", "page_id", "url", "html")
-        .groupBy("host", "shard")
+        dealt.select("place", "host", "page_id", "url", "html")
+        .groupBy("place")
+        .cogroup(shared_runs(split).groupBy("place"))
         .applyInPandas(extract, f"page_id {id_type}, url string, text string, n_chars long")
     )

@@ -215,6 +215,17 @@ def test_site_wide_runs_are_removed_from_marked_articles_and_shared_passages_sta
     assert [r["text"] for r in got] == texts
 
 
+@pytest.mark.parametrize("pages_per_shard", [2, 1000])
+def test_runs_count_over_the_whole_host_and_copies_of_a_page_once(spark, pages_per_shard):
+    # Made-up notices that stand on two pages each; the last page is there three times.
+    notices = [sentence(80 + i, 10) for i in range(8)]
+    rows = [(i, "http://h.example/", f"<div>{notices[i // 2]}</div><div>{sentence(i, 20)}</div>") for i in range(16)]
+    rows += [(16 + i, "http://h.example/", f"<div>{sentence(99, 30)}</div>") for i in range(3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = articles.main_texts(pages, pages_per_shard).orderBy("page_id").collect()
+    assert [r["text"] for r in got] == [sentence(i, 20) for i in range(16)] + [sentence(99, 30)] * 3
+
+
 def test_sampled_segmentations_are_distinct_and_decode_to_the_text(spark):
     texts = [*ODD, "Unbelievable  double spaces and 漢字", sentence(6, 400)]
     path = tokenizer_path(PIECE_MODEL)
