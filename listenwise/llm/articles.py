@@ -41,26 +41,40 @@ _INLINE = frozenset("a abbr b bdi bdo cite code em font i kbd mark q s samp smal
 _FURNITURE = frozenset("nav header footer aside form button dialog menu head title figcaption label".split())
 _ARTICLE = frozenset(("article", "main"))
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_FURNITURE_NAMES = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?:ads?|advert\w*|banner|sidebar|menu|nav(?:bar|igation)?|footer|header|cookies?|consent"
-    r"|notice|comments?|promo|sponsored|related|share|social|newsletter|subscribe|breadcrumbs?|popup|modal|widget)\b",
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+# Whole names such as "ad", "cookie-banner" or "related-posts", but not "has-sidebar" or "header-image-page".
+_FURNITURE_NAME = re.compile(
+    r"(?:(?:site|page|main|top|bottom|left|right|global|cookie|post|social|email)[-_])?"
+    r"(?:ads?|advert\w*|banner|sidebar|menu|nav(?:bar|igation)?|footer|header|cookies?|consent|notice|comments?|promo|sponsored|related"
+    r"|share|social|newsletter|subscribe|breadcrumbs?|popup|modal|widget)"
+    r"(?:[-_](?:bar|banner|box|links?|list|posts|articles|buttons?|icons|signup|form|menu|notice|slot|unit))?",
     re.I,
 )
 _SPACE = re.compile(r"\s+")
 
-BODY, ARTICLE, FURNITURE = range(3)
+# An article inside n elements that only their names make furniture stands in zone ARTICLE + n.
+BODY, FURNITURE, ARTICLE = range(3)
+
+
+def has_furniture_name(attributes: str | None) -> bool:
+    """Whether a class, id or role names a menu, footer, advert or the like."""
+    return any(
+        _FURNITURE_NAME.fullmatch(name) for found in _NAMES.findall(attributes or "") for name in "".join(found).split()
+    )
 
 
 def blocks(page: str | None) -> list[tuple[int, str]]:
-    """Blocks of text in page order, each with where it stands: body, article or furniture.
+    """Blocks of text in page order, each with where it stands: body, furniture or article.
 
     Character references are decoded and white space is one space. Unclosed elements end with the
-    element around them; a paragraph cannot hold an article or furniture open.
+    element around them; a paragraph cannot hold an article or furniture open. An article may stand in
+    an element that only its name or a form makes furniture. A form around the whole body is none.
     """
     out: list[tuple[int, str]] = []
     text: list[str] = []
-    opened: list[tuple[str, int]] = []
-    zone = BODY
+    # Name, zone, and how many elements around are furniture by name; -1 where no article can open.
+    opened: list[tuple[str, int, int]] = []
+    zone, wraps = BODY, 0
 
     def end_block() -> None:
         joined = _SPACE.sub(" ", html.unescape("".join(text))).strip()
@@ -77,25 +91,28 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
             elif piece[0] != "<" or piece == "<":
                 text.append(piece)
             continue
-        if name in _INLINE and not (found[4] and _FURNITURE_NAMES.search(found[4])):
-            if not found[2] or not any(name == n for n, _ in opened[-1:]):
+        if name in _INLINE and not has_furniture_name(found[4]):
+            if not found[2] or not any(name == o[0] for o in opened[-1:]):
                 continue
         end_block()
         if found[2]:
             for i in range(len(opened) - 1, -1, -1):
                 if opened[i][0] == name:
                     del opened[i:]
-                    zone = opened[-1][1] if opened else BODY
+                    zone, wraps = opened[-1][1:] if opened else (BODY, 0)
                     break
         elif name not in _VOID and name != "p":
-            if zone != FURNITURE:
-                in_article = zone == ARTICLE
-                # An article's own header holds its title.
-                if name in _FURNITURE and not (in_article and name == "header") or (found[4] and _FURNITURE_NAMES.search(found[4]) and name not in ("html", "body", *_ARTICLE)):
-                    zone = FURNITURE
-                elif name in _ARTICLE:
-                    zone = ARTICLE
-            opened.append((name, zone))
+            # An article's own header holds its title.
+            if name in _FURNITURE and name != "form" and not (zone >= ARTICLE and name == "header"):
+                zone, wraps = FURNITURE, -1
+            elif name in _ARTICLE:
+                if wraps >= 0:
+                    zone = ARTICLE + wraps
+            elif name not in ("html", "body") and has_furniture_name(found[4]):
+                zone, wraps = FURNITURE, wraps + 1 if wraps >= 0 else -1
+            elif name == "form" and any(o[0] not in ("html", "body") for o in opened):
+                zone = FURNITURE
+            opened.append((name, zone, wraps))
     end_block()
     return out
 
@@ -154,13 +171,14 @@ def run_keys(keys: np.ndarray, host: str, run: int = RUN_WORDS) -> np.ndarray:
     return total.view("int64")
 
 
-def is_marked(found: list[tuple[int, str]]) -> bool:
-    return any(zone == ARTICLE for zone, _ in found)
+def text_zone(found: list[tuple[int, str]]) -> int:
+    """The zone that holds a page's text: its least wrapped article, or the body if it marks none."""
+    return min((zone for zone, _ in found if zone >= ARTICLE), default=BODY)
 
 
 def needs_runs(found: list[tuple[int, str]]) -> bool:
     """Whether a page's text depends on runs that as few as two pages share."""
-    return not is_marked(found) and any(zone == BODY for zone, _ in found)
+    return text_zone(found) == BODY and any(zone == BODY for zone, _ in found)
 
 
 def _article_texts(page_blocks: list[list[tuple[int, str]]], contents: np.ndarray, host: str = "", known: np.ndarray | None = None) -> list[str]:
@@ -186,14 +204,14 @@ def _article_texts(page_blocks: list[list[tuple[int, str]]], contents: np.ndarra
     site_wide = covered_words(on_pages >= max(SITE_PAGES, SITE_SHARE * (contents.max() + 1)))
     texts, at = [], 0
     for found in page_blocks:
-        marked = is_marked(found)
+        wanted = text_zone(found)
         kept = []
         for zone, text in found:
             words = text.split(" ")
             here = slice(at, at + len(words))
             at += len(words) + 1
-            if zone == (ARTICLE if marked else BODY):
-                covered = (site_wide if marked else repeated)[here]
+            if zone == wanted:
+                covered = (repeated if wanted == BODY else site_wide)[here]
                 if not covered.all():
                     kept.append(" ".join(w for w, c in zip(words, covered) if not c) if covered.any() else text)
         texts.append(" ".join(kept))

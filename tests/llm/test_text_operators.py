@@ -226,6 +226,26 @@ def test_runs_count_over_the_whole_host_and_copies_of_a_page_once(spark, pages_p
     assert [r["text"] for r in got] == [sentence(i, 20) for i in range(16)] + [sentence(99, 30)] * 3
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="has-sidebar"><div class="sidebar">Links</div><article>Text</article></div>',
+        '<div class="page has-sidebar">Text</div>',
+        '<div class="widget"><article>Text<div class="related-posts"><article>Other</article></div></article></div>',
+        '<main>Text</main><div class="comments"><article>Reply</article></div>',
+        "<form><nav>Menu</nav><article>Text</article></form>",
+        "<body><form><nav>Menu</nav><p>Text</p></form></body>",
+        "<div><form>Search</form><main>Text<form>Vote</form></main></div>",
+        "<nav><article>Teaser</article></nav><p>Text</p>",
+        "<main><div><form><article>Text</article></form></div></main>",
+        '<main><div class="widget"><article>Text</article></div></main>',
+    ],
+)
+def test_text_inside_wrappers_is_found(page):
+    found = articles.blocks(page)
+    assert [text for zone, text in found if zone == articles.text_zone(found)] == ["Text"]
+
+
 def test_sampled_segmentations_are_distinct_and_decode_to_the_text(spark):
     texts = [*ODD, "Unbelievable  double spaces and 漢字", sentence(6, 400)]
     path = tokenizer_path(PIECE_MODEL)
