@@ -67,20 +67,22 @@ class ProjectedIndex:
         """The ``k`` nearest (id, distance) other than the query itself, ties to the smaller id.
 
         Leaves are taken by the least distance of their box in the projected space. By the test, a vector
-        as near as the k-th best so far has a projected distance below ``limit`` times it, squared.
+        as near as the k-th best so far has a projected distance below ``limit`` times it, squared. Equal
+        vectors can differ in the last bits of their projections, which ``slack`` allows for.
         """
         point = query @ self.directions
+        slack = (4 * len(query) * np.finfo("float64").eps) ** 2 * (query**2).sum() * (self.directions**2).sum()
         gaps = np.maximum(0, np.maximum(self.low - point, point - self.high))
         bounds = (gaps**2).sum(axis=1)
         ids, distances = np.empty(0, dtype="int64"), np.empty(0)
         order = bounds.argsort(kind="stable")
         for leaf in order:
-            if len(ids) == k and bounds[leaf] > limit * distances[-1] ** 2:
+            if len(ids) == k and bounds[leaf] > limit * distances[-1] ** 2 + slack:
                 break
             rows = self.leaves[leaf]
             rows = rows[self.ids[rows] != query_id]
             if len(ids) == k:
-                near = ((self.points[rows] - point) ** 2).sum(axis=1) <= limit * distances[-1] ** 2
+                near = ((self.points[rows] - point) ** 2).sum(axis=1) <= limit * distances[-1] ** 2 + slack
                 rows = rows[near]
             found = np.sqrt(((self.vectors[rows] - query) ** 2).sum(axis=1))
             ids, distances = np.append(ids, self.ids[rows]), np.append(distances, found)

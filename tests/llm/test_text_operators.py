@@ -180,6 +180,18 @@ def test_nearest_vectors_equal_an_exhaustive_search(spark):
     assert {r["query_id"] for r in found} == {0, 100, 200, 300}
 
 
+def test_copies_of_a_query_are_taken_by_the_smallest_id():
+    rng = np.random.default_rng(4)
+    for width in (7, 16, 61, 384):
+        vectors = np.vstack((np.tile(rng.normal(size=width), (700, 1)), rng.normal(size=(300, width))))
+        ids = rng.permutation(1000)
+        index = nearest.ProjectedIndex(ids, vectors)
+        limit = nearest.chi_square_limit(nearest.MISS)
+        for query in range(0, 700, 100):
+            expected = [i for i in sorted(ids[:700]) if i != ids[query]][:10]
+            assert index.nearest(ids[query], vectors[query], 10, limit) == [(i, 0.0) for i in expected]
+
+
 PAGE = (
     "<html><head><title>t</title><style>p{}</style><script>var a='</p>';</script></head><body><nav><ul><li>Home</li></ul></nav>"
     "<div class=\"ad\">Buy now</div>%s<footer>&copy; all pages have this same footer line at the end</footer></body></html>"
