@@ -116,5 +116,10 @@ def main_texts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_pieces_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Two sampled segmentations of every document into subword pieces, for regularised training."""
-    return segmentation.sampled_pieces(_table(spark, folder, "documents"), tokenizer_path(PIECE_MODEL))
+    """Two sampled segmentations of every document into subword pieces, for regularised training.
+
+    A checksum of the text that the pieces decode to shows that nothing was lost.
+    """
+    path = tokenizer_path(PIECE_MODEL)
+    samples = segmentation.sampled_pieces(_table(spark, folder, "documents"), path)
+    return samples.withColumn("text_crc32", F.crc32(segmentation.decoded_text(F.col("pieces"), path)))

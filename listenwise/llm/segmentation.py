@@ -11,6 +11,8 @@ Pieces do not cross from one word to the next, so the lattice is built once for
 many texts, and the texts are paths through it.
 
 Random numbers follow from the row's key: the same key and text give the same samples on any cluster.
+
+Stored pieces can be turned back into their texts.
 """
 
 from __future__ import annotations
@@ -21,11 +23,12 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SPACE = "▁"
 SAMPLES = 2
@@ -48,10 +51,15 @@ class Vocabulary:
     byte_ids: tuple[int, ...]
     unused: frozenset[int]
 
+    @cached_property
+    def spelled(self) -> tuple[bytes, ...]:
+        """The bytes that each piece stands for."""
+        of_bytes = {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        return tuple(of_bytes.get(i) or name.encode() for i, name in enumerate(self.names))
+
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation: exactly the one that was cut."""
-        spelled = {i: b for b, i in enumerate(self.byte_ids)}
-        data = b"".join(bytes([spelled[i]]) if i in spelled else self.names[i].encode() for i in ids)
+        data = b"".join(map(self.spelled.__getitem__, ids))
         return data.decode("utf-8", "replace")[1:].replace(SPACE, " ")
 
 
@@ -290,3 +298,14 @@ def sampled_pieces(rows: DataFrame, model_path: str, k: int = SAMPLES, key: str
     return rows.select(key, "text").mapInPandas(
         cut, f"`{key}` {key_type}, sample int, n_pieces long, pieces binary, log_prob double, inclusion double"
     )
+
+
+def decoded_text(pieces: Column, model_path: str) -> Column:
+    """The text of each segmentation in a column of ``pieces`` as ``sampled_pieces`` returns it; null for null."""
+    vocabulary = read_vocabulary(model_path)
+
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([None if p is None else vocabulary.decode(np.frombuffer(p, "<u2").tolist()) for p in batch], dtype=object)
+
+    return F.pandas_udf(decode, "string")(pieces)

@@ -22,7 +22,7 @@ from listenwise.llm import (
     toxicity,
     urls,
 )
-from listenwise.llm.jobs import PIECE_MODEL, WORD_TOKENIZER, tokenizer_path
+from listenwise.llm.jobs import PIECE_MODEL, WORD_TOKENIZER, sampled_pieces_job, tokenizer_path
 from listenwise.llm.shingles import shingles
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -271,6 +271,24 @@ def test_sampled_segmentations_are_distinct_and_decode_to_the_text(spark):
     assert ((rows["inclusion"] > 0) & (rows["inclusion"] <= 1)).all()
 
 
+def test_stored_pieces_decode_to_their_texts(spark):
+    texts = [*ODD, "Unbelievable  double spaces and 漢字 \U0001f600"]
+    path = tokenizer_path(PIECE_MODEL)
+    samples = segmentation.sampled_pieces(documents(spark, texts), path)
+    got = samples.select("doc_id", segmentation.decoded_text(samples["pieces"], path)).collect()
+    assert {(doc_id, text) for doc_id, text in got} == {(i + 1, t or "") for i, t in enumerate(texts)}
+    missing = spark.createDataFrame([(None,)], "pieces binary")
+    assert missing.select(segmentation.decoded_text(missing["pieces"], path)).first()[0] is None
+
+
+def test_samples_of_a_table_carry_the_checksum_of_their_text(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    expected = {r[0]: r[1] for r in docs.selectExpr("doc_id", "crc32(coalesce(text, ''))").collect()}
+    got = sampled_pieces_job(spark, folder).select("doc_id", "text_crc32").collect()
+    assert {r[0] for r in got} == set(expected) and all(r[1] == expected[r[0]] for r in got)
+
+
 def test_draws_follow_the_probabilities_without_replacement():
     names = ("▁", "a", "b", "▁a", "ab", "▁ab")
     tree = segmentation.PieceTree(segmentation.Vocabulary(names, (0,) * 256, frozenset()))
