@@ -77,7 +77,9 @@ def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Places of all token pieces; a checksum stands for the ids, which need not be shuffled."""
     pieces = packing.token_pieces(docs, tokenizer_path(WORD_TOKENIZER))
-    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    digests = pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), F.monotonically_increasing_id().alias("salt")
+    )
     return packing.pack(materialize(digests, "pieces"))
 
 

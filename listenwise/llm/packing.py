@@ -101,10 +101,14 @@ def pack(
     within each window of 4096: short pieces then fill the gaps that long ones leave, and a task that
     runs again gives the same sequences. Lengths must lie between 1 and ``capacity``. Columns named
     sequence_id or offset are replaced. An empty table gives an empty table.
+
+    A stored column ``salt`` that differs from row to row spreads the pieces of many rows with one
+    doc_id, or none, over all tasks; it is not returned.
     """
     pieces = pieces.drop("sequence_id", "offset")
     tasks = max(1, math.ceil(pieces.count() / pieces_per_task))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema if f.name != "salt")
+    keys = ["doc_id", "piece", *(c for c in pieces.columns if c == "salt")]
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = list(batches)
@@ -115,11 +119,11 @@ def pack(
         frame = frame.iloc[np.lexsort((-frame["length"], window))]
         bins, offsets = best_fit(frame["length"].tolist(), capacity, open_bins)
         first = TaskContext.get().partitionId() << 40
-        yield frame.assign(sequence_id=np.array(bins, dtype="int64") + first, offset=offsets)
+        yield frame.drop(columns="salt", errors="ignore").assign(sequence_id=np.array(bins, dtype="int64") + first, offset=offsets)
 
-    spread = F.xxhash64("doc_id", "piece")
+    spread = F.xxhash64(*keys)
     return (
-        pieces.repartition(tasks, "doc_id", "piece")
-        .sortWithinPartitions(spread, "doc_id", "piece", "start", "length")
+        pieces.repartition(tasks, *keys)
+        .sortWithinPartitions(spread, *keys, "start", "length")
         .mapInPandas(place, f"{schema}, sequence_id long, offset long")
     )

@@ -105,6 +105,13 @@ def test_pieces_hold_the_tokenizers_ids_and_sequences_have_no_gap(spark):
         assert rows["length"].sum() <= 2048
 
 
+def test_pieces_without_an_id_spread_over_all_tasks(spark):
+    pieces = spark.range(4000).selectExpr("cast(null as long) doc_id", "0 piece", "0L start", "5L length", "id salt")
+    placed = packing.pack(pieces, pieces_per_task=500).toPandas()
+    assert list(placed.columns) == ["doc_id", "piece", "start", "length", "sequence_id", "offset"] and len(placed) == 4000
+    assert (placed["sequence_id"] // 2**40).value_counts().max() < 1000
+
+
 def test_best_fit_takes_the_fullest_bin_that_holds_a_piece():
     assert packing.best_fit([6, 5, 4, 5], 10, 10) == ([0, 1, 0, 1], [0, 0, 6, 5])
     # With one open bin, the fullest closes when a second opens.
