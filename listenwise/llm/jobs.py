@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from listenwise.llm import (
     articles,
+    centroids,
     compression,
+    filter_audit,
     language,
+    language_model,
     near_copies,
     nearest,
     packing,
@@ -125,3 +128,18 @@ def sampled_pieces_job(spark: SparkSession, folder: str) -> DataFrame:
     path = tokenizer_path(PIECE_MODEL)
     samples = segmentation.sampled_pieces(_table(spark, folder, "documents"), path)
     return samples.withColumn("text_crc32", F.crc32(segmentation.decoded_text(F.col("pieces"), path)))
+
+
+def filter_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order, and how much of it the others remove too."""
+    return filter_audit.filter_audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def text_probabilities_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is under a trigram model of the corpus; a fifth of it is held out."""
+    return language_model.score_texts(_table(spark, folder, "documents"))
+
+
+def centroid_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, out of 16, by exact integer distances."""
+    return centroids.centroid_clusters(_table(spark, folder, "embeddings"))
