@@ -28,13 +28,16 @@ from listenwise.llm.shingles import mix
 from listenwise.session import materialize
 
 CHUNK_TOKENS = 1_000_000
-# Distinct n-grams that one task adds up at a time.
+# N-grams that one task adds up at a time.
 SLICE_KEYS = 4_000_000
+# N-grams are told apart by 54 bits of a hash and 2 for their length: among ten billion distinct ones, a new
+# one is taken for a known one less than once in a million.
+KEY_BITS = 56
 # One training document in 16 is set apart to learn the mixture weights.
 DELETED_SHARE = 16
 
 # A space never occurs within a word, so these stand for no word.
-_END, _START = (np.uint64(xxhash.xxh3_64_intdigest(x)) for x in (b" end", b" start"))
+_END, _START = b" end", np.uint64(xxhash.xxh3_64_intdigest(b" start"))
 _STEPS_PER_OCTAVE = 2
 _NEVER = -999
 
@@ -59,7 +62,7 @@ class _Chunk:
     """Documents under construction: their tokens as numbers into a vocabulary; 0 is the end of a text."""
 
     def __init__(self):
-        self.vocabulary = {b" end": 0}
+        self.vocabulary = {_END: 0}
         self.documents, self.trained, self.tokens, self.size = [], [], [], 0
 
     def add(self, doc_id: object, trained: bool, text: bytes | None) -> None:
@@ -73,10 +76,9 @@ class _Chunk:
     def row(self, deleted: bool) -> pd.DataFrame:
         lengths = np.array([len(words) + 1 for words in self.tokens[::2]], "int64")
         trained = np.array(self.trained, bool)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary), "<u8", len(self.vocabulary))
         return pd.DataFrame({
             "deleted": [deleted], "doc_ids": [self.documents], "trained": [self.trained], "lengths": [lengths],
-            "tokens": [_pack(np.concatenate(self.tokens))], "vocabulary": [_pack(hashes)],
+            "tokens": [_pack(np.concatenate(self.tokens))], "vocabulary": [zstandard.compress(b"\n".join(self.vocabulary), 1)],
             "n_tokens": [self.size], "train_tokens": [int(lengths[trained].sum())], "train_docs": [int(trained.sum())],
         })
 
@@ -107,14 +109,13 @@ def _encoded(docs: DataFrame, trained, deleted) -> DataFrame:
 
 @dataclass
 class _Grams:
-    """The distinct n-grams of a chunk in order, and where those of each token stand among them.
+    """The distinct words, pairs and triples of a chunk, each in order, and where those of each token stand.
 
-    Single words have odd keys, longer n-grams even ones. A text's first token has no triple: the place
-    there is that of its pair.
+    A text's first token has no triple: the place there is that of a triple that never counts.
     """
 
-    keys: np.ndarray
-    places: np.ndarray
+    keys: list[np.ndarray]
+    places: list[np.ndarray]
     first: np.ndarray
     document: np.ndarray
 
@@ -123,35 +124,55 @@ class _Grams:
         lengths = np.asarray(row["lengths"], "int64")
         first = np.zeros(int(lengths.sum()), bool)
         first[np.cumsum(lengths) - lengths] = True
-        word = _unpack(row["vocabulary"])[_unpack(row["tokens"])]
-        before = np.where(first, _START, np.roll(word, 1))
-        pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + word) & ~np.uint64(1)
-        triple = np.where(first, pair, mix(np.roll(pair, 1) * np.uint64(0xD1342543DE82EF95) + word) & ~np.uint64(1))
-        keys, places = np.unique(np.concatenate((word | np.uint64(1), pair, triple)), return_inverse=True)
-        return cls(keys, places.reshape(3, -1), first, np.repeat(np.arange(len(lengths)), lengths))
-
-    def counts(self, trained: np.ndarray) -> np.ndarray:
+        words = zstandard.decompress(row["vocabulary"]).split(b"\n")
+        word = np.fromiter(map(xxhash.xxh3_64_intdigest, words), "<u8", len(words))[_unpack(row["tokens"])]
+        pair = mix(np.where(first, _START, np.roll(word, 1)) * np.uint64(0x9E3779B97F4A7C15) + word)
+        triple = mix(np.roll(pair, 1) * np.uint64(0xD1342543DE82EF95) + word)
+        keys, places = [], []
+        for length, hashes in enumerate((word, pair, triple), 1):
+            own = (hashes >> np.uint64(64 - KEY_BITS)) & ~np.uint64(3) | np.uint64(length)
+            distinct, place = np.unique(own, return_inverse=True)
+            keys.append(distinct)
+            places.append(place.astype("int32"))
+        return cls(keys, places, first, np.repeat(np.arange(len(lengths)), lengths))
+
+    def counts(self, trained: np.ndarray) -> list[np.ndarray]:
         """How often each n-gram occurs in the training documents of the chunk."""
         used = trained[self.document]
-        kept = (self.places[0][used], self.places[1][used], self.places[2][used & ~self.first])
-        return sum(np.bincount(p, minlength=len(self.keys)) for p in kept)
+        kept = (used, used, used & ~self.first)
+        return [np.bincount(p[k], minlength=len(own)) for own, p, k in zip(self.keys, self.places, kept)]
+
+    def cuts(self, slices: int) -> list[np.ndarray]:
+        """Where each slice of the key range starts among the words, the pairs and the triples."""
+        edges = np.array([(i << KEY_BITS) // slices for i in range(slices)], "uint64")
+        return [np.append(np.searchsorted(own, edges), len(own)) for own in self.keys]
+
+    def gathered(self, blobs: list[bytes]) -> list[np.ndarray]:
+        """Totals of the words, pairs and triples from the answers of all slices, in order."""
+        cuts, totals = self.cuts(len(blobs)), [np.zeros(len(own), "int64") for own in self.keys]
+        for i, blob in enumerate(blobs):
+            parts = np.split(_unpack(blob), np.cumsum([c[i + 1] - c[i] for c in cuts])[:-1])
+            for own, cut, part in zip(totals, cuts, parts):
+                own[cut[i] : cut[i + 1]] = part
+        return totals
 
 
 def _asked(chunks: DataFrame, slices: int) -> DataFrame:
     """(slice, chunk, deleted, keys, counts): a chunk's n-grams, cut into slices of the key range."""
-    edges = np.array([(i << 64) // slices for i in range(1, slices)], "uint64")
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, row in batch.iterrows():
                 grams = _Grams.of(row)
-                counts = grams.counts(np.asarray(row["trained"], bool))
-                cuts = np.searchsorted(grams.keys, edges)
-                keys, parts = np.split(grams.keys, cuts), np.split(counts, cuts)
+                counts, cuts = grams.counts(np.asarray(row["trained"], bool)), grams.cuts(slices)
+
+                def part(of: list[np.ndarray], i: int) -> np.ndarray:
+                    return np.concatenate([own[cut[i] : cut[i + 1]] for own, cut in zip(of, cuts)])
+
                 yield pd.DataFrame({
                     "slice": range(slices), "chunk": row["chunk"], "deleted": row["deleted"],
-                    "keys": [_pack(np.diff(k, prepend=np.uint64(0))) for k in keys],
-                    "counts": [_pack_counts(c) for c in parts],
+                    "keys": [_pack(np.diff(part(grams.keys, i), prepend=np.uint64(0))) for i in range(slices)],
+                    "counts": [_pack_counts(part(counts, i)) for i in range(slices)],
                 })
 
     columns = ["chunk", "deleted", "trained", "lengths", "tokens", "vocabulary"]
@@ -170,7 +191,7 @@ def _add_up(asked: pd.DataFrame) -> pd.DataFrame:
         all_counts[place] += counts
         if not deleted:
             rest_counts[place] += counts
-    words = int(((distinct & np.uint64(1)).astype(bool) & (all_counts > 0)).sum())
+    words = int((((distinct & np.uint64(3)) == 1) & (all_counts > 0)).sum())
     return pd.DataFrame({
         "slice": asked["slice"], "chunk": asked["chunk"], "deleted": asked["deleted"],
         "totals": [_pack_counts((rest_counts if d else all_counts)[p]) for p, d in zip(parts, asked["deleted"])],
@@ -192,9 +213,9 @@ class Interpolation:
     def word_probability(self, count: np.ndarray) -> np.ndarray:
         return (count + 0.5) / (self.tokens + 0.5 * (self.words + 1))
 
-    def estimates(self, grams: _Grams, totals: np.ndarray) -> tuple[np.ndarray, ...]:
+    def estimates(self, grams: _Grams, totals: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         """Per token: the count of its word; frequency range of the context and estimate, for pairs and triples."""
-        word, pair, triple = (totals[p] for p in grams.places)
+        word, pair, triple = (own[p] for own, p in zip(totals, grams.places))
         pair_context = np.where(grams.first, self.documents, np.roll(word, 1))
         triple_context = np.where(grams.first, 0, np.roll(pair, 1))
         ranges = (np.ceil(np.log2(c + 1.0)).astype("int64") for c in (pair_context, triple_context))
@@ -202,7 +223,7 @@ class Interpolation:
         pair_range, triple_range = ranges
         return word, pair_range, of_pair, triple_range, of_triple
 
-    def log_probability(self, grams: _Grams, totals: np.ndarray) -> np.ndarray:
+    def log_probability(self, grams: _Grams, totals: list[np.ndarray]) -> np.ndarray:
         """log10 of each token's probability after the two before it."""
         word, pair_range, of_pair, triple_range, of_triple = self.estimates(grams, totals)
         a, b = self.pair_weights[pair_range], self.triple_weights[triple_range]
@@ -255,7 +276,7 @@ def _learned(chunks: DataFrame, answers: DataFrame, rest: Interpolation, model:
     """
 
     def tally(_, grams: _Grams, own: pd.DataFrame) -> pd.DataFrame:
-        totals = np.concatenate([_unpack(t) for t in own["totals"]]).astype("int64")
+        totals = grams.gathered(list(own["totals"]))
         word, pair_range, of_pair, triple_range, of_triple = rest.estimates(grams, totals)
         p = rest.word_probability(word)
         cells = np.stack((pair_range, _levels(of_pair / p), triple_range, _levels(of_triple / p)), axis=1)
@@ -307,8 +328,8 @@ def score_texts(docs: DataFrame, folds: int = 5, held_out_fold: int = 1) -> Data
     model = _learned(chunks, answers, rest, every)
 
     def score(row: pd.Series, grams: _Grams, own: pd.DataFrame) -> pd.DataFrame:
-        totals = np.concatenate([_unpack(t if a is None else a) for t, a in zip(own["totals"], own["all_totals"])]).astype("int64")
-        count = totals[grams.places[0]]
+        totals = grams.gathered([t if a is None else a for t, a in zip(own["totals"], own["all_totals"])])
+        count = totals[0][grams.places[0]]
 
         def by_document(x: np.ndarray) -> np.ndarray:
             return np.bincount(grams.document, x, minlength=len(row["lengths"]))

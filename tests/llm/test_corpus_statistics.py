@@ -122,12 +122,13 @@ def test_language_model_probabilities_of_all_next_words_sum_to_one():
     ranges = np.linspace(0, 0.9, 66)
     model = language_model.Interpolation(100, 10, 4, ranges, ranges / 2)
     first_word, after_start = 40, 7
-    places = np.array([[0, 1], [2, 3], [2, 4]])
+    places = [np.array([0, 1])] * 3
     next_words = [(40, 20, 4), (30, 15, 3), (25, 5, 0), (5, 0, 0), (0, 0, 0)]  # counts of word, pair and triple
     chances = []
     for word, pair, triple in next_words:
-        grams = language_model._Grams(np.arange(5), places, np.array([True, False]), np.array([0, 0]))
-        chances.append(10 ** model.log_probability(grams, np.array([first_word, word, after_start, pair, triple]))[1])
+        grams = language_model._Grams([], places, np.array([True, False]), np.array([0, 0]))
+        totals = [np.array([first_word, word]), np.array([after_start, pair]), np.array([0, triple])]
+        chances.append(10 ** model.log_probability(grams, totals)[1])
     assert sum(chances) == pytest.approx(1)
 
 
