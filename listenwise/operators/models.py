@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +24,10 @@ from listenwise.operators.features import index_songs, index_users, indexed_rati
 from listenwise.session import checkpoint_root, materialize
 
 
+# Ratings that one block of the factorisation holds; small inputs use MLlib's usual ten blocks.
+RATINGS_PER_BLOCK = 5_000_000
+
+
 @dataclass(frozen=True)
 class TasteModel:
     """Settings of the implicit-feedback factorisation (the defaults of the batch job)."""
@@ -31,7 +37,6 @@ class TasteModel:
     reg_param: float = 0.1
     alpha: float = 1.0
     seed: int = 46
-    blocks: int = 10
 
 
 @dataclass(frozen=True)
@@ -68,10 +73,11 @@ def fit_taste_vectors(ratings: DataFrame, model: TasteModel = TasteModel(),
     spark = ratings.sparkSession
     checkpoint_root(spark)  # ALS truncates its lineage every checkpointInterval iterations
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(10, ratings.count() // RATINGS_PER_BLOCK)
     als = ALS(
         rank=model.rank, maxIter=model.max_iter, regParam=model.reg_param, alpha=model.alpha,
         implicitPrefs=True, nonnegative=False, seed=model.seed,
-        numUserBlocks=model.blocks, numItemBlocks=model.blocks, checkpointInterval=10,
+        numUserBlocks=blocks, numItemBlocks=blocks, checkpointInterval=10,
         userCol="user_index", itemCol="song_index", ratingCol="frequency",
     )
     return als.fit(_stable_layout(ratings, "user_index", n))
@@ -126,7 +132,7 @@ def fit_cohorts(points: DataFrame, id_col: str, array_col: str, model: CohortMod
     distinct = materialize(distinct, "distinct-vectors")
     if distinct.count() <= model.k:
         numbered = rank_densely(distinct, [F.col("_v").asc()], ["_v"], "cohort_id")
-        return points.withColumn("_v", F.col(array_col).cast(T.ArrayType(T.DoubleType()))).join(
+        return points.select(id_col, F.col(array_col).cast(T.ArrayType(T.DoubleType())).alias("_v")).join(
             numbered, "_v").select(id_col, "cohort_id")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     data = _stable_layout(factor_vectors(points.select(id_col, array_col), array_col), id_col, n)
@@ -161,26 +167,55 @@ def cohort_centres(points: DataFrame, array_col: str, cohort_col: str) -> DataFr
     ).select("cohort_id", F.transform("_dims", lambda d: d["_m"]).alias("centre"))
 
 
+def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Position and squared distance of the centre nearest to each point; exact ties go to the first.
+
+    A matrix product finds the centres that can be nearest within rounding; only their distances are then
+    computed difference by difference.
+    """
+    size = (centres**2).sum(axis=1)
+    rough = size - 2 * points @ centres.T
+    slack = 1e-12 * (size.max() + (points**2).sum(axis=1))
+    row, centre = np.nonzero(rough <= (rough.min(axis=1) + slack)[:, None])
+    exact = ((points[row] - centres[centre]) ** 2).sum(axis=1)
+    order = np.lexsort((centre, exact, row))
+    first = order[np.unique(row[order], return_index=True)[1]]
+    return centre[first], exact[first]
+
+
 def assign_nearest(points: DataFrame, array_col: str, centres: DataFrame) -> DataFrame:
     """Add ``cohort_id`` (nearest centre; exact ties to the smaller id) and ``squared_distance``.
 
-    The centres (one row per cohort, k x dim numbers) travel to every task as one scalar
-    value, the same way a fitted K-means model broadcasts its centres; each point is then
-    scored against every centre inside the JVM.
+    ``centres`` has one row per cohort, so at most the k of the fit: they travel to every task, as the centres of
+    a fitted K-means model do. The vectors in ``array_col`` must be complete and as long as the centres.
+    Without centres both new columns are null.
     """
-    table = centres.select(F.collect_list(F.struct("cohort_id", "centre")).alias("c")).scalar()
-    x = F.col(array_col)
+    table = centres.orderBy("cohort_id").toPandas()
+    if table.empty:
+        return points.withColumns({"cohort_id": F.lit(None).cast("int"), "squared_distance": F.lit(None).cast("double")})
+    ids, matrix = table["cohort_id"].to_numpy("int32"), np.array(table["centre"].tolist(), "float64")
+    rows = max(1, 4_000_000 // len(matrix))
+
+    @F.pandas_udf("cohort_id int, squared_distance double")
+    def nearest(vectors: pd.Series) -> pd.DataFrame:
+        found = [
+            nearest_centres(np.array(vectors[i : i + rows].tolist(), "float64"), matrix) for i in range(0, len(vectors), rows)]
+        return pd.DataFrame({
+            "cohort_id": ids[np.concatenate([f[0] for f in found] or [[]]).astype(int)],
+            "squared_distance": np.concatenate([f[1] for f in found] or [[]])})
+
+    return points.withColumn("_best", nearest(array_col)).select(
+        *[c for c in points.columns if c not in ("cohort_id", "squared_distance")], "_best.*")
+
+
+def save_cohorts(points: DataFrame, array_col: str, cohort_col: str, path: str) -> None:
+    """Save fitted cohorts as the new folder ``path``: each cohort's id and the mean of its vectors."""
+    cohort_centres(points, array_col, cohort_col).write.mode("errorifexists").parquet(path)
 
-    def sqdist(c):
-        return F.aggregate(F.zip_with(x, c["centre"], lambda a, b: (a.cast("double") - b) * (a.cast("double") - b)),
-                           F.lit(0.0), lambda acc, v: acc + v)
 
-    best = F.array_min(F.transform("_centres", lambda c: F.struct(sqdist(c).alias("d"), c["cohort_id"].alias("k"))))
-    return (points.withColumn("_centres", table)
-            .withColumn("_best", best)
-            .withColumn("cohort_id", F.col("_best.k"))
-            .withColumn("squared_distance", F.col("_best.d"))
-            .drop("_centres", "_best"))
+def load_cohorts(spark: SparkSession, path: str) -> DataFrame:
+    """``(cohort_id, centre)`` as saved by ``save_cohorts``, for ``assign_nearest`` and ``assign_cohorts``."""
+    return spark.read.schema("cohort_id int, centre array<double>").parquet(path)
 
 
 def assign_cohorts(points: DataFrame, array_col: str, centres: DataFrame) -> DataFrame:
@@ -195,18 +230,25 @@ def user_cohorts(users: DataFrame, assignment: DataFrame) -> DataFrame:
     )
 
 
+def learned_users(counts: DataFrame, taste: TasteModel = TasteModel(), cohorts: CohortModel = CohortModel()) -> DataFrame:
+    """``(user_id, factors, cohort_id, user_index)``: each user's taste vector and learned cohort, stored once."""
+    users, _, als = taste_vectors(counts, taste)
+    vectors = materialize(als.userFactors.select(F.col("id").alias("user_index"), F.col("features").alias("factors")),
+                          "user-vectors")
+    assignment = fit_cohorts(vectors, "user_index", "factors", cohorts)
+    labelled = vectors.join(assignment, "user_index").join(users, "user_index")
+    return materialize(
+        labelled.select("user_id", "factors", F.col("cohort_id").cast("int").alias("cohort_id"), "user_index"), "user-cohorts")
+
+
 def learn_user_cohorts(counts: DataFrame, taste: TasteModel = TasteModel(),
                        cohorts: CohortModel = CohortModel()):
     """``(cohorts, vectors)``: a cohort per user learned from listening alone.
 
     ``vectors`` is ``(user_index, factors, cohort_id)`` for the silhouette.
     """
-    users, _, als = taste_vectors(counts, taste)
-    vectors = materialize(als.userFactors.select(F.col("id").alias("user_index"), F.col("features").alias("factors")),
-                          "user-vectors")
-    assignment = fit_cohorts(vectors, "user_index", "factors", cohorts)
-    labelled = materialize(vectors.join(assignment, "user_index"), "user-cohorts")
-    return user_cohorts(users, labelled), labelled
+    learned = learned_users(counts, taste, cohorts)
+    return learned.select("user_id", "cohort_id"), learned.select("user_index", "factors", "cohort_id")
 
 
 def silhouette_by_k(vectors: DataFrame, ks: list[int], max_iter: int = 10, seed: int = 46) -> DataFrame:

@@ -6,6 +6,8 @@ their first send of it; repeated sends and clicks change nothing.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from listenwise.functions.ids import has_id
 from listenwise.operators.metrics import ctr_percent
 
 _PAIR = ["notification_id", "user_id"]
+# Redraws of the users behind an interval; more give steadier ends.
+REDRAWS = 10_000
 
 
 def complete_sends(sends: DataFrame) -> DataFrame:
@@ -99,3 +103,71 @@ def targeting_lift(users: DataFrame, profiles: DataFrame, routes: DataFrame) ->
     return counts.select(
         "notification_id", "targeted_sent", "targeted_clicked", rate("targeted"),
         "untargeted_sent", "untargeted_clicked", rate("untargeted"))
+
+
+def redrawn_interval(users: np.ndarray, sent: np.ndarray, clicked: np.ndarray, redraws: int = REDRAWS) -> tuple[float, float]:
+    """2.5th and 97.5th percentile of the click-through rate when all users are redrawn with replacement.
+
+    Users who were sent and clicked equally much are alike, so only the number drawn of each kind matters:
+    ``users`` of a kind got ``sent`` notifications and clicked ``clicked`` of them. Redraws without a send do
+    not count. Draws depend on nothing but these numbers, so the same users always give the same interval.
+    """
+    draw, rates = np.random.default_rng(46), []
+    at_once = max(1, 2_000_000 // len(users))
+    for i in range(0, redraws, at_once):
+        drawn = draw.multinomial(users.sum(), users / users.sum(), min(at_once, redraws - i))
+        all_sent = drawn @ sent
+        rates.append((drawn @ clicked)[all_sent > 0] / all_sent[all_sent > 0] * 100)
+    low, high = np.quantile(np.concatenate(rates), [0.025, 0.975], method="inverted_cdf")
+    return float(low), float(high)
+
+
+def click_through_intervals(users: DataFrame) -> DataFrame:
+    """``(notification_id, sent, clicked, ctr, ctr_low, ctr_high)``: click-through with a 95 % interval.
+
+    ``users`` is ``sent_users``. The row with a null id is for all notifications together, where a user's
+    sends and clicks stay together. Users are first counted by kind, so no user is drawn one by one: a
+    notification has two kinds, and all together have one per distinct pair of a user's totals.
+    """
+    by_user = users.groupBy("user_id").agg(F.count(F.lit(1)).alias("sent"), F.count_if("clicked").alias("clicked"))
+    together = by_user.groupBy("sent", "clicked").agg(F.count(F.lit(1)).alias("users")).select(
+        F.lit(None).cast("string").alias("notification_id"), "sent", "clicked", "users")
+    single = users.groupBy("notification_id", F.col("clicked").cast("long").alias("clicked")).agg(
+        F.count(F.lit(1)).alias("users")).select("notification_id", F.lit(1).cast("long").alias("sent"), "clicked", "users")
+    everyone = users.select("user_id").distinct().agg(F.count(F.lit(1)).alias("n")).scalar()
+    kinds = single.union(together).withColumn("everyone", everyone)
+
+    def interval(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values(["sent", "clicked"])
+        n, sent, clicked = (own[c].to_numpy("int64") for c in ("users", "sent", "clicked"))
+        rest = own["everyone"].iloc[0] - n.sum()
+        low, high = redrawn_interval(np.append(n, rest), np.append(sent, 0), np.append(clicked, 0))
+        total, hits = int(n @ sent), int(n @ clicked)
+        return pd.DataFrame({"notification_id": own["notification_id"].iloc[:1], "sent": total, "clicked": hits,
+                             "ctr": hits / total * 100, "ctr_low": low, "ctr_high": high})
+
+    return kinds.groupBy("notification_id").applyInPandas(
+        interval, "notification_id string, sent long, clicked long, ctr double, ctr_low double, ctr_high double")
+
+
+def capped_pushes(candidates: DataFrame, sends: DataFrame, rates: DataFrame, most: int = 5, hours: int = 168) -> DataFrame:
+    """``(user_id, notification_id, ctr)``: which ``candidates`` each user gets when ``most`` a week are allowed.
+
+    ``sends`` are complete sends; those in the ``hours`` before the latest one count towards a user's limit,
+    each distinct time once. ``rates`` holds a ``ctr`` per notification, 0 where it has none. A user gets the
+    candidates with the highest rates; ties go to the smaller id. As every notification takes one place, no
+    other choice within the limit has a higher total.
+    """
+    distinct = sends.select(*_PAIR, "sent_at").distinct()
+    latest = sends.agg(F.max("sent_at")).scalar()
+    recent = distinct.where(F.unix_micros("sent_at") > F.unix_micros(latest) - hours * 3_600_000_000)
+    used = recent.groupBy("user_id").agg(F.count(F.lit(1)).alias("_used"))
+    by_value = Window.partitionBy("user_id").orderBy(F.col("ctr").desc(), "notification_id")
+    return (
+        candidates.join(rates.select("notification_id", "ctr"), "notification_id", "left")
+        .withColumn("ctr", F.coalesce("ctr", F.lit(0.0)))
+        .withColumn("_place", F.row_number().over(by_value)).where(F.col("_place") <= most)
+        .join(used, "user_id", "left")
+        .where(F.col("_place") <= most - F.coalesce("_used", F.lit(0)))
+        .select("user_id", "notification_id", "ctr")
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from listenwise.functions.ids import HASH_COHORT_BUCKETS, hash_cohort
 from listenwise.operators import metrics, profiles, targeting
 from listenwise.operators.features import play_counts
+from listenwise.operators.routes import similar_artist_routes
 from listenwise.session import materialize
 from listenwise.plans.sql_common import ALL_CTES, SELECTED_IDS_SQL
 from listenwise.sources.tables import Tables
@@ -351,6 +352,38 @@ FROM lonely n LEFT JOIN listen_rows l USING (artist_id)
 GROUP BY n.notification_id"""
 
 
+def similar_artist_routes_job(spark: SparkSession, root: str) -> DataFrame:
+    """For notifications that would reach nobody: the merged cohort whose popular artist has the most similar listeners."""
+    c = HashCohortCampaign(spark, root)
+    return similar_artist_routes(c.pairs, c.credits, c.targets, c.merged, c.profiles, c.buckets)
+
+
+SIMILAR_ARTIST_ROUTES_SQL = ALL_CTES + """,
+lonely AS (
+  SELECT DISTINCT notification_id, artist_id FROM targets
+  WHERE notification_id NOT IN (
+    SELECT t.notification_id FROM targets t JOIN merged m ON t.artist_id = m.popular_artist_id)
+),
+heard AS (SELECT DISTINCT user_id, artist_id FROM listen_rows),
+audience AS (SELECT DISTINCT notification_id, user_id FROM lonely JOIN heard USING (artist_id)),
+popular AS (SELECT DISTINCT merged_cohort_id, popular_artist_id FROM merged),
+shared AS (
+  SELECT a.notification_id, h.artist_id, count(*) AS both_sides
+  FROM audience a JOIN heard h USING (user_id) WHERE h.artist_id IN (SELECT popular_artist_id FROM popular)
+  GROUP BY a.notification_id, h.artist_id
+),
+scored AS (
+  SELECT notification_id, artist_id, both_sides::DOUBLE / (
+    (SELECT count(*) FROM audience a WHERE a.notification_id = s.notification_id)
+    + (SELECT count(*) FROM heard h WHERE h.artist_id = s.artist_id) - both_sides) AS similarity
+  FROM shared s
+)
+SELECT notification_id, merged_cohort_id, popular_artist_id, similarity,
+       (SELECT count(*) FROM profiles f WHERE f.merged_cohort_id = p.merged_cohort_id) AS recipients
+FROM (SELECT *, row_number() OVER (PARTITION BY notification_id ORDER BY similarity DESC, artist_id) AS place FROM scored) s
+JOIN popular p ON p.popular_artist_id = s.artist_id WHERE place = 1"""
+
+
 def unattributed_clicks_job(spark: SparkSession, root: str) -> DataFrame:
     """Clicks the targeting cannot explain: clickers who are not computed recipients."""
     c = HashCohortCampaign(spark, root)

@@ -30,6 +30,7 @@ from listenwise.session import work_path
 from listenwise.sources import ingest as ingest_mod
 from listenwise.sources.csv import read_report, write_report
 from listenwise.sources.tables import Tables, clicks, credits, notification_targets, plays
+from listenwise.sources.versions import VersionedFolder
 
 LISTENER_AUDIENCE_EXPORT = "NotificationNumber1"
 USER_PROFILES_EXPORT = "UserClusterArtist"
@@ -94,6 +95,31 @@ def run_campaign(listens: DataFrame, song_artists: DataFrame, notification_click
     return write_exports(campaign, output_root)
 
 
+def publish_exports(campaign: Campaign, folder: str) -> CampaignRun:
+    """Write the five exports as a new version of ``folder`` and show them to readers all at once.
+
+    Until the last export is written, readers keep seeing the earlier run whole. A run that stopped half-way
+    is simply started again; what it left behind is never read.
+    """
+    published = VersionedFolder(campaign.plays.sparkSession, folder)
+    earlier, version = published.latest(), published.new()
+    run = write_exports(campaign, version)
+    published.publish(version, earlier)
+    return run
+
+
+def published_export(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """One of the five exports of the run that ``folder`` shows now, under ``schema`` (its columns in order).
+
+    To read several exports of the same run while others publish, take ``VersionedFolder(spark, folder).latest()``
+    once and read them below it.
+    """
+    version = VersionedFolder(spark, folder).latest()
+    if version is None:
+        raise FileNotFoundError(f"{folder} holds no published campaign")
+    return read_report(spark, f"{version}/{name}", schema)
+
+
 def read_ctr_export(spark: SparkSession, path: str) -> DataFrame:
     """What a reader of a CTR export sees: ``NotificationID`` as text, ``CTR`` as a double."""
     return read_report(spark, path, CTR_REPORT_SCHEMA)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenwise.operators import activity, features, quality
+from listenwise.operators.user_index import extend_user_index, read_user_index
 from listenwise.plans.sql_common import CLEAN_CTES
+from listenwise.session import work_path
 from listenwise.sources.tables import Tables
 
 _WITH = "WITH" + CLEAN_CTES
@@ -31,6 +33,29 @@ SELECT user_id, (row_number() OVER (ORDER BY n DESC, user_id) - 1)::INTEGER AS u
 FROM (SELECT user_id, count(*) AS n FROM pairs GROUP BY user_id)"""
 
 
+def extend_user_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """A lasting user index after two loads: the plays received until a week before the latest, then all plays."""
+    plays, index = Tables(spark, root).plays, work_path(spark, "user-index")
+    latest = plays.agg(F.max("received_at")).scalar()
+    week = 7 * 24 * 3_600_000_000
+    extend_user_index(features.play_counts(plays.where(F.unix_micros("received_at") <= F.unix_micros(latest) - week)), index, load=1)
+    extend_user_index(features.play_counts(plays), index, load=2)
+    return read_user_index(spark, index)
+
+
+EXTEND_USER_INDEX_SQL = _WITH + """,
+early AS (SELECT * FROM plays WHERE received_at <= (SELECT max(received_at) FROM plays) - INTERVAL 168 HOURS),
+first_load AS (
+  SELECT user_id, row_number() OVER (ORDER BY count(DISTINCT song_id) DESC, user_id) - 1 AS i FROM early GROUP BY user_id
+),
+second_load AS (
+  SELECT user_id, (SELECT count(*) FROM first_load) + row_number() OVER (ORDER BY count(DISTINCT song_id) DESC, user_id) - 1 AS i
+  FROM plays WHERE user_id NOT IN (SELECT user_id FROM first_load) GROUP BY user_id
+)
+SELECT user_id, i::INTEGER AS user_index, 1 AS first_load FROM first_load
+UNION ALL SELECT user_id, i::INTEGER, 2 FROM second_load"""
+
+
 def index_songs_job(spark: SparkSession, root: str) -> DataFrame:
     """Dense song index, most distinct listeners first: the column ids of the matrix."""
     return features.index_songs(features.play_counts(Tables(spark, root).plays))

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from listenwise.operators import sends as ops
 from listenwise.plans.campaign import HashCohortCampaign
 from listenwise.plans.sql_common import ALL_CTES
-from listenwise.session import work_path
+from listenwise.session import materialize, work_path
 from listenwise.sources.csv import read_report, write_report
 from listenwise.sources.ingest import ingest
 from listenwise.sources.tables import Tables
@@ -71,6 +71,19 @@ def targeting_lift_job(spark: SparkSession, root: str) -> DataFrame:
     return ops.targeting_lift(_sent_users(campaign.tables), campaign.profiles, campaign.routes)
 
 
+def ctr_intervals_job(spark: SparkSession, root: str) -> DataFrame:
+    """How certain each click-through rate on real sends is: a 95 % interval from redrawn users."""
+    return ops.click_through_intervals(materialize(_sent_users(Tables(spark, root)), "sent-users"))
+
+
+def capped_push_list_job(spark: SparkSession, root: str) -> DataFrame:
+    """The notifications that each user gets next when nobody may get more than five in a week."""
+    t = Tables(spark, root)
+    sends = ops.complete_sends(t.notification_sends)
+    rates = ops.sent_click_through(_sent_users(t))
+    return ops.capped_pushes(ops.not_yet_sent(HashCohortCampaign(spark, root).pushes, t.notification_sends), sends, rates)
+
+
 SENT_CTES = """
 sends AS (
   SELECT DISTINCT notification_id, user_id, sent_at FROM notification_sends
@@ -116,6 +129,24 @@ NEXT_SEND_BATCH_SQL = ALL_CTES + """
 SELECT notification_id, user_id FROM push p WHERE NOT EXISTS (
   SELECT 1 FROM notification_sends s WHERE s.notification_id = p.notification_id AND s.user_id = p.user_id)"""
 
+CAPPED_PUSH_LIST_SQL = ALL_CTES + "," + SENT_CTES + """,
+rates AS (
+  SELECT notification_id, (count(*) FILTER (WHERE clicked))::DOUBLE / count(*)::DOUBLE * 100.0 AS ctr
+  FROM sent GROUP BY notification_id
+),
+used AS (
+  SELECT user_id, count(*) AS n FROM sends
+  WHERE sent_at > (SELECT max(sent_at) FROM sends) - INTERVAL 168 HOURS GROUP BY user_id
+),
+candidates AS (
+  SELECT p.user_id, p.notification_id, coalesce(r.ctr, 0.0) AS ctr FROM push p LEFT JOIN rates r USING (notification_id)
+  WHERE NOT EXISTS (SELECT 1 FROM notification_sends s WHERE s.notification_id = p.notification_id AND s.user_id = p.user_id)
+)
+SELECT user_id, notification_id, ctr FROM (
+  SELECT c.*, row_number() OVER (PARTITION BY c.user_id ORDER BY ctr DESC, notification_id) AS place, coalesce(u.n, 0) AS n
+  FROM candidates c LEFT JOIN used u USING (user_id)
+) WHERE place <= 5 - n"""
+
 TARGETING_LIFT_SQL = ALL_CTES + "," + SENT_CTES + """,
 marked AS (
   SELECT s.*, p.user_id IS NOT NULL AS inside

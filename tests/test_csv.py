@@ -65,3 +65,21 @@ def test_report_keeps_padded_ids(spark):
     csv_io.write_report(df, out)
     back = csv_io.read_report(spark, out, df.schema)
     assert sorted(tuple(r) for r in back.collect()) == [(" u1", "s1 "), ("u2", " s2 ")]
+
+
+def test_any_character_survives_a_round_trip(spark):
+    # made-up ids with every kind of character that CSV treats specially
+    odd = ["a\nb", "\r\n", "\r", '"', '""', 'a"b', ",", "\\", '\\"', " a ", " ", "null", "\t", "﻿z", "'", "\x00a", "#x", "x" * 5000]
+    df = spark.createDataFrame([(v, v) for v in odd], "a string, b string").repartition(3)
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-odd-"), "x")
+    csv_io.write_report(df, f"{out}/headed")
+    csv_io.write_values(df, f"{out}/plain")
+    for back in (csv_io.read_report(spark, f"{out}/headed", df.schema), csv_io.read_positional(spark, f"{out}/plain", {0: "a", 1: "b"})):
+        assert sorted(map(tuple, back.collect())) == sorted((v, v) for v in odd)
+
+
+def test_windows_line_ends_are_read_without_multi_line(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-in-"), "songs.csv")
+    with open(path, "w", newline="") as f:
+        f.write("s1,A\r\ns2,B\r\n")
+    assert sorted(map(tuple, csv_io.read_song_artists(spark, path, multi_line=False).collect())) == [("s1", "A"), ("s2", "B")]

@@ -12,10 +12,10 @@ CASES = [
         "user_profiles", "merged_cohort_summary", "cohort_sizes", "cohort_notifications", "push_list",
         "pushed_counts", "clicked_counts", "click_through_rate", "selected_ctr", "ctr_with_zero_clicks",
         "ctr_by_merged_cohort", "listener_audience", "cohort_audience", "audience_overlap",
-        "unrouted_notifications", "unattributed_clicks", "campaign_funnel")
+        "unrouted_notifications", "unattributed_clicks", "campaign_funnel", "similar_artist_routes")
 ] + [
     (listening, n) for n in (
-        "play_counts", "index_users", "index_songs", "user_cohorts", "user_song_matrix_stats", "song_popularity",
+        "play_counts", "index_users", "extend_user_index", "index_songs", "user_cohorts", "user_song_matrix_stats", "song_popularity",
         "artist_reach", "top_songs_per_artist", "user_artist_affinity", "user_activity_summary",
         "daily_listening", "late_listens_by_day", "heavy_listeners", "users_without_profile", "orphan_songs",
         "first_clicks", "clicks_per_day", "listens_quality_report", "credits_quality_report",
@@ -27,7 +27,7 @@ CASES = [
     (models, "assign_nearest_cohort"),
 ] + [
     (sends, n) for n in ("sent_campaign_report", "click_attribution", "ctr_by_earlier_sends", "next_send_batch",
-                         "targeting_lift")
+                         "targeting_lift", "capped_push_list")
 ] + [
     (streams, n) for n in ("stream_ingest_listens", "stream_dedup_listens", "stream_late_listens",
                            "stream_daily_listeners", "stream_click_totals", "stream_hourly_plays")
