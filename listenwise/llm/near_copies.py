@@ -2,8 +2,9 @@
 
 Method: improved consistent weighted sampling. Each shingle weighs its TF-IDF; a sample of a
 document is one shingle with a quantised weight, and two documents draw the same sample with a
-probability equal to their weighted Jaccard similarity. Samples in bands give candidates, which
-are then verified on the whole texts.
+probability equal to their weighted Jaccard similarity. Documents that agree in all samples of a band
+share a bucket. Within a bucket, similarities are computed on the whole texts, but only until every document is
+either linked to the others or has been compared with them: no list of pairs is ever stored.
 """
 
 from __future__ import annotations
@@ -13,9 +14,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from listenwise.llm.components import connected_components
 from listenwise.llm.shingles import FREQUENCY_BUCKETS, document_frequencies, mix, shingles
@@ -27,12 +27,14 @@ BANDS, BAND_ROWS = 16, 4
 # A large family of near copies makes its own shingles common. A small spread of weights keeps its
 # members as similar by weight as they are by count.
 IDF_SPREAD = 0.3
+# Shingles in a smaller share of all documents have the full weight. The share is well above what a frequency
+# bucket gathers from rare shingles, whatever the size of the corpus.
+COMMON_SHARE = 0.02
 # Of the 64 samples, so many must agree before two texts are compared. Texts with a similarity of 0.8
 # fall below with a probability of about one in a million.
 LEAST_AGREEING = 32
-# Hubs that a bucket gets at once; more follow in later rounds, until all its members have met.
-MOST_HUBS = 256
-MEMBERS_PER_TASK = 500
+# Documents and characters of a bucket that are compared in one place. Larger buckets are dealt out.
+GROUP_MEMBERS, GROUP_CHARS = 2000, 30_000_000
 
 _LEVELS = 1 << 16
 
@@ -57,8 +59,7 @@ class Weights:
     @classmethod
     def of(cls, docs: DataFrame) -> "Weights":
         table, documents = document_frequencies(docs)
-        scale = np.log(max(documents, 2))
-        rarity = np.clip(np.log(max(documents, 1) / np.maximum(table, 1)) / scale, 0, 1)
+        rarity = np.clip(np.log(np.maximum(table, 1) / max(documents, 1)) / np.log(COMMON_SHARE), 0, 1)
         return cls((1 + IDF_SPREAD * rarity).astype("float32"))
 
     def weigh(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -106,25 +107,47 @@ def marks(drawn: np.ndarray) -> bytes:
     return (mix(drawn) & np.uint64(0xFF)).astype("uint8").tobytes()
 
 
-@F.pandas_udf(BooleanType())
-def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Whether enough samples of two documents agree for their texts to be compared."""
-    x, y = (np.frombuffer(b"".join(s), "uint8").reshape(len(s), len(_SEEDS)) for s in (a, b))
-    return pd.Series((x == y).sum(axis=1) >= LEAST_AGREEING)
+def links_within(marked: list[bytes], texts: list[str], weights: Weights, threshold: float) -> list[tuple[int, int]]:
+    """Links that join all texts of a group which are at least ``threshold`` similar, directly or through others.
 
-
-def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """The larger of the weighted and the plain Jaccard similarity of two weighted shingle sets."""
-    shared, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    if not len(shared):
-        return 0.0
-    least = float(np.minimum(a[1][i], b[1][j]).sum())
-    weighted = least / (float(a[1].sum()) + float(b[1].sum()) - least)
-    return max(weighted, len(shared) / (len(a[0]) + len(b[0]) - len(shared)))
+    Each step compares one text with all others at once. The first is the one with most candidates, as a
+    rule the original of the copies; texts that are linked to it need no step of their own, since all others
+    are compared with them.
+    """
+    n = len(marked)
+    samples_of = np.frombuffer(b"".join(marked), "uint8").reshape(n, -1)
+    agreeing = np.zeros((n, n), "uint8")
+    for column in samples_of.T:
+        agreeing += column[:, None] == column
+    candidates = agreeing >= LEAST_AGREEING
+    np.fill_diagonal(candidates, False)
+    if not candidates.any():
+        return []
+    weighed = [weights.weigh(t) for t in texts]
+    starts = np.cumsum([0, *(len(found) for found, _ in weighed)])
+    owner = np.repeat(np.arange(n), np.diff(starts))
+    shingle = np.unique(np.concatenate([found for found, _ in weighed]), return_inverse=True)[1]
+    weight = np.concatenate([w for _, w in weighed]).astype("float64")
+    total, own = np.bincount(owner, weight, n), np.zeros(shingle.max() + 1)
+    group, links = np.arange(n), []
+    centre = int(candidates.sum(axis=1).argmax())
+    for a in [centre, *(i for i in range(n) if i != centre)]:
+        others = np.flatnonzero(candidates[a] & (group != group[a]))
+        if not len(others) or (a != centre and group[a] == group[centre]):
+            continue
+        part = slice(starts[a], starts[a + 1])
+        own[shingle[part]] = weight[part]
+        shared = np.bincount(owner, np.minimum(weight, own[shingle]), n)
+        own[shingle[part]] = 0
+        for b in others[(shared / (total[a] + total - shared))[others] >= threshold]:
+            if group[b] != group[a]:
+                links.append((a, int(b)))
+                group[group == group[b]] = group[a]
+    return links
 
 
 def _signed(docs: DataFrame, weights: Weights) -> DataFrame:
-    """(doc_id, node, bands, marks): node is the digest of the text, so exact copies are one node."""
+    """(doc_id, node, bands, marks, chars): node is the digest of the text, so exact copies are one node."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -134,53 +157,60 @@ def _signed(docs: DataFrame, weights: Weights) -> DataFrame:
                 "doc_id": batch["doc_id"], "node": batch["node"],
                 "bands": [[] if d is None else bands(d) for d in drawn],
                 "marks": [None if d is None else marks(d) for d in drawn],
+                "chars": batch["chars"],
             })
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", F.unhex(F.md5("text")).alias("node"), "text")
-    return rows.mapInPandas(sign, f"doc_id {id_type}, node binary, bands array<long>, marks binary")
+    rows = docs.select("doc_id", F.unhex(F.md5("text")).alias("node"), "text", F.length("text").alias("chars"))
+    return rows.mapInPandas(sign, f"doc_id {id_type}, node binary, bands array<long>, marks binary, chars long")
+
 
+def _buckets(nodes: DataFrame) -> DataFrame:
+    """(bucket, node, band, chars) of the buckets with several members; buckets with the same members count once."""
+    members = nodes.select("node", "chars", F.posexplode("bands").alias("band", "bucket"))
+    sets = members.groupBy("bucket", "band").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")
+    ).where("n > 1")
+    once = sets.groupBy("n", "x", "y").agg(F.min(F.struct("band", "bucket")).alias("kept")).select("kept.bucket")
+    return members.join(once, "bucket").select("bucket", "node", "band", "chars")
 
-def _verified(pairs: DataFrame, texts: DataFrame, weights: Weights, threshold: float) -> DataFrame:
-    """The pairs (a, hub) whose texts are at least ``threshold`` similar.
 
-    A hub may have very many members, so its text is copied once per 500 of them and the members
-    are dealt out over those copies.
+def _dealt(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(bucket, part, node), and the buckets with more than one part.
+
+    A bucket too large for one place is dealt into parts, all of which also get its smallest node.
     """
-    copies = pairs.groupBy("hub").agg((F.count("*") / MEMBERS_PER_TASK).cast("int").alias("last"))
-    hubs = copies.join(texts.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub").withColumn(
-        "copy", F.explode(F.sequence(F.lit(0), F.col("last")))
-    )
-    dealt = (
-        pairs.join(copies, "hub")
-        .withColumn("copy", F.pmod(F.xxhash64("a"), F.col("last") + 1).cast("int"))
-        .join(texts.select(F.col("node").alias("a"), "text"), "a")
-        .join(hubs.drop("last"), ["hub", "copy"])
-        .select("a", "hub", "text", "hub_text")
-    )
+    sizes = members.groupBy("bucket").agg(
+        (F.lit(1) + F.greatest(F.count("*") / GROUP_MEMBERS, F.sum("chars") / GROUP_CHARS).cast("int")).alias("parts"),
+        F.min("node").alias("hub"))
+    hub = F.col("node") == F.col("hub")
+    part = F.pmod(F.xxhash64("node", "bucket"), F.col("parts"))
+    dealt = members.join(sizes, "bucket").select(
+        "bucket", "node",
+        F.explode(F.when(hub, F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)).otherwise(F.array(part))).alias("part"))
+    return dealt, sizes.where("parts > 1").select("bucket")
+
+
+def _linked(dealt: DataFrame, texts: DataFrame, weights: Weights, threshold: float) -> DataFrame:
+    """Links (a, b) between nodes that share a part of a bucket."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, weighed = None, None
+        place, group = None, []
+
+        def links() -> pd.DataFrame:
+            found = links_within([m for _, m, _ in group], [t for *_, t in group], weights, threshold) if len(group) > 1 else []
+            return pd.DataFrame([(group[a][0], group[b][0]) for a, b in found], columns=["a", "b"])
+
         for batch in batches:
-            keep = []
-            for hub, text, hub_text in zip(batch["hub"], batch["text"], batch["hub_text"]):
-                if hub != last:
-                    last, weighed = hub, weights.weigh(hub_text)
-                keep.append(similarity(weights.weigh(text), weighed) >= threshold)
-            yield batch.loc[keep, ["a", "hub"]].rename(columns={"hub": "b"})
-
-    return dealt.mapInPandas(compare, "a binary, b binary")
-
-
-def _hubs(members: DataFrame, most: int) -> DataFrame:
-    """(bucket, hub, hub_class): up to ``most`` hubs of each bucket, each of another class."""
-    tops = members.groupBy("bucket", "class").agg(F.max(F.struct("shared", "node")).alias("top"))
-    order = Window.partitionBy("bucket").orderBy(F.col("top").desc())
-    return (
-        tops.withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= most)
-        .select("bucket", F.col("top.node").alias("hub"), F.col("class").alias("hub_class"))
-    )
+            for bucket, part, *member in zip(*(batch[c] for c in ("bucket", "part", "node", "marks", "text"))):
+                if place != (bucket, part):
+                    yield links()
+                    place, group = (bucket, part), []
+                group.append(member)
+        yield links()
+
+    together = dealt.join(texts, "node").repartition("bucket", "part").sortWithinPartitions("bucket", "part")
+    return together.mapInPandas(compare, "a binary, b binary")
 
 
 def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -190,66 +220,42 @@ def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     without a word, and null texts, are alone in their class; so are rows with a null id. Columns
     other than doc_id and text are ignored.
 
-    Within a bucket, documents are not paired with each other: each is compared with the bucket's
-    hub, the document that shares most buckets with others, which is as a rule the original of the
-    copies. Buckets that still hold several classes get further hubs, four times as many each round, until
-    every two members have met or are in one class. Where few of their samples agree, two documents are
-    told apart without reading their texts.
+    A bucket that is too large for one place is searched in parts that share one member. If that leaves several
+    classes in it, it is split by each later band in turn, so similar texts still meet: texts with a similarity
+    of 0.8 share two bands or more with a probability of 0.997.
     """
     weights = Weights.of(docs)
     signed = materialize(_signed(docs, weights), "signed")
     nodes = signed.where(F.size("bands") > 0).groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("marks").alias("marks")
+        F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in ("bands", "marks", "chars")]
     )
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = materialize(members.join(sizes, "bucket"), "members")
-    crowded = members.groupBy("node").agg(F.sum("n").alias("shared"))
-    ranked = materialize(members.select("bucket", "node").join(crowded, "node"), "ranked")
-    wanted = crowded.select("node").join(nodes.select("node", "first_id"), "node")
+    members = materialize(_buckets(nodes), "members")
+    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first_id", "marks")
     texts = materialize(
         docs.select(F.col("doc_id").alias("first_id"), "text")
         .join(wanted, "first_id")
         .where(F.unhex(F.md5("text")) == F.col("node"))
-        .select("node", "text")
+        .select("node", "marks", "text")
         .dropDuplicates(["node"]),
         "texts",
     )
-    links, classes, tried, hubs_each = None, None, None, 1
-    open_members = ranked.withColumn("class", F.col("node"))
+    links = None
     while True:
-        hubs = _hubs(open_members, hubs_each)
-        pairs = (
-            open_members.join(hubs, "bucket")
-            .where(F.col("class") != F.col("hub_class"))
-            .select(F.col("node").alias("a"), "hub", F.least("node", "hub").alias("low"), F.greatest("node", "hub").alias("high"))
-            .dropDuplicates(["low", "high"])
-        )
-        if tried is not None:
-            pairs = pairs.join(tried, ["low", "high"], "left_anti")
-        pairs = (
-            pairs.join(nodes.select(F.col("node").alias("a"), F.col("marks").alias("a_marks")), "a")
-            .join(nodes.select(F.col("node").alias("hub"), "marks"), "hub")
-            .select("a", "hub", "low", "high", _alike("a_marks", "marks").alias("alike"))
-        )
-        pairs = materialize(pairs, "pairs")
-        tried = pairs.select("low", "high") if tried is None else tried.union(pairs.select("low", "high"))
-        found = materialize(_verified(pairs.where("alike").select("a", "hub"), texts, weights, threshold), "found")
-        if classes is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            classes = connected_components(links)
-        # The hubs have met every other member of their bucket; what remains is searched around the next ones.
-        rest = (
-            open_members.select("bucket", "node", "shared")
-            .join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
-            .join(classes, "node", "left")
-            .select("bucket", "node", "shared", F.coalesce("class", "node").alias("class"))
-        )
-        several = rest.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        open_members = materialize(rest.join(several.select("bucket"), "bucket"), "open")
-        if open_members.isEmpty():
+        dealt, crowded = _dealt(members)
+        found = materialize(_linked(dealt, texts, weights, threshold), "links")
+        links = found if links is None else links.union(found)
+        classes = connected_components(links)
+        rest = members.join(crowded, "bucket").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+        apart = rest.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        later = F.filter(
+            F.transform("bands", lambda band, i: F.struct(F.xxhash64("bucket", band).alias("bucket"), i.alias("band"))),
+            lambda x: x["band"] > F.col("band"))
+        members = materialize(
+            rest.join(apart.select("bucket"), "bucket").join(nodes.select("node", "bands"), "node")
+            .select("node", "chars", F.explode(later).alias("next")).select("next.bucket", "node", "next.band", "chars"),
+            "members")
+        if members.isEmpty():
             break
-        hubs_each = min(4 * hubs_each, MOST_HUBS)
     labelled = nodes.select("node", "first_id").join(classes, "node", "left")
     labelled = labelled.select("node", "first_id", F.coalesce("class", "node").alias("class"))
     lowest = labelled.groupBy("class").agg(F.min("first_id").alias("class_id"))

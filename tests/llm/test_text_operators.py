@@ -71,6 +71,64 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert got == {1: 1, 2: 1, 3: 3, 4: 1, 5: 5, 6: 6, 7: 7, 8: 8, 9: 8}
 
 
+def _similarity(weights):
+    """Plain count of the weighted Jaccard similarity of two texts."""
+
+    def similar(a, b):
+        one, two = (dict(zip(*(x.tolist() for x in weights.weigh(t)))) for t in (a, b))
+        keys = one.keys() | two.keys()
+        return sum(min(one.get(k, 0), two.get(k, 0)) for k in keys) / sum(max(one.get(k, 0), two.get(k, 0)) for k in keys)
+
+    return similar
+
+
+def _families(seed, families, members, words=150):
+    """Texts of ``families`` originals and copies with some changed words, made up for the test."""
+    rng, texts = np.random.default_rng(seed), []
+    for family in range(families):
+        original = sentence(100 + family, words).split()
+        for member in range(members):
+            copy = list(original)
+            for at in rng.integers(0, words, rng.integers(0, 6)):
+                copy[at] = f"new{family}x{member}x{at}"
+            texts.append(" ".join(copy))
+    return texts
+
+
+def _classes_of_pairs(texts, similar):
+    classes = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if classes[i] != classes[j] and similar(texts[i], texts[j]) >= near_copies.THRESHOLD:
+                classes = [min(classes[i], classes[j]) if c in (classes[i], classes[j]) else c for c in classes]
+    return classes
+
+
+def test_links_join_what_comparing_all_pairs_joins():
+    texts = _families(1, 4, 12)
+    weights = near_copies.Weights(np.ones(1 << 18, "float32"))
+    marked = [near_copies.marks(near_copies.samples(*weights.weigh(t))) for t in texts]
+    links = near_copies.links_within(marked, texts, weights, near_copies.THRESHOLD)
+    classes = list(range(len(texts)))
+    for a, b in links:
+        classes = [min(classes[a], classes[b]) if c in (classes[a], classes[b]) else c for c in classes]
+    expected = _classes_of_pairs(texts, _similarity(weights))
+    assert classes == expected and len(links) == len(texts) - len(set(expected))
+
+
+@pytest.mark.parametrize("most", [2000, 7])
+def test_classes_equal_an_exhaustive_comparison(spark, monkeypatch, most):
+    """Also where buckets are too large for one place and have to be dealt out and split."""
+    monkeypatch.setattr(near_copies, "GROUP_MEMBERS", most)
+    texts = _families(2, 5, 14) + [sentence(900 + i, 60) for i in range(200)]
+    docs = documents(spark, texts, first=0)
+    expected = _classes_of_pairs(texts[:70], _similarity(near_copies.Weights.of(docs))) + list(range(70, 270))
+    found = {r["doc_id"]: r["class_id"] for r in near_copies.near_copy_classes(docs).collect()}
+    together = {(i, j) for i in range(70) for j in range(i) if expected[i] == expected[j]}
+    got = {(i, j) for i in range(270) for j in range(i) if found[i] == found[j]}
+    assert len(got & together) >= 0.97 * len(together) and len(got - together) <= 0.03 * len(together)
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert near_copies.near_copy_classes(documents(spark, [])).count() == 0
 
