@@ -7,9 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows per label that a fit may bring to the driver; long texts enter it cut to SAMPLE_CHARS.
+# Labelled rows per label that a fit may bring to the driver, with their whole texts.
 SAMPLE_ROWS = 2000
-SAMPLE_CHARS = 20_000
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
@@ -21,14 +20,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_
     """Texts of ``docs`` (doc_id, text) with their label, for at most ``per_label`` ids of each label.
 
     Ids are chosen by hash from ``labels`` (doc_id, label) before any text is read, so that only a
-    table of a known size is joined to the documents and only the chosen texts move. This fitting
-    sample cuts long texts to ``SAMPLE_CHARS``; scoring reads whole texts. Repeated texts count once.
+    table of a known size is joined to the documents and only the chosen texts move. Texts are whole; a null
+    text is an empty one. Repeated texts are one row, and ``times`` says how often they occur.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("label").isNotNull())
     known = known.withColumn("_order", F.xxhash64("doc_id"))
     values = sorted(r[0] for r in known.select("label").distinct().collect())
     if not values:
-        return pd.DataFrame({"text": [], "label": []})
+        return pd.DataFrame({"text": [], "label": [], "times": []})
     ids = [
         (r["doc_id"], value)
         for value in values
@@ -37,12 +36,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_
     kinds = {f.name: f.dataType.simpleString() for f in known.schema}
     chosen = docs.sparkSession.createDataFrame(ids, f"doc_id {kinds['doc_id']}, label {kinds['label']}").distinct()
     return (
-        docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .where(F.col("text").isNotNull())
-        .select("text", "label")
+        .groupBy("text", "label").agg(F.count("*").alias("times"))
         .toPandas()
-        .drop_duplicates()
         .sort_values(["text", "label"], key=lambda c: pd.util.hash_array(c.to_numpy(dtype=object)) if c.name == "text" else c)
         .reset_index(drop=True)
     )

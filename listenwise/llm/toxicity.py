@@ -2,17 +2,16 @@
 
 Method: a weighted finite-state grammar. A first transducer maps each word to a sign: an insult, a
 threat, a target (whom it is said to), a negation, a word of reported speech, or anything else. Small
-transducers for negation, reported speech and targets read these signs and are composed into one
-machine that labels each insult or threat of a clause with how it is meant. The insults of the first
-transducer are stems learned from labelled texts, and the weights of the clause labels are fitted
-around stated beginnings.
+transducers for insults, threats, negation, reported speech and targets read these signs and are composed into
+one machine, whose output says what a clause does and how it is meant. Each clause counts once, as the
+strongest thing it says. The insults of the first transducer are stems learned from labelled texts, and the
+weights of the clauses are fitted around stated beginnings.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -44,38 +43,75 @@ CACHE_WORDS = 500_000
 
 @dataclass(frozen=True)
 class Transducer:
-    """States 0..n-1, starting at 0; ``steps[state][sign]`` is the next state, ``names`` say what a state means."""
+    """States 0..n-1, starting at 0: ``steps[state][sign]`` is the next state, ``says[state][sign]`` what is put out."""
 
     steps: tuple[tuple[int, ...], ...]
-    names: tuple[str, ...]
+    says: tuple[tuple[frozenset[str], ...], ...]
 
 
-def _remembers(sign: int, words: int, name: str) -> Transducer:
-    """Is in state ``name`` for the given number of words after ``sign``."""
-    steps = [tuple(words if s == sign else max(0, left - 1) for s in range(6)) for left in range(words + 1)]
-    return Transducer(tuple(steps), ("", *[name] * words))
+def _says(sign: int, meaning: str) -> Transducer:
+    """Puts out ``meaning`` at each ``sign``."""
+    return Transducer(((0,) * 6,), (tuple(frozenset([meaning] if s == sign else ()) for s in range(6)),))
+
+
+def _qualifies(sign: int, words: int, matters: tuple[int, ...], meaning: str) -> Transducer:
+    """Puts out ``meaning`` at signs that matter, for the given number of words after ``sign``."""
+    states = range(words + 1)
+    return Transducer(
+        tuple(tuple(words if s == sign else max(0, left - 1) for s in range(6)) for left in states),
+        tuple(tuple(frozenset([meaning] if left and s in matters else ()) for s in range(6)) for left in states),
+    )
 
 
 def compose(a: Transducer, b: Transducer) -> Transducer:
-    """The machine that runs both on the same signs; its state names are joined."""
-    width = len(b.names)
-    pairs = list(product(range(len(a.names)), range(width)))
-    steps = tuple(tuple(a.steps[i][s] * width + b.steps[j][s] for s in range(6)) for i, j in pairs)
-    return Transducer(steps, tuple("+".join(filter(None, (a.names[i], b.names[j]))) for i, j in pairs))
-
-
-# A negation reaches three words, reported speech twelve, a target four.
-GRAMMAR = reduce(compose, (_remembers(NEGATION, 3, "negated"), _remembers(REPORT, 12, "reported"), _remembers(TARGET, 4, "aimed")))
-
-# What a matched clause adds to the log-odds before any learning.
-PRIOR = {
-    "insult": 3.0, "insult:aimed": 4.0, "insult:negated": 0.5, "insult:reported": 0.5,
-    "threat:aimed": 3.0, "density": 2.0,
-}
-FEATURES = tuple(PRIOR)
+    """The machine that runs both on the same signs and puts out what either does."""
+    width = len(b.steps)
+    pairs = list(product(range(len(a.steps)), range(width)))
+    return Transducer(
+        tuple(tuple(a.steps[i][s] * width + b.steps[j][s] for s in range(6)) for i, j in pairs),
+        tuple(tuple(a.says[i][s] | b.says[j][s] for s in range(6)) for i, j in pairs),
+    )
+
+
+_HARM = (INSULT, THREAT)
+# A negation reaches three words, reported speech twelve. A target is within four words, on either side.
+GRAMMAR = reduce(compose, (
+    _says(INSULT, "insult"),
+    _says(THREAT, "threat"),
+    _qualifies(NEGATION, 3, _HARM, "negated"),
+    _qualifies(REPORT, 12, _HARM, "reported"),
+    _qualifies(TARGET, 4, _HARM, "aimed"),
+    _qualifies(INSULT, 4, (TARGET,), "aimed insult"),
+    _qualifies(THREAT, 4, (TARGET,), "aimed threat"),
+))
+
+# What a clause of each kind adds to the log-odds before any learning, the strongest kind first. The last entry
+# is for the share of a text's clauses that insult or threaten.
+PRIOR = {"aimed insult": 6.0, "aimed threat": 6.0, "insult": 3.0, "softened": 0.5, "share": 2.0}
+KINDS = tuple(PRIOR)[:-1]
 PRIOR_INTERCEPT = -3.0
 
 
+def clause_kind(signs: bytes) -> str | None:
+    """The strongest thing that a clause says; None if it holds no insult, and no threat to anyone.
+
+    What is negated or reported is softened, whether it is aimed at someone or not.
+    """
+    state, found = 0, set()
+    for sign in signs:
+        said = GRAMMAR.says[state][sign]
+        state = GRAMMAR.steps[state][sign]
+        if said & {"negated", "reported"}:
+            found.add("softened")
+        elif "insult" in said:
+            found.add("aimed insult" if "aimed" in said else "insult")
+        elif "threat" in said:
+            found.add("aimed threat" if "aimed" in said else "threat")
+        elif said and "softened" not in found:
+            found |= said
+    return next((kind for kind in KINDS if kind in found), None)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     stems: frozenset[str]
@@ -104,30 +140,14 @@ class _Scorer(dict):
         return sign
 
     def features(self, text: str) -> list[float]:
-        """Matched clauses of each kind (logarithm of one more), and insults per hundred words."""
-        signs = bytes(map(self.__getitem__, text.split()))
-        found: Counter = Counter()
-        if INSULT in signs or THREAT in signs:
-            for clause in CLAUSE_END.split(text):
-                found.update(self._match(bytes(map(self.__getitem__, clause.split()))))
-        counts = [np.log1p(found[name]) for name in FEATURES[:-1]]
-        return [*counts, min(1.0, 100 * signs.count(INSULT) / max(100, len(signs)))]
-
-    @staticmethod
-    def _match(signs: bytes) -> Iterable[str]:
-        """The kinds of a clause's insults and threats; a target may also follow within four words."""
-        state = 0
-        for i, sign in enumerate(signs):
-            state = GRAMMAR.steps[state][sign]
-            if sign == INSULT or sign == THREAT:
-                meant = GRAMMAR.names[state]
-                kind = "insult" if sign == INSULT else "threat"
-                aimed = "aimed" in meant or TARGET in signs[i + 1 : i + 5]
-                if "negated" in meant or "reported" in meant:
-                    kind = f"insult:{'negated' if 'negated' in meant else 'reported'}" if sign == INSULT else "none"
-                elif aimed:
-                    kind += ":aimed"
-                yield kind
+        """Clauses of each kind (logarithm of one more), and the share of clauses with an unsoftened one."""
+        signs = set(map(self.__getitem__, text.split()))
+        if INSULT not in signs and THREAT not in signs:
+            return [0.0] * len(PRIOR)
+        clauses = [c for c in map(str.split, CLAUSE_END.split(text)) if c]
+        found = Counter(clause_kind(bytes(map(self.__getitem__, c))) for c in clauses)
+        harmful = sum(found[kind] for kind in KINDS if kind != "softened")
+        return [*(float(np.log1p(found[kind])) for kind in KINDS), harmful / len(clauses)]
 
     def score(self, text: str | None) -> float:
         x = self.features(text or "")

@@ -7,7 +7,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import Row
 
 import corpus_pipeline
 from listenwise.llm import (
@@ -205,15 +204,55 @@ def test_languages_of_held_out_texts(spark):
     assert language.fit_language(docs.limit(0), docs.select("doc_id", "label").limit(0)).predict("word") == ("und", 0.0)
 
 
-def test_quality_by_compression_separates_held_out_texts(spark):
-    # Made-up good sentences, and the same with junk signs.
-    good = [sentence(i, 60) for i in range(80)]
-    rows = [(i, t if i % 2 else t.replace(" ", "%%% "), i % 2) for i, t in enumerate(good)]
+def prose(seed, n):
+    """Made-up text of ``n`` words from a vocabulary that all such texts share."""
+    rng = np.random.default_rng(seed)
+    return " ".join(np.array(sentence(12345, 400).split())[np.minimum(rng.geometric(0.02, n), 399)])
+
+
+def junk(seed, n):
+    """Made-up text of the same words with junk signs."""
+    return prose(seed, n).replace(" ", "### ")
+
+
+def _quality_of(spark, rows, texts):
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
     model = compression.fit_quality(docs, docs.select("doc_id", "label"))
-    tests = spark.createDataFrame([Row(text=sentence(900, 50)), Row(text=sentence(901, 50).replace(" ", "%%% ")), Row(text="")])
-    clean, junk, empty = [r[0] for r in tests.coalesce(1).select(compression.quality_score(tests["text"], model)).collect()]
-    assert clean > 0.7 and junk < 0.3 and empty == 0.0
+    tests = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    return [r[0] for r in tests.select(compression.quality_score(tests["text"], model)).collect()]
+
+
+def test_quality_by_compression_separates_held_out_texts(spark):
+    rows = [(i, (prose if i % 2 else junk)(i, 60), i % 2) for i in range(80)]
+    rows += [(100 + i, None if i else "", 0) for i in range(5)]
+    clean, bad, empty, missing = _quality_of(spark, rows, [prose(900, 50), junk(901, 50), "", None])
+    assert clean > 0.7 and bad < 0.3 and empty == missing < 0.15
+
+
+def test_quality_learns_from_the_end_of_long_texts(spark):
+    """Texts that differ in their last fifth only: examples are read whole, and so is what is scored."""
+    same = sentence(1, 4000)
+    rows = [(i, f"{same} {(prose if i % 2 else junk)(i, 1000)}", i % 2) for i in range(60)]
+    good, bad = _quality_of(spark, rows, [f"{same} {prose(900, 1000)}", f"{same} {junk(901, 1000)}"])
+    assert good > 0.7 and bad < 0.3
+
+
+def test_toxicity_learns_from_the_end_of_long_texts(spark):
+    # Made-up insult "blorp" after some 40,000 characters.
+    rows = [(i, sentence(i, 7000) + (". you blorp" if i % 2 else ". you there"), i % 2) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", "label"))
+    assert model.stems == {"blorp"} and model.scorer().score(sentence(99, 7000) + ". you blorp") > 0.7
+
+
+def test_clauses_say_what_the_composed_machine_reads():
+    i, t, you, no, said, x = (getattr(toxicity, n) for n in ("INSULT", "THREAT", "TARGET", "NEGATION", "REPORT", "OTHER"))
+    for signs, kind in {
+        (i,): "insult", (x, x): None, (you, x, i): "aimed insult", (i, x, x, you): "aimed insult", (i, x, x, x, x, you): "insult",
+        (t,): None, (t, you): "aimed threat", (no, i): "softened", (no, x, x, x, i): "insult", (said, you, x, i): "softened",
+        (said, *[x] * 12, i): "insult", (no, i, x, x, x, i): "insult", (): None,
+    }.items():
+        assert toxicity.clause_kind(bytes(signs)) == kind, signs
 
 
 def test_toxicity_reads_clauses(spark):
