@@ -30,6 +30,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listenwise.llm.shingles import mix
+
 SPACE = "▁"
 SAMPLES = 2
 # Texts share a lattice until they have so many characters together; a longer text has its own.
@@ -57,10 +59,19 @@ class Vocabulary:
         of_bytes = {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         return tuple(of_bytes.get(i) or name.encode() for i, name in enumerate(self.names))
 
-    def decode(self, ids: list[int]) -> str:
+    @cached_property
+    def _table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All spelled bytes in a row, and where each piece's begin and how many they are."""
+        sizes = np.array([len(x) for x in self.spelled])
+        return np.frombuffer(b"".join(self.spelled), "uint8"), np.cumsum(sizes) - sizes, sizes
+
+    def decode(self, ids: np.ndarray) -> str:
         """The text of a segmentation: exactly the one that was cut."""
-        data = b"".join(map(self.spelled.__getitem__, ids))
-        return data.decode("utf-8", "replace")[1:].replace(SPACE, " ")
+        data, begins, sizes = self._table
+        size = sizes[ids]
+        ends = np.cumsum(size)
+        places = np.arange(ends[-1] if len(ids) else 0) + np.repeat(begins[ids] - ends + size, size)
+        return data[places].tobytes().decode("utf-8", "replace")[1:].replace(SPACE, " ")
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -145,6 +156,9 @@ class WordLattice:
         self.first = np.searchsorted(self.start, np.arange(len(self.chars) + 1))
         self.log_share = self._shares(np.repeat(last, sizes))
         self.running = np.concatenate(([0], np.cumsum((np.exp(self.log_share) * _UNIT).astype("int64"))))
+        # Whether other edges leave the same place, and their share.
+        self.forked = (self.first[1:] - self.first[:-1] > 1)[self.start]
+        self.log_rest = np.log(np.maximum(-np.expm1(self.log_share), _LEAST))
 
     def _shares(self, last: np.ndarray) -> np.ndarray:
         """Log-probability of each edge among those that leave the same place, given all that can follow it."""
@@ -167,73 +181,84 @@ class WordLattice:
             total[start[places[low:high]]] = np.logaddexp.reduceat(paths, places[low:high] - bounds[low])
         return log_p + total[self.end] - total[self.start]
 
-    def walk(self, places: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """Edges drawn by probability from each of ``places`` to the end of its word, and the place each belongs to."""
+    def _step(self, places: np.ndarray, random: np.ndarray) -> np.ndarray:
+        """An edge from each of ``places``, drawn by probability."""
+        low, high = self.first[places], self.first[places + 1]
+        base = self.running[low]
+        drawn = base + (random * (self.running[high] - base)).astype("int64")
+        # Mostly it is the longest piece, which comes last.
+        edges = high - 1
+        others = (drawn < self.running[edges]).nonzero()[0]
+        edges[others] = self.running.searchsorted(drawn[others], side="right") - 1
+        return edges
+
+    def draw(self, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A path through each of ``words`` (numbers of words), drawn by probability: all edges, and where each word's begin.
+
+        ``keys`` are 64-bit numbers that settle the draws of each word.
+        """
         found, owners = [], []
-        owner = np.arange(len(places))
-        while True:
-            going = ~self.closed[places]
-            places, owner = places[going], owner[going]
-            if not len(places):
-                break
-            low, high = self.first[places], self.first[places + 1]
-            base = self.running[low]
-            drawn = base + (rng.random(len(places)) * (self.running[high] - base)).astype("int64")
-            # Mostly it is the longest piece, which comes last.
-            edges = high - 1
-            others = (drawn < self.running[edges]).nonzero()[0]
-            edges[others] = self.running.searchsorted(drawn[others], side="right") - 1
+        places, owner, step = self.starts[words], np.arange(len(words)), 0
+        while len(places):
+            step += 1
+            random = (mix(keys[owner] + np.uint64(step * 0x9E3779B97F4A7C15 % (1 << 64))) >> np.uint64(11)) * 2.0**-53
+            edges = self._step(places, random)
             found.append(edges)
             owners.append(owner)
             places = self.end[edges]
+            going = ~self.closed[places]
+            places, owner = places[going], owner[going]
         if not found:
-            return np.empty(0, "int64"), np.empty(0, "int64")
+            return np.empty(0, "int64"), np.zeros(1, "int64")
         owners = np.concatenate(owners)
-        order = np.argsort(owners, kind="stable")
-        return np.concatenate(found)[order], owners[order]
+        return np.concatenate(found)[np.argsort(owners, kind="stable")], np.append(0, np.bincount(owners, minlength=len(words)).cumsum())
 
-    def sample(self, words: np.ndarray, k: int, rng: np.random.Generator) -> tuple[list[tuple[np.ndarray, float, float]], float]:
-        """Up to ``k`` distinct segmentations of a text: (edges, log-probability, perturbed value), best value first.
+    def sample(self, draws: list[tuple[np.ndarray, np.ndarray]], rng: np.random.Generator) -> tuple[list[tuple[np.ndarray, float, float]], float]:
+        """Distinct segmentations of a text: (edges, log-probability, perturbed value), best value first.
 
-        Also returns the value of the best one left out, or minus infinity. ``words`` are the numbers of the text's words. The search keeps open nodes by their largest perturbed value.
-        Opening the best one runs to an answer: the value stays with one edge at each place, drawn by
-        probability, and the other edges become nodes with smaller values.
+        Also returns the value of the best one left out, or minus infinity. ``draws`` has a path through each of
+        the text's words for every segmentation wanted, as from ``draw``. The search keeps open nodes by their
+        largest perturbed value. Opening the best one runs to an answer: the value stays with one edge at each
+        place, drawn by probability, and the other edges become nodes with smaller values.
         """
         answers: list[tuple[np.ndarray, float, float]] = []
-        # A node: -value, a tie-breaker, edges decided, where each remaining word goes on, log-probability so far,
-        # and the edges at the first of these places that belong to other nodes.
-        nodes = [(-rng.gumbel(), 0, np.empty(0, "int64"), self.starts[words], 0.0, ())]
+        # A node: -value, a tie-breaker, edges decided, the word where it goes on and the place in it, log-probability
+        # so far, and the edges at this place that belong to other nodes.
+        nodes = [(-rng.gumbel(), 0, np.empty(0, "int64"), -1, 0, 0.0, ())]
         made = 1
-        while nodes and len(answers) < k:
-            minus_value, _, before, places, spent, taken = heapq.heappop(nodes)
+        for path, begins in draws:
+            if not nodes:
+                break
+            minus_value, _, before, word, place, spent, taken = heapq.heappop(nodes)
+            inside = []
             if taken:
-                free = [e for e in range(self.first[places[0]], self.first[places[0] + 1]) if e not in taken]
+                free = [e for e in range(self.first[place], self.first[place + 1]) if e not in taken]
                 shares = np.exp(self.log_share[free])
                 pick = min(int(np.searchsorted(np.cumsum(shares), rng.random() * shares.sum(), side="right")), len(free) - 1)
                 if len(free) > 1:
                     log_p = spent + math.log(max(np.delete(shares, pick).sum(), _LEAST))
                     value = np.logaddexp(minus_value, -log_p - rng.gumbel())
-                    heapq.heappush(nodes, (value, made, before, places, spent, (*taken, free[pick])))
+                    heapq.heappush(nodes, (value, made, before, word, place, spent, (*taken, free[pick])))
                     made += 1
                 before, spent = np.append(before, free[pick]), spent + self.log_share[free[pick]]
-                places = places.copy()
-                places[0] = self.end[free[pick]]
-            edges, owner = self.walk(places, rng)
+                place = self.end[free[pick]]
+                while not self.closed[place]:
+                    inside.append(int(self._step(np.array([place]), rng.random(1))[0]))
+                    place = self.end[inside[-1]]
+            edges = np.concatenate((np.array(inside, "int64"), path[begins[word + 1] :]))
             log_share = self.log_share[edges]
             sums = spent + np.concatenate(([0.0], log_share.cumsum()))
             answers.append((np.concatenate((before, edges)), float(sums[-1]), -minus_value))
             # The other edges at a place are one node until it is opened.
-            start = self.start[edges]
-            forks = (self.first[start + 1] - self.first[start] > 1).nonzero()[0]
-            values = -sums[forks] - np.log(np.maximum(-np.expm1(log_share[forks]), _LEAST)) - rng.gumbel(size=len(forks))
-            wanted = k - len(answers) + 1
+            forks = self.forked[edges].nonzero()[0]
+            values = -sums[forks] - self.log_rest[edges[forks]] - rng.gumbel(size=len(forks))
+            wanted = len(draws) - len(answers) + 1
             best = values.argpartition(wanted - 1)[:wanted] if len(values) > wanted else np.arange(len(values))
             for value, i in zip(values[best].tolist(), forks[best].tolist()):
                 # A Gumbel number on condition that it stays below the node's value.
                 value = np.logaddexp(minus_value, value)
-                rest = places[owner[i] :].copy()
-                rest[0] = start[i]
-                heapq.heappush(nodes, (value, made, np.concatenate((before, edges[:i])), rest, sums[i], (int(edges[i]),)))
+                own = word if i < len(inside) else int(np.searchsorted(begins, i - len(inside) + begins[word + 1], side="right")) - 1
+                heapq.heappush(nodes, (value, made, np.concatenate((before, edges[:i])), own, int(self.start[edges[i]]), sums[i], (int(edges[i]),)))
                 made += 1
         return answers, -nodes[0][0] if nodes else -math.inf
 
@@ -282,12 +307,18 @@ def sampled_pieces(rows: DataFrame, model_path: str, k: int = SAMPLES, key: str
             for part in _chunks(texts):
                 split = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts[part]]
                 numbers, distinct = pd.factorize(np.array([w for words in split for w in words], dtype=object))
-                numbered = np.split(numbers, np.cumsum([len(words) for words in split])[:-1])
+                sizes = np.array([len(words) for words in split])
+                ends = np.cumsum(sizes)
                 lattice = WordLattice(tree, distinct.tolist())
+                own = np.array([zlib.crc32(str(row_key).encode()) for row_key in keys[part]], "uint64")
+                in_text = np.arange(len(numbers)) - np.repeat(ends - sizes, sizes)
+                word_keys = mix(np.repeat(own << np.uint64(32), sizes) + in_text.astype("uint64") + np.uint64(seed))
+                paths = [lattice.draw(numbers, mix(word_keys + np.uint64(i))) for i in range(k)]
                 out = []
-                for row_key, words in zip(keys[part], numbered):
+                for row_key, low, high in zip(keys[part], ends - sizes, ends):
                     rng = np.random.default_rng([seed, zlib.crc32(str(row_key).encode())])
-                    drawn, limit = lattice.sample(words, k, rng)
+                    draws = [(path[begins[low] : begins[high]], begins[low : high + 1] - begins[low]) for path, begins in paths]
+                    drawn, limit = lattice.sample(draws, rng)
                     for sample, (edges, log_p, _) in enumerate(drawn):
                         ids = lattice.ids(edges)
                         inclusion = -math.expm1(-math.exp(min(700.0, log_p - limit))) if limit > -math.inf else 1.0
@@ -306,6 +337,6 @@ def decoded_text(pieces: Column, model_path: str) -> Column:
 
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([None if p is None else vocabulary.decode(np.frombuffer(p, "<u2").tolist()) for p in batch], dtype=object)
+            yield pd.Series([None if p is None else vocabulary.decode(np.frombuffer(p, "<u2")) for p in batch], dtype=object)
 
     return F.pandas_udf(decode, "string")(pieces)

@@ -371,7 +371,7 @@ def test_sampled_segmentations_are_distinct_and_decode_to_the_text(spark):
     for doc_id, samples in rows.groupby("doc_id"):
         assert samples["pieces"].nunique() == len(samples)
         for pieces in samples["pieces"]:
-            assert vocabulary.decode(np.frombuffer(pieces, "<u2").tolist()) == (texts[doc_id - 1] or "")
+            assert vocabulary.decode(np.frombuffer(pieces, "<u2")) == (texts[doc_id - 1] or "")
     assert ((rows["inclusion"] > 0) & (rows["inclusion"] <= 1)).all()
 
 
@@ -408,7 +408,12 @@ def test_draws_follow_the_probabilities_without_replacement():
     weights = {a + b: math.exp(p + q) for a, p in cuts("▁ab") for b, q in cuts("▁a")}
     share = {c: w / sum(weights.values()) for c, w in weights.items()}
     rng = np.random.default_rng(3)
-    draws, limits = zip(*(lattice.sample(np.array([0, 1]), 3, rng) for _ in range(6000)))
+
+    def sample(k):
+        paths = [lattice.draw(np.array([0, 1]), rng.integers(0, 1 << 63, 2).astype("uint64")) for _ in range(k)]
+        return lattice.sample(paths, rng)
+
+    draws, limits = zip(*(sample(3) for _ in range(6000)))
     paths = [[tuple(lattice.ids(edges).tolist()) for edges, _, _ in d] for d in draws]
     assert all(len(set(p)) == 3 for p in paths)
     for p, d, limit in zip(paths, draws, limits):
@@ -420,7 +425,7 @@ def test_draws_follow_the_probabilities_without_replacement():
         assert abs(first[cut] / 6000 - p) < 0.03
         # A cut is second if another was first, by its share of what was left.
         assert abs(second[cut] / 6000 - sum(q * p / (1 - q) for c, q in share.items() if c != cut)) < 0.03
-    everything, limit = lattice.sample(np.array([0, 1]), 100, rng)
+    everything, limit = sample(100)
     assert len(everything) == len(share) and limit == -math.inf
 
 
