@@ -1,7 +1,7 @@
 """Finds the nearest vectors of many queries through a small projected index.
 
-Method: vectors are projected onto a few random Gaussian directions, which keeps distances up to a
-known chi-square error. A kd-tree indexes the projections. A query takes its projected neighbours
+Method: vectors are projected onto a few random directions at right angles, which keeps distances up to a
+known chi-square error at most. A kd-tree indexes the projections. A query takes its projected neighbours
 in order of distance, verifies each on the full vectors, and stops once a chi-square test says that
 what is left is nearer than the neighbours found only with a small probability.
 
@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from listenwise.session import materialize
 
-PROJECTIONS = 8
-LEAF_ROWS = 64
-# A true neighbour may stay unseen with this probability.
-MISS = 0.001
+PROJECTIONS = 24
+LEAF_ROWS = 256
+# A true neighbour may stay unseen with this probability at most.
+MISS = 0.05
 ROWS_PER_BLOCK = 20_000
 QUERIES_PER_CHUNK = 20_000
 
@@ -39,12 +39,22 @@ def chi_square_limit(miss: float, degrees: int = PROJECTIONS) -> float:
     return high
 
 
+def random_directions(width: int, seed: int) -> np.ndarray:
+    """Random directions at right angles, so that none repeats what another shows.
+
+    Squared distances along them are about ``PROJECTIONS`` times the real ones, and exactly that for vectors
+    with no more components than there are directions.
+    """
+    gaussian = np.random.default_rng(seed).normal(size=(width, min(width, PROJECTIONS)))
+    return np.linalg.qr(gaussian)[0] * math.sqrt(max(width, PROJECTIONS))
+
+
 class ProjectedIndex:
     """A kd-tree over the random projections of a block of vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, seed: int = 11):
         self.ids, self.vectors = ids, vectors
-        self.directions = np.random.default_rng(seed).normal(size=(vectors.shape[1], PROJECTIONS))
+        self.directions = random_directions(vectors.shape[1], seed)
         self.points = vectors @ self.directions
         self.leaves: list[np.ndarray] = []
         self._split(np.arange(len(ids)))

@@ -284,6 +284,27 @@ def test_nearest_vectors_equal_an_exhaustive_search(spark):
     assert {r["query_id"] for r in found} == {0, 100, 200, 300}
 
 
+def test_search_over_several_blocks_finds_the_neighbours_and_skips_most_vectors(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "ROWS_PER_BLOCK", 800)
+    monkeypatch.setattr(nearest, "QUERIES_PER_CHUNK", 10)
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(30, 64))
+    vectors = centres[rng.integers(0, 30, 3000)] + 0.4 * rng.normal(size=(3000, 64))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_vectors(frame).collect()
+    hits = 0
+    for query in range(0, 3000, 100):
+        distances = np.sqrt(((vectors - vectors[query]) ** 2).sum(axis=1))
+        expected = [i for i in np.lexsort((np.arange(3000), distances)) if i != query][:10]
+        own = sorted((r["rank"], r["vec_id"]) for r in found if r["query_id"] == query)
+        assert [rank for rank, _ in own] == list(range(1, 11))
+        hits += len({i for _, i in own} & set(expected))
+    assert hits >= 0.95 * 300
+    index = nearest.ProjectedIndex(np.arange(3000), vectors)
+    near = ((index.points - index.points[0]) ** 2).sum(axis=1) <= nearest.chi_square_limit(nearest.MISS) * np.sort(distances)[10] ** 2
+    assert near.mean() < 0.5
+
+
 def test_copies_of_a_query_are_taken_by_the_smallest_id():
     rng = np.random.default_rng(4)
     for width in (7, 16, 61, 384):
