@@ -193,6 +193,8 @@ _HOUR_RANGE = T.StructType([T.StructField("batch_id", T.LongType()), T.StructFie
 _HOURLY_STATE = T.StructType([T.StructField("max_played_micros", T.LongType()),
                               T.StructField("late_rows", T.LongType()),
                               T.StructField("open_batches", T.ArrayType(_HOUR_RANGE))])
+_HOURLY = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("plays", T.LongType()),
+                        T.StructField("listeners", T.LongType())])
 _PENDING = T.StructType([T.StructField("hour_micros", T.LongType()), T.StructField("user_id", T.StringType()),
                          T.StructField("plays", T.LongType())])
 
@@ -295,7 +297,10 @@ def _per_hour(pending: DataFrame) -> DataFrame:
 
 def hourly_plays_table(spark: SparkSession, paths: StreamPaths, include_open: bool = True) -> DataFrame:
     """Emitted hours, plus (when ``include_open``) the hours still open at the end of input."""
-    emitted = spark.read.parquet(paths.part("hourly")).select("window_start", "plays", "listeners")
+    try:
+        emitted = spark.read.schema(_HOURLY).parquet(paths.part("hourly")).select("window_start", "plays", "listeners")
+    except AnalysisException:  # no hour has closed yet
+        emitted = spark.createDataFrame([], _HOURLY)
     if not include_open:
         return emitted
     pending = _read_pending(spark, paths)

@@ -134,3 +134,17 @@ def test_hourly_plays_drop_late_plays_exactly_across_batches(spark, arriving):
     emitted = spark.read.parquet(paths.part("hourly")).count()
     assert 0 < emitted < len(got) + 1
     assert listen_streams.late_play_counts(spark, paths).agg({"late_rows": "sum"}).first()[0] > 0
+
+
+@pytest.mark.parametrize("unusable_report", [False, True])
+def test_hourly_plays_without_a_usable_play_are_an_empty_table(spark, unusable_report):
+    base = tempfile.mkdtemp(prefix="no-plays-")
+    frame = spark.createDataFrame([], schemas.LISTENS)
+    if unusable_report:
+        frame = frame.union(spark.sql("select null, null, 's', null, timestamp'2026-06-01'"))
+    frame.write.parquet(f"{base}/src")
+    paths = StreamPaths(f"{base}/checkpoint", f"{base}/out")
+    listen_streams.hourly_plays(stream_files(spark, f"{base}/src", schemas.LISTENS), paths)
+    for include_open in (True, False):
+        table = listen_streams.hourly_plays_table(spark, paths, include_open)
+        assert table.columns == ["window_start", "plays", "listeners"] and table.count() == 0
