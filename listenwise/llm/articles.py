@@ -1,9 +1,10 @@
 """Extracts the main text of web pages by what a host's pages have in common.
 
-Method: the pages of a host are split into blocks of text, and the blocks' words are put in a row. A
-suffix array over that row puts equal runs of words next to each other, which shows the long runs
-that stand on several pages: menus, notices, footers. A word covered by such a run is boilerplate;
-the runs that only one page has are its text. Markup has a say too: what a page marks as its article
+Method: the pages of a host are split into blocks of text, and the blocks' words are put in a row, with
+marks where a page or a block begins or ends. A suffix array over that row puts equal runs next to each other,
+which shows the long runs that stand on several pages: menus, notices, footers. A word covered by such a run is
+boilerplate; the runs that only one page has are its text. A run may cross from block to block, as menus do that
+have a word or two in each; it then counts for blocks that runs cover whole. Markup has a say too: what a page marks as its article
 is not removed because a few other pages quote or copy it, only if a large share of the host's pages
 has it, and what it marks as menu, footer, advert or the like is removed even if it is unique.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from listenwise.llm.urls import host_of
 from listenwise.session import materialize
 
-# Words that a repeated run has at least. The suffixes are sorted by so many words.
+# Words and marks that a repeated run has at least. The suffixes are sorted by so many words.
 RUN_WORDS = 8
 # Pages that a run must stand on to be boilerplate.
 RUN_PAGES = 2
@@ -31,6 +32,8 @@ RUN_PAGES = 2
 SITE_PAGES = 5
 SITE_SHARE = 0.5
 PAGES_PER_SHARD = 1000
+# What stands in a page's row of words where it begins, where a block ends and where it ends itself. Words hold no line break.
+PAGE_START, BLOCK_END, PAGE_END = "\nstart", "\n", "\nend"
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
@@ -38,7 +41,7 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _INLINE = frozenset("a abbr b bdi bdo cite code em font i kbd mark q s samp small span strong sub sup time tt u var wbr del ins".split())
-_FURNITURE = frozenset("nav header footer aside form button dialog menu head title figcaption label".split())
+_FURNITURE = frozenset("nav header footer aside form button dialog menu head title label".split())
 _ARTICLE = frozenset(("article", "main"))
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -120,7 +123,7 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
 def pages_of_runs(tokens: np.ndarray, pages: np.ndarray, run: int = RUN_WORDS) -> np.ndarray:
     """On how many pages the run of ``run`` words stands that starts at each token; 0 where none starts.
 
-    ``tokens`` are word numbers, 0 at each block's end; ``pages`` tells each token's page. Suffixes are
+    ``tokens`` are word numbers, 0 after each page; ``pages`` tells each token's page. Suffixes are
     sorted by their first ``run`` words through doubling: the rank of a suffix by 2n words follows from
     the ranks by n words of itself and of the suffix n words on.
     """
@@ -141,7 +144,7 @@ def pages_of_runs(tokens: np.ndarray, pages: np.ndarray, run: int = RUN_WORDS) -
 
 
 def whole_runs(tokens: np.ndarray, run: int = RUN_WORDS) -> np.ndarray:
-    """Where a run starts that does not cross a block's end."""
+    """Where a run starts that ends on the same page: none holds a 0."""
     n = len(tokens)
     ends = np.concatenate((np.cumsum(tokens == 0), np.full(run, n + 1)))
     return (ends[run - 1 : run - 1 + n] == ends[:n]) & (tokens != 0)
@@ -163,7 +166,7 @@ def word_key(word: str) -> int:
 
 
 def run_keys(keys: np.ndarray, host: str, run: int = RUN_WORDS) -> np.ndarray:
-    """A 64-bit number for each run of ``run`` words of a host; ``keys`` are word keys, 0 at each block's end."""
+    """A 64-bit number for each run of ``run`` words of a host; ``keys`` are word keys, 0 after each page."""
     padded = np.concatenate((keys, np.zeros(run, dtype="uint64")))
     total = np.full(len(keys), word_key(host), dtype="uint64")
     for i in range(run):
@@ -181,31 +184,57 @@ def needs_runs(found: list[tuple[int, str]]) -> bool:
     return text_zone(found) == BODY and any(zone == BODY for zone, _ in found)
 
 
-def _article_texts(page_blocks: list[list[tuple[int, str]]], contents: np.ndarray, host: str = "", known: np.ndarray | None = None) -> list[str]:
+def page_words(found: list[tuple[int, str]]) -> list[str]:
+    """The words of a page's blocks in a row, with marks."""
+    row = [PAGE_START]
+    for _, text in found:
+        row += text.split(" ")
+        row.append(BLOCK_END)
+    return [*row, PAGE_END]
+
+
+def covered_by(starts: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Which words the runs cover that start where ``starts`` is true; ``marks`` tells marks from words.
+
+    A run within a block counts for each of its words. One that crosses a mark counts where runs cover a block
+    whole, so that a menu does not take the first words of the text after it along.
+    """
+    crossing = np.convolve(marks, np.ones(RUN_WORDS, "int64"))[RUN_WORDS - 1 :] > 0
+    within, anyhow = covered_words(starts & ~crossing), covered_words(starts)
+    block = np.cumsum(marks) - marks
+    whole = np.bincount(block, ~anyhow & ~marks) == 0
+    return within | (anyhow & whole[block])
+
+
+def _article_texts(
+    page_blocks: list[list[tuple[int, str]]], contents: np.ndarray, host: str = "",
+    shared: np.ndarray | None = None, site: np.ndarray | None = None,
+) -> list[str]:
     """Main text of each page of one shard of a host.
 
-    ``contents`` numbers the distinct pages from 0: copies of a page count once. ``known`` holds the keys of
-    runs that stand on several pages of the whole host.
+    ``contents`` numbers the distinct pages from 0: copies of a page count once. For a host of several shards,
+    ``shared`` and ``site`` hold the keys of runs that stand on several of its pages and on a large share of them.
     """
-    numbers: dict[str, int] = {}
+    numbers: dict[str, int] = {PAGE_START: 1, BLOCK_END: 2, PAGE_END: 3}
     tokens, pages = [], []
     for page, found in enumerate(page_blocks):
-        for _, text in found:
-            words = [numbers.setdefault(w, len(numbers) + 1) for w in text.split(" ")]
-            tokens += [*words, 0]
-            pages += [contents[page]] * (len(words) + 1)
+        words = page_words(found)
+        tokens += [*(numbers.setdefault(w, len(numbers) + 1) for w in words), 0]
+        pages += [contents[page]] * (len(words) + 1)
     words_at = np.array(tokens, dtype="int64")
-    on_pages = pages_of_runs(words_at, np.array(pages, dtype="int64"))
-    starts = on_pages >= RUN_PAGES
-    if known is not None and len(known):
-        keys = np.array([0, *map(word_key, numbers)], dtype="uint64")
-        starts |= np.isin(run_keys(keys[words_at], host), known) & whole_runs(words_at)
-    repeated = covered_words(starts)
-    site_wide = covered_words(on_pages >= max(SITE_PAGES, SITE_SHARE * (contents.max() + 1)))
+    marks = words_at < 4
+    if site is None:
+        on_pages = pages_of_runs(words_at, np.array(pages, dtype="int64"))
+        on_several, on_most = on_pages >= RUN_PAGES, on_pages >= max(SITE_PAGES, SITE_SHARE * (contents.max() + 1))
+    else:
+        keys = run_keys(np.array([0, *map(word_key, numbers)], dtype="uint64")[words_at], host)
+        on_several, on_most = (np.isin(keys, known) & whole_runs(words_at) for known in (shared, site))
+    repeated, site_wide = covered_by(on_several, marks), covered_by(on_most, marks)
     texts, at = [], 0
     for found in page_blocks:
         wanted = text_zone(found)
         kept = []
+        at += 1
         for zone, text in found:
             words = text.split(" ")
             here = slice(at, at + len(words))
@@ -214,6 +243,7 @@ def _article_texts(page_blocks: list[list[tuple[int, str]]], contents: np.ndarra
                 covered = (repeated if wanted == BODY else site_wide)[here]
                 if not covered.all():
                     kept.append(" ".join(w for w, c in zip(words, covered) if not c) if covered.any() else text)
+        at += 2
         texts.append(" ".join(kept))
     return texts
 
@@ -222,29 +252,29 @@ def _needs_runs(pages: pd.Series) -> pd.Series:
     return pages.map(lambda page: needs_runs(blocks(page))).astype(bool)
 
 
+def _runs(batch: pd.DataFrame) -> Iterator[tuple[list[tuple[int, str]], np.ndarray]]:
+    """The blocks and the distinct runs of each page of a batch (host, html)."""
+    keys: dict[str, int] = {}
+    for host, page in zip(batch["host"], batch["html"]):
+        found = blocks(page)
+        words = page_words(found)
+        for word in words:
+            if word not in keys:
+                keys[word] = word_key(word)
+        at = np.array([*map(keys.__getitem__, words), 0], dtype="uint64")
+        yield found, np.unique(run_keys(at, host)[whole_runs(at)]) if len(at) > RUN_WORDS else np.empty(0, "int64")
+
+
 def _page_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The distinct runs of each page (host, place, content, html); the place only if the page needs to know them."""
     for batch in batches:
-        keys: dict[str, int] = {}
-        runs, places, contents = [], [], []
-        for host, place, content, page in zip(batch["host"], batch["place"], batch["content"], batch["html"]):
-            found = blocks(page)
-            words = []
-            for _, text in found:
-                for word in text.split(" "):
-                    if word not in keys:
-                        keys[word] = word_key(word)
-                    words.append(keys[word])
-                words.append(0)
-            at = np.array(words, dtype="uint64")
-            if len(at) >= RUN_WORDS:
-                runs.append(np.unique(run_keys(at, host)[whole_runs(at)]))
-                places += [place if needs_runs(found) else None] * len(runs[-1])
-                contents += [content] * len(runs[-1])
+        found = list(_runs(batch))
+        sizes = [len(runs) for _, runs in found]
+        places = [place if needs_runs(own) else None for place, (own, _) in zip(batch["place"], found)]
         yield pd.DataFrame({
-            "run": np.concatenate([np.empty(0, dtype="int64"), *runs]),
-            "place": pd.array(places, dtype="Int64"),
-            "content": pd.array(contents, dtype="int64"),
+            "run": np.concatenate([np.empty(0, dtype="int64"), *(runs for _, runs in found)]),
+            "place": pd.array(np.repeat(np.array(places, dtype=object), sizes), dtype="Int64"),
+            "content": np.repeat(batch["content"].to_numpy("int64"), sizes),
         })
 
 
@@ -265,13 +295,49 @@ def shared_runs(pages: DataFrame) -> DataFrame:
     )
 
 
+def _frequent_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(host, run): runs on the wanted share of a host's distinct pages within a batch (host, content, html)."""
+    for batch in batches:
+        for host, own in batch.drop_duplicates(["host", "content"]).groupby("host", dropna=False):
+            runs, times = np.unique(np.concatenate([runs for _, runs in _runs(own)]), return_counts=True)
+            yield pd.DataFrame({"host": host, "run": runs[times >= SITE_SHARE * len(own)]})
+
+
+def site_runs(pages: DataFrame) -> DataFrame:
+    """(host, run): the runs on a large share of all distinct pages of a host. ``pages`` has host, content and html.
+
+    What stands on half of a host's pages does so in at least one batch of them. These candidates are then
+    counted on every page. A bitmap of a fixed size keeps most other runs from being sent; the join decides.
+    """
+    rows = pages.select("host", "content", "html")
+    candidates = materialize(rows.mapInPandas(_frequent_runs, "host string, run long").distinct(), "frequent_runs")
+    bits = F.pmod("run", F.lit(1 << 23)) + 1
+    bitmap = np.zeros(1 << 20, "uint8")
+    for bucket, found in candidates.groupBy(F.bitmap_bucket_number(bits)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bits))).collect():
+        bitmap[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(found, "uint8")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for host, content, (_, runs) in zip(batch["host"], batch["content"], _runs(batch)):
+                at = runs % (1 << 23)
+                near = runs[bitmap[at >> 3] >> (at & 7).astype("uint8") & 1 == 1]
+                yield pd.DataFrame({"host": host, "run": near, "content": content})
+
+    totals = pages.groupBy("host").agg(F.count_distinct("content").alias("pages"))
+    standing = rows.mapInPandas(count, "host string, run long, content long").join(candidates, ["host", "run"], "left_semi")
+    return (
+        standing.distinct().groupBy("host", "run").agg(F.count("*").alias("n"))
+        .join(totals, "host").where(F.col("n") >= F.greatest(F.lit(SITE_PAGES), SITE_SHARE * F.col("pages")))
+        .select("host", "run")
+    )
+
+
 def main_texts(pages: DataFrame, pages_per_shard: int = PAGES_PER_SHARD) -> DataFrame:
     """One row per row of ``pages`` (page_id, url, html): page_id, url, text, n_chars.
 
     A null or empty page has an empty text. Hosts with more than ``pages_per_shard`` pages are split by
-    hash into shards of about that size. Runs that few pages share are counted over the whole host; the
-    share of pages that a site-wide run stands on shows in each shard. Pages without a host share one.
-    Other columns are ignored.
+    hash into shards of about that size; their runs are counted over the whole host first, so the texts do not
+    depend on the shards. Pages without a host share one. Other columns are ignored.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host_of(F.col("url")).alias("host"))
     sizes = materialize(
@@ -280,18 +346,24 @@ def main_texts(pages: DataFrame, pages_per_shard: int = PAGES_PER_SHARD) -> Data
     shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
     dealt = rows.join(sizes, "host", "left").withColumn("place", F.xxhash64("host", shard))
     split = rows.join(sizes, "host").withColumn("place", F.xxhash64("host", shard)).withColumn("content", F.xxhash64("html"))
+    places = sizes.select("host", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")).select(
+        "host", F.xxhash64("host", F.col("shard").cast("long")).alias("place"))
+    known = shared_runs(split).select("place", "run", F.lit(False).alias("site")).union(
+        site_runs(split).join(places, "host").select("place", "run", F.lit(True)))
     id_type = pages.schema["page_id"].dataType.simpleString()
 
     def extract(shard: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         texts = []
         if len(shard):
             contents = pd.factorize(shard["html"])[0]
-            texts = _article_texts([blocks(page) for page in shard["html"]], contents, shard["host"].iloc[0], known["run"].to_numpy())
+            runs, site = known["run"].to_numpy("int64"), known["site"].to_numpy(bool)
+            counted = (runs[~site], runs[site]) if shard["shards"].notna().iloc[0] else (None, None)
+            texts = _article_texts([blocks(page) for page in shard["html"]], contents, shard["host"].iloc[0], *counted)
         return pd.DataFrame({"page_id": shard["page_id"], "url": shard["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
     return (
-        dealt.select("place", "host", "page_id", "url", "html")
+        dealt.select("place", "host", "shards", "page_id", "url", "html")
         .groupBy("place")
-        .cogroup(shared_runs(split).groupBy("place"))
+        .cogroup(known.groupBy("place"))
         .applyInPandas(extract, f"page_id {id_type}, url string, text string, n_chars long")
     )

@@ -343,12 +343,42 @@ def test_repeated_runs_are_removed_from_pages_without_marks(spark):
     assert [r["text"] for r in got] == [sentence(i, 20) for i in range(4)]
 
 
-def test_site_wide_runs_are_removed_from_marked_articles_and_shared_passages_stay(spark):
+def test_menus_of_short_blocks_are_removed_from_pages_without_marks(spark):
+    menu = "<div>Home</div><div>About us</div><div>Sign in</div>"
+    texts = [f"The {sentence(i, 20)}" for i in range(6)]
+    rows = [(i, "http://h.example/", f"<body>{menu}<div>{t}</div><div>Contact</div><div>Imprint and terms</div></body>") for i, t in enumerate(texts)]
+    got = articles.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r["text"] for r in got] == texts
+
+
+def test_captions_stay_in_the_article():
+    found = articles.blocks("<article><p>One</p><figure><img src=x><figcaption>A caption</figcaption></figure></article>")
+    assert [text for zone, text in found if zone == articles.text_zone(found)] == ["One", "A caption"]
+
+
+def test_runs_count_the_pages_that_a_plain_search_finds():
+    rng = np.random.default_rng(3)
+    pages = [rng.integers(1, 4, rng.integers(3, 40)) for _ in range(12)]
+    tokens, owners = np.concatenate([[*p, 0] for p in pages]), np.repeat(np.arange(12), [len(p) + 1 for p in pages])
+    rows = [",".join(map(str, p)) + "," for p in pages]
+    expected = []
+    for p in pages:
+        runs = [",".join(map(str, p[i : i + 4])) + "," if i + 4 <= len(p) else None for i in range(len(p))]
+        expected += [sum(r is not None and ("," + row).find("," + r) >= 0 for row in rows) for r in runs] + [0]
+    assert articles.pages_of_runs(tokens, owners, run=4).tolist() == expected
+
+
+@pytest.mark.parametrize("pages_per_shard", [5, 12, 1000])
+def test_site_wide_runs_are_removed_from_marked_articles_and_shared_passages_stay(spark, pages_per_shard):
     # A made-up prompt on every page, and a passage that two articles share.
     prompt, passage = "please sign in to read all of our stories without any limits", sentence(70, 12)
     texts = [sentence(i, 20) + (" " + passage if i < 2 else "") for i in range(12)]
-    rows = [(i, "http://h.example/", f"<main><p>{prompt}</p><p>{t}</p></main>") for i, t in enumerate(texts)]
-    got = articles.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    # Half of the pages have the first prompt, one less than half the second.
+    other = "this story is one of the many that our readers liked most"
+    texts = [t + (" " + other if i < 5 else "") for i, t in enumerate(texts)]
+    rows = [(i, "http://h.example/", f"<main>{f'<p>{prompt}</p>' if i % 2 else ''}<p>{t}</p></main>") for i, t in enumerate(texts)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = articles.main_texts(pages, pages_per_shard).orderBy("page_id").collect()
     assert [r["text"] for r in got] == texts
 
 
