@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from listenwise.llm.shingles import mix
 
 SPACE = "▁"
+_MARK = SPACE.encode()
 SAMPLES = 2
 # Texts share a lattice until they have so many characters together; a longer text has its own.
 LATTICE_CHARS = 500_000
@@ -41,6 +42,9 @@ LATTICE_CHARS = 500_000
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 # Probabilities are summed as whole numbers of this share, so that sums do not depend on their order.
 _UNIT = 1 << 32
+# Slots of the table that holds the tree of pieces: several for each of its steps.
+_SLOT_BITS = 20
+_SLOTS = 1 << _SLOT_BITS
 # Shares too small to tell from rounding count as this much, so that nothing becomes impossible.
 _LEAST = 1e-15
 
@@ -67,11 +71,15 @@ class Vocabulary:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a segmentation: exactly the one that was cut."""
+        return self.decoded_bytes(ids).decode("utf-8", "replace")
+
+    def decoded_bytes(self, ids: np.ndarray) -> bytes:
         data, begins, sizes = self._table
         size = sizes[ids]
         ends = np.cumsum(size)
         places = np.arange(ends[-1] if len(ids) else 0) + np.repeat(begins[ids] - ends + size, size)
-        return data[places].tobytes().decode("utf-8", "replace")[1:].replace(SPACE, " ")
+        # A text begins with a space mark that was added to it.
+        return data[places].tobytes()[len(_MARK) :].replace(_MARK, b" ")
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -97,8 +105,15 @@ class PieceTree:
                 for char in name:
                     node = steps.setdefault(node << 21 | ord(char), len(steps) + 1)
                 piece_at[node] = i
-        self.steps = np.array(sorted(steps), dtype="int64")
-        self.nodes = np.array([steps[s] for s in self.steps.tolist()], dtype="int64")
+        # A hash table: a step that finds its slot taken goes to the next free one.
+        keys, nodes = (np.fromiter(x, "int64", len(steps)) for x in (steps.keys(), steps.values()))
+        self.steps, self.nodes = np.full(_SLOTS, -1), np.zeros(_SLOTS, "int64")
+        slots = self._slots(keys)
+        while len(keys):
+            free = self.steps[slots] < 0
+            self.steps[slots[free]], self.nodes[slots[free]] = keys[free], nodes[free]
+            left = self.steps[slots] != keys
+            keys, nodes, slots = keys[left], nodes[left], (slots[left] + 1) % _SLOTS
         self.piece = np.full(len(steps) + 1, -1, dtype="int64")
         self.piece[list(piece_at)] = list(piece_at.values())
         self.byte_ids = np.array(vocabulary.byte_ids)
@@ -106,6 +121,24 @@ class PieceTree:
         weights = 1 / (np.arange(len(vocabulary.names)) + 3)
         self.log_p = np.log(weights / weights.sum())
 
+    @staticmethod
+    def _slots(steps: np.ndarray) -> np.ndarray:
+        return ((steps.astype("uint64") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).astype("int64")
+
+    def _next(self, steps: np.ndarray) -> np.ndarray:
+        """The node that each step leads to, or 0 if there is none."""
+        slots = self._slots(steps)
+        at = self.steps[slots]
+        nodes = np.where(at == steps, self.nodes[slots], 0)
+        open_ = ((at != steps) & (at >= 0)).nonzero()[0]
+        while len(open_):
+            slots[open_] = (slots[open_] + 1) % _SLOTS
+            at = self.steps[slots[open_]]
+            hit = at == steps[open_]
+            nodes[open_[hit]] = self.nodes[slots[open_[hit]]]
+            open_ = open_[~hit & (at >= 0)]
+        return nodes
+
     def find(self, chars: np.ndarray, closed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(start, end, piece) of every piece in ``chars`` that covers no ``closed`` place."""
         nothing = np.empty(0, "int64")
@@ -115,10 +148,9 @@ class PieceTree:
         while len(at):
             going = ~closed[at + length]
             at, node = at[going], node[going]
-            step = node << 21 | chars[at + length]
-            i = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
-            known = self.steps[i] == step
-            at, node, length = at[known], self.nodes[i[known]], length + 1
+            node = self._next(node << 21 | chars[at + length])
+            known = node > 0
+            at, node, length = at[known], node[known], length + 1
             whole = self.piece[node] >= 0
             found.append((at[whole], at[whole] + length, self.piece[node[whole]]))
         return tuple(np.concatenate(column) for column in zip(*found))
@@ -291,8 +323,8 @@ def _chunks(texts: list[str | None]) -> Iterator[slice]:
 def sampled_pieces(rows: DataFrame, model_path: str, k: int = SAMPLES, key: str = "doc_id", seed: int = 1) -> DataFrame:
     """Up to ``k`` distinct segmentations of each text of ``rows`` (key, text), likeliest draw first.
 
-    Returns (key, sample, n_pieces, pieces, log_prob, inclusion): ``pieces`` holds the ids as little-endian
-    unsigned 16-bit numbers. ``inclusion`` is the probability that a segmentation is among the draws, given
+    Returns (key, sample, n_pieces, pieces, log_prob, inclusion, text_crc32): ``pieces`` holds the ids as
+    little-endian unsigned 16-bit numbers, and ``text_crc32`` is a checksum of the text that they decode to. ``inclusion`` is the probability that a segmentation is among the draws, given
     the value of the first draw left out; dividing by it makes sums over samples unbiased. Texts with fewer
     segmentations than ``k`` return them all, with an inclusion of 1. A null or empty text has one segmentation
     without pieces. Repeated rows get the same samples. Other columns are ignored.
@@ -322,12 +354,12 @@ def sampled_pieces(rows: DataFrame, model_path: str, k: int = SAMPLES, key: str
                     for sample, (edges, log_p, _) in enumerate(drawn):
                         ids = lattice.ids(edges)
                         inclusion = -math.expm1(-math.exp(min(700.0, log_p - limit))) if limit > -math.inf else 1.0
-                        out.append((row_key, sample, len(ids), ids.astype("<u2").tobytes(), log_p, inclusion))
-                yield pd.DataFrame(out, columns=[key, "sample", "n_pieces", "pieces", "log_prob", "inclusion"])
+                        out.append((row_key, sample, len(ids), ids.astype("<u2").tobytes(), log_p, inclusion, zlib.crc32(vocabulary.decoded_bytes(ids))))
+                yield pd.DataFrame(out, columns=[key, "sample", "n_pieces", "pieces", "log_prob", "inclusion", "text_crc32"])
 
     key_type = rows.schema[key].dataType.simpleString()
     return rows.select(key, "text").mapInPandas(
-        cut, f"`{key}` {key_type}, sample int, n_pieces long, pieces binary, log_prob double, inclusion double"
+        cut, f"`{key}` {key_type}, sample int, n_pieces long, pieces binary, log_prob double, inclusion double, text_crc32 long"
     )
 
 
