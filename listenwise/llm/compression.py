@@ -76,7 +76,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> CompressionModel:
     drawn towards that of all texts by one observation. Without rows of both labels every score is the share of label 1.
     """
     sample = labelled_sample(docs, labels)
-    times, empty = sample["times"].to_numpy(dtype=float), (sample["text"].str.len() == 0).to_numpy(dtype=bool)
+    times, empty = sample["times"].to_numpy(dtype=float), np.array([not t for t in sample["text"]], dtype=bool)
     y = sample["label"].to_numpy(dtype=float)
     share = float(np.average(y, weights=times)) if len(y) else 0.5
     empty_score = float(((y * times)[empty].sum() + share) / (times[empty].sum() + 1))

@@ -97,7 +97,11 @@ def fit_language(docs: DataFrame, labels: DataFrame, seed: int = 7) -> LanguageM
 
 
 def predict_language(text: Column, model: LanguageModel) -> Column:
-    """A struct (lang, score, accepted) for each whole text."""
+    """A struct (lang, score, accepted) for each whole text.
+
+    Null texts and those without a letter are ``und`` with a score of 0, not accepted. Ties go to the first
+    language in alphabetical order.
+    """
 
     @pandas_udf("lang string, score double, accepted boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
