@@ -16,33 +16,38 @@ from listenwise.session import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that the quality classifier scores below its threshold."""
+    """Drops documents that the quality classifier scores below its threshold.
+
+    Null and empty texts have a learned score, too. Repeated rows get the same verdict.
+    """
     model = fit_quality_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(compression.quality_score(F.col("text"), model) >= GOOD_QUALITY)
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that fail a rule of the current policy."""
+    """Drops documents that fail a rule of the current policy, as null and empty texts do; repeated rows fail alike."""
     return rules.keep_passing(docs, policy=2)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each class of near copies; repeated rows count once.
 
-    Rows with a null id are only compared with rows of the same text.
+    Rows with a null id are only compared with rows of the same text. Null and empty texts are no copies of
+    one another. All columns stay, whatever their names.
     """
     classes = near_copies.near_copy_classes(docs)
-    keepers = classes.select(F.col("class_id").alias("_keeper")).distinct()
-    return (
-        docs.join(keepers, docs["doc_id"].eqNullSafe(keepers["_keeper"]), "left_semi")
-        .withColumn("_text_hash", F.xxhash64("text"))
-        .dropDuplicates(["doc_id", "_text_hash"])
-        .drop("_text_hash")
-    )
+    keepers = classes.select(F.col("class_id").alias("doc_id")).distinct()
+    kept = docs.join(keepers, docs["doc_id"].eqNullSafe(keepers["doc_id"]), "left_semi")
+    # Rows travel as one column, so that no helper can clash with a column of theirs.
+    rows = kept.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    return rows.dropDuplicates(["id", "hash"]).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Places of the remaining documents' tokens in sequences of 2048 tokens."""
+    """Places of the remaining documents' tokens in sequences of 2048 tokens.
+
+    Null and empty texts are an end of text only. Repeated rows are packed each; no documents give no rows.
+    """
     return pack_documents(docs)
 
 

@@ -125,10 +125,11 @@ def campaign_funnel(pairs: DataFrame, credits: DataFrame, targets: DataFrame, pr
     """
     named = targets.select("notification_id", "artist_id").distinct()
     artists = named.groupBy("notification_id").agg(F.count(F.lit(1)).alias("named_artists"))
-    song_notes = credits.join(named, "artist_id").select("song_id", "notification_id").distinct()
+    # Each user's named artists first: a song or an artist with many notifications then multiplies no plays.
+    songs = credits.join(named.select("artist_id").distinct(), "artist_id", "left_semi").select("song_id", "artist_id").distinct()
     potential = (
-        pairs.select("user_id", "song_id").join(song_notes, "song_id")
-        .select("notification_id", "user_id").distinct()
+        pairs.select("user_id", "song_id").join(songs, "song_id").select("user_id", "artist_id").distinct()
+        .join(named, "artist_id").select("notification_id", "user_id").distinct()
         .groupBy("notification_id").agg(F.count(F.lit(1)).alias("potential_listeners"))
     )
     outcome = campaign_outcomes(profiles, routes, clicks).select(

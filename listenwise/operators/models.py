@@ -106,6 +106,17 @@ def user_factors(counts: DataFrame, model: TasteModel = TasteModel()) -> DataFra
     return u.unionByName(s)
 
 
+def preferences(songs: np.ndarray, user: np.ndarray) -> np.ndarray:
+    """A user's predicted preference for each song: products of their vectors.
+
+    Added up in the same order for every song, so that equal vectors score the same.
+    """
+    total = np.zeros(len(songs))
+    for k, x in enumerate(user):
+        total += songs[:, k] * x
+    return total
+
+
 def factor_vectors(df: DataFrame, column: str = "factors", out: str = "features") -> DataFrame:
     """Widen a float array column to a dense double vector for MLlib, with no scaling."""
     return df.withColumn(out, array_to_vector(F.col(column)))

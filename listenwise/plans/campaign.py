@@ -83,6 +83,9 @@ class Campaign:
 
     @cached_property
     def profiles(self) -> DataFrame:
+        if not self.materialize_steps and "merged" not in self.__dict__:
+            # The merged cohorts read the pairs, too: all plays are then aggregated once.
+            self.pairs = materialize(self.pairs, "cohort-pairs")
         return self._keep(profiles.user_profiles(self.pairs, self.credits, self.merged, self.buckets),
                           "user-profiles")
 
