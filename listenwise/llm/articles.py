@@ -11,13 +11,13 @@ has it, and what it marks as menu, footer, advert or the like is removed even if
 
 from __future__ import annotations
 
-import hashlib
 import html
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +53,6 @@ _FURNITURE_NAME = re.compile(
     r"(?:[-_](?:bar|banner|box|links?|list|posts|articles|buttons?|icons|signup|form|menu|notice|slot|unit))?",
     re.I,
 )
-_SPACE = re.compile(r"\s+")
 
 # An article inside n elements that only their names make furniture stands in zone ARTICLE + n.
 BODY, FURNITURE, ARTICLE = range(3)
@@ -80,7 +79,7 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
     zone, wraps = BODY, 0
 
     def end_block() -> None:
-        joined = _SPACE.sub(" ", html.unescape("".join(text))).strip()
+        joined = " ".join(html.unescape("".join(text)).split())
         if joined:
             out.append((zone, joined))
         text.clear()
@@ -160,15 +159,18 @@ def covered_words(starts: np.ndarray, run: int = RUN_WORDS) -> np.ndarray:
     return np.cumsum(change)[:n] > 0
 
 
-def word_key(word: str) -> int:
-    """An odd 64-bit number for a word, the same in every process."""
-    return int.from_bytes(hashlib.blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little") | 1
+class WordKeys(dict):
+    """Maps a word to an odd 64-bit number, the same in every process."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = key = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) | 1
+        return key
 
 
 def run_keys(keys: np.ndarray, host: str, run: int = RUN_WORDS) -> np.ndarray:
     """A 64-bit number for each run of ``run`` words of a host; ``keys`` are word keys, 0 after each page."""
     padded = np.concatenate((keys, np.zeros(run, dtype="uint64")))
-    total = np.full(len(keys), word_key(host), dtype="uint64")
+    total = np.full(len(keys), WordKeys()[host], dtype="uint64")
     for i in range(run):
         total = (total ^ (total >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + padded[i : i + len(keys)]
     return total.view("int64")
@@ -227,7 +229,7 @@ def _article_texts(
         on_pages = pages_of_runs(words_at, np.array(pages, dtype="int64"))
         on_several, on_most = on_pages >= RUN_PAGES, on_pages >= max(SITE_PAGES, SITE_SHARE * (contents.max() + 1))
     else:
-        keys = run_keys(np.array([0, *map(word_key, numbers)], dtype="uint64")[words_at], host)
+        keys = run_keys(np.array([0, *map(WordKeys().__getitem__, numbers)], dtype="uint64")[words_at], host)
         on_several, on_most = (np.isin(keys, known) & whole_runs(words_at) for known in (shared, site))
     repeated, site_wide = covered_by(on_several, marks), covered_by(on_most, marks)
     texts, at = [], 0
@@ -254,14 +256,11 @@ def _needs_runs(pages: pd.Series) -> pd.Series:
 
 def _runs(batch: pd.DataFrame) -> Iterator[tuple[list[tuple[int, str]], np.ndarray]]:
     """The blocks and the distinct runs of each page of a batch (host, html)."""
-    keys: dict[str, int] = {}
+    keys = WordKeys()
     for host, page in zip(batch["host"], batch["html"]):
         found = blocks(page)
         words = page_words(found)
-        for word in words:
-            if word not in keys:
-                keys[word] = word_key(word)
-        at = np.array([*map(keys.__getitem__, words), 0], dtype="uint64")
+        at = np.append(np.fromiter(map(keys.__getitem__, words), "uint64", len(words)), np.uint64(0))
         yield found, np.unique(run_keys(at, host)[whole_runs(at)]) if len(at) > RUN_WORDS else np.empty(0, "int64")
 
 
