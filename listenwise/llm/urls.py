@@ -35,7 +35,8 @@ EXAMPLES: dict[int, tuple[str, ...]] = {
         "forum.cyclists.example/thread/12", "shop.bookstore.example/novels", "research-institute.example/papers", "radio.example/live",
         "history.example/rome", "www.school.example/timetable", "council.example/parks", "theatre.example/tickets",
         "encyclopedia.example/en/whale", "photos.example/album/7", "jobs.example/engineer", "charity.example/donate",
-        "tionthe.example/en/4120", "therand.example/fr/77.html", "onther.example/de/31?page=2", "blog.thining.example/es/9",
+        "northern-theatre.example/en/4120", "gathering.example/fr/77.html", "other-things.example/de/31?page=2", "blog.nation.example/es/9",
+        "www.weatherhead.example/7", "mountains.example/article/88", "m.thunder.example/en/news", "reading.example/12.html",
     ),
 }
 # Host and path prefix, and the verdict for it. The longest rule that fits an address decides.

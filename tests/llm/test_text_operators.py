@@ -192,6 +192,16 @@ def test_url_rules_and_learned_verdicts(spark):
     assert [(r["host"], r["path"], r["rule"], r["verdict"]) for r in got] == list(given.values())
 
 
+def test_url_model_judges_examples_that_it_has_not_seen(spark):
+    right = 0
+    for half in (0, 1):
+        known, unseen = ({label: tuple(u for i, u in enumerate(own) if i % 2 == k) for label, own in urls.EXAMPLES.items()} for k in (half, 1 - half))
+        pages = spark.createDataFrame([(label, "http://" + u) for label, own in unseen.items() for u in own], "page_id int, url string")
+        found = urls.judge_urls(pages, urls.fit_url_model(spark, known), {}).collect()
+        right += sum((r["verdict"] == "block") == (r["page_id"] == 1) for r in found)
+    assert right >= 0.8 * sum(map(len, urls.EXAMPLES.values()))
+
+
 def test_languages_of_held_out_texts(spark):
     # Made-up vocabularies stand for two languages.
     words = {"aa": "the and of ting tion wher".split(), "bb": "der und ung keit schen ein".split()}
