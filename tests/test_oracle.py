@@ -2,7 +2,7 @@
 
 import pytest
 
-from listenwise.plans import campaign, exports, listening, models, sends, upsert
+from listenwise.plans import campaign, exports, listening, models, reactions, sends, upsert
 from listenwise.streaming import jobs as streams
 from tests.conftest import assert_same_rows, data_dir
 
@@ -28,6 +28,8 @@ CASES = [
 ] + [
     (sends, n) for n in ("sent_campaign_report", "click_attribution", "ctr_by_earlier_sends", "next_send_batch",
                          "targeting_lift", "capped_push_list")
+] + [
+    (reactions, n) for n in ("plays_after_send", "stopped_after_sends")
 ] + [
     (streams, n) for n in ("stream_ingest_listens", "stream_dedup_listens", "stream_late_listens",
                            "stream_daily_listeners", "stream_click_totals", "stream_hourly_plays")
