@@ -79,14 +79,23 @@ def user_artist_affinity(counts: DataFrame, credits: DataFrame) -> DataFrame:
 
 
 def user_activity_summary(plays: DataFrame) -> DataFrame:
-    """``(user_id, plays, songs, first_played_at, last_played_at, active_days)``."""
-    return plays.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.countDistinct("song_id").alias("songs"),
-        F.min("played_at").alias("first_played_at"),
-        F.max("played_at").alias("last_played_at"),
-        F.countDistinct("play_date").alias("active_days"),
+    """``(user_id, plays, songs, first_played_at, last_played_at, active_days)``.
+
+    Songs and days are counted apart: counted together, a task would hold every play twice.
+    """
+    per_song = plays.groupBy("user_id", "song_id").agg(
+        F.count(F.lit(1)).alias("plays"), F.min("played_at").alias("first"), F.max("played_at").alias("last"))
+    days = (
+        plays.where(F.col("play_date").isNotNull()).select("user_id", "play_date").distinct()
+        .groupBy("user_id").agg(F.count(F.lit(1)).alias("days"))
     )
+    return per_song.groupBy("user_id").agg(
+        F.sum("plays").alias("plays"),
+        F.count("song_id").alias("songs"),
+        F.min("first").alias("first_played_at"),
+        F.max("last").alias("last_played_at"),
+    ).join(days, "user_id", "left").select(
+        "user_id", "plays", "songs", "first_played_at", "last_played_at", F.coalesce("days", F.lit(0)).alias("active_days"))
 
 
 def daily_listening(plays: DataFrame) -> DataFrame:
