@@ -3,7 +3,7 @@ import pytest
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import functions as F
 
-from listenwise.operators import models
+from listenwise.operators import kmeans, models
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +35,23 @@ def test_nearest_centre_is_exact_for_vectors_far_from_the_origin():
     apart = ((points[:, None] - centres[None]) ** 2).sum(-1)
     at, distance = models.nearest_centres(points, centres)
     assert (at == apart.argmin(axis=1)).all() and (distance == apart.min(axis=1)).all()
+
+
+@pytest.mark.parametrize("dim", [3, 40])
+def test_searching_again_after_centres_moved_and_were_added_finds_the_nearest(dim):
+    rng = np.random.default_rng(7)
+    points, before = rng.normal(size=(4000, dim)), rng.normal(size=(500, dim))
+    own, _ = kmeans.nearest_centres(points, before)
+    centres = np.concatenate([before, rng.normal(size=(50, dim))])
+    centres[:300] += 0.1 * rng.normal(size=(300, dim))
+    at, distance = kmeans.nearest_again(points, centres, own, before, own)
+    expected, apart = kmeans.nearest_centres(points, centres)
+    assert (at == expected).all() and np.allclose(distance, apart, rtol=1e-12)
+
+
+def test_few_centres_are_compared_with_vectors_of_few_dimensions():
+    rng = np.random.default_rng(8)
+    points, centres = rng.normal(size=(20000, 3)), rng.normal(size=(1000, 3))
+    own, distance = kmeans.nearest_centres(points, centres)
+    compared = sum(len(rows) * len(near) for rows, near in kmeans._close_groups(own, 2 * np.sqrt(distance), centres))
+    assert compared < 0.05 * len(points) * len(centres)
