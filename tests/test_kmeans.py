@@ -55,3 +55,13 @@ def test_few_centres_are_compared_with_vectors_of_few_dimensions():
     own, distance = kmeans.nearest_centres(points, centres)
     compared = sum(len(rows) * len(near) for rows, near in kmeans._close_groups(own, 2 * np.sqrt(distance), centres))
     assert compared < 0.05 * len(points) * len(centres)
+
+
+def test_choosing_the_number_of_cohorts_stores_labelled_vectors_once_and_no_distinct_ones(spark, monkeypatch):
+    stored, write = [], models.materialize
+    monkeypatch.setattr(models, "materialize", lambda df, name: stored.append(name) or write(df, name))
+    points = np.random.default_rng(9).normal(size=(60, 3)).tolist()
+    df = spark.createDataFrame(list(enumerate(points)), "user_index int, factors array<float>")
+    rows = models.silhouette_by_k(df, [2, 3]).collect()
+    assert [(r.k, r.cohorts) for r in rows] == [(2, 2), (3, 3)]
+    assert stored == ["user-vectors", "labelled-vectors", "labelled-vectors"]
