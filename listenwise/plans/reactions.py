@@ -42,7 +42,7 @@ def campaign_backtest_job(
     if counts.isEmpty():
         members = spark.createDataFrame([], "user_id string, factors array<float>, cohort_id int, popular_artist_id string")
     else:
-        learned = models.learned_users(counts, taste, cohorts).select("user_id", "factors", "cohort_id")
+        learned = models.learned_users(counts, taste, cohorts, stored=True).select("user_id", "factors", "cohort_id")
         campaign = Campaign(training, t.credits, t.clicks, t.targets, cohorts=learned, max_cohorts=cohorts.k)
         campaign.counts = counts
         members = materialize(

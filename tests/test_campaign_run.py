@@ -6,10 +6,12 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from listenwise.plans import campaign
 from listenwise.plans.exports import (CTR_EXPORT, LISTENER_AUDIENCE_EXPORT, SELECTED_CTR_EXPORT, USER_PROFILES_EXPORT,
-                                      COHORT_AUDIENCE_EXPORT, run_campaign)
+                                      COHORT_AUDIENCE_EXPORT, campaign_report_job, run_campaign)
+from listenwise.sources import schemas
 from listenwise.sources.tables import Tables
 from tests.conftest import data_dir, rows_of
 
@@ -88,3 +90,21 @@ def test_learned_cohorts_give_a_consistent_campaign(spark):
     assert ctr == {k: (clicked_n[k] / pushed_n[k]) * 100 for k in clicked_n}
     silhouette = models.cohort_silhouette(labelled, "factors", "cohort_id").first()["silhouette"]
     assert silhouette is None or -1.0 <= silhouette <= 1.0
+
+
+def test_whole_job_counts_the_plays_once(spark, monkeypatch, tmp_path):
+    # Plays, credits and clicks made up for the test.
+    rows = {
+        "listens": [{"user_id": f"u{i}", "song_id": f"s{i % 3 + j}"} for i in range(6) for j in range(2)],
+        "song_artists": [{"song_id": f"s{i}", "artist_id": "a"} for i in range(4)],
+        "notification_clicks": [{"notification_id": "1000", "user_id": "u1"}],
+        "notification_artists": [{"notification_id": "1000", "artist_id": "a"}],
+    }
+    for name, table in rows.items():
+        schema = schemas.BY_NAME[name]
+        values = [tuple(row.get(column) for column in schema.names) for row in table]
+        nullable = StructType([StructField(f.name, f.dataType) for f in schema])
+        spark.createDataFrame(values, nullable).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(campaign, "play_counts", lambda plays: pytest.fail("the plays were counted again"))
+    report = campaign_report_job(spark, str(tmp_path)).collect()
+    assert [(r.notification_id, r.ctr) for r in report] == [("1000", pytest.approx(100 / 6))]
