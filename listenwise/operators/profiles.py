@@ -22,6 +22,15 @@ def distinct_pairs(counts: DataFrame) -> DataFrame:
     return counts.select("user_id", "song_id")
 
 
+def pairs_of_plays(plays: DataFrame) -> DataFrame:
+    """Distinct ``(user_id, song_id)`` of plays, found after the shuffle.
+
+    Most plays are a pair of their own, so looking for repeats before the shuffle would fill a task's memory with
+    nearly all the plays it reads.
+    """
+    return plays.select("user_id", "song_id").repartition("user_id", "song_id").distinct()
+
+
 def with_hash_cohorts(pairs: DataFrame, buckets: int = HASH_COHORT_BUCKETS) -> DataFrame:
     """Attach the hash cohort of each user; a column expression, so no join or shuffle."""
     return pairs.withColumn("cohort_id", hash_cohort("user_id", buckets))

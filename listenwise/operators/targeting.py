@@ -78,9 +78,12 @@ def push_list(profiles: DataFrame, routes: DataFrame) -> DataFrame:
     return push_targets(profiles, routes).select("user_id", "notification_id")
 
 
-def unrouted_notifications(pairs: DataFrame, credits: DataFrame, targets: DataFrame,
+def unrouted_notifications(plays: DataFrame, credits: DataFrame, targets: DataFrame,
                            merged: DataFrame, max_cohorts: int = HASH_COHORT_BUCKETS) -> DataFrame:
-    """``(notification_id, named_artists, listeners)`` for notifications that reach nobody."""
+    """``(notification_id, named_artists, listeners)`` for notifications that reach nobody.
+
+    ``plays`` has a row for each play or for each distinct user and song; repeats don't count.
+    """
     popular = bounded_broadcast(merged.select(F.col("popular_artist_id").alias("artist_id")).distinct(),
                                 max_cohorts)
     named = targets.select("notification_id", "artist_id").distinct()
@@ -88,7 +91,7 @@ def unrouted_notifications(pairs: DataFrame, credits: DataFrame, targets: DataFr
     lonely = named.join(routed, "notification_id", "left_anti")
     song_notes = credits.join(lonely, "artist_id").select("song_id", "notification_id").distinct()
     listeners = (
-        pairs.select("user_id", "song_id").join(song_notes, "song_id")
+        plays.select("user_id", "song_id").join(song_notes, "song_id")
         .select("notification_id", "user_id").distinct()
         .groupBy("notification_id").agg(F.count(F.lit(1)).alias("listeners"))
     )

@@ -340,7 +340,8 @@ GROUP BY ids.notification_id"""
 def unrouted_notifications_job(spark: SparkSession, root: str) -> DataFrame:
     """Notifications that reach nobody, with their artists and potential listeners."""
     c = HashCohortCampaign(spark, root)
-    return targeting.unrouted_notifications(c.pairs, c.credits, c.targets, c.merged, c.buckets)
+    c.pairs = profiles.with_hash_cohorts(profiles.pairs_of_plays(c.plays), c.buckets)
+    return targeting.unrouted_notifications(c.plays, c.credits, c.targets, c.merged, c.buckets)
 
 
 UNROUTED_NOTIFICATIONS_SQL = ALL_CTES + """,

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from listenwise.operators.profiles import pairs_of_plays
 from listenwise.plans import campaign
 from listenwise.plans.exports import (CTR_EXPORT, LISTENER_AUDIENCE_EXPORT, SELECTED_CTR_EXPORT, USER_PROFILES_EXPORT,
                                       COHORT_AUDIENCE_EXPORT, campaign_report_job, run_campaign)
@@ -108,3 +109,11 @@ def test_whole_job_counts_the_plays_once(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(campaign, "play_counts", lambda plays: pytest.fail("the plays were counted again"))
     report = campaign_report_job(spark, str(tmp_path)).collect()
     assert [(r.notification_id, r.ctr) for r in report] == [("1000", pytest.approx(100 / 6))]
+
+
+def test_pairs_of_plays_are_not_collected_before_the_shuffle(spark):
+    plays = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "x")], "user_id string, song_id string")
+    pairs = pairs_of_plays(plays)
+    assert rows_of(pairs.collect()) == [("a", "x"), ("b", "x")]
+    plan = pairs._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange"):]
