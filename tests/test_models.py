@@ -97,6 +97,13 @@ def test_fold_in_reproduces_the_fitted_user_vectors(spark):
         assert np.allclose(folded[u], x, rtol=1e-4, atol=1e-5)
 
 
+def test_taste_vectors_are_fitted_on_stored_ratings(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(models, "fit_taste_vectors", lambda ratings, *_, **__: given.append(ratings))
+    models.taste_vectors(planted_counts(spark))
+    assert "Join" not in given[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_recommendations_are_the_best_unheard_songs(spark):
     from listenwise.operators.recommend import recommend_unheard
 
