@@ -97,6 +97,14 @@ def test_fold_in_reproduces_the_fitted_user_vectors(spark):
         assert np.allclose(folded[u], x, rtol=1e-4, atol=1e-5)
 
 
+def test_fold_in_keeps_one_row_for_each_play(spark):
+    from listenwise.operators.foldin import fold_in
+
+    songs = spark.createDataFrame([("s", [0.5] * 10)], "song_id string, factors array<float>")
+    folded = fold_in(planted_counts(spark), songs)
+    assert "Generate" not in folded._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_taste_vectors_are_fitted_on_stored_ratings(spark, monkeypatch):
     given = []
     monkeypatch.setattr(models, "fit_taste_vectors", lambda ratings, *_, **__: given.append(ratings))
