@@ -4,6 +4,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from listenwise.operators import holdout, models
 from listenwise.plans import models as jobs
@@ -26,6 +27,22 @@ def test_saved_model_places_everyone_in_the_nearest_fitted_cohort(spark, k):
             assert np.abs(np.mean(members, axis=0) - centre).max() < 1e-6 * max(1, np.linalg.norm(centre))
 
 
+def test_vectors_of_one_file_are_placed_by_many_tasks(spark, tmp_path):
+    points = np.random.default_rng(4).normal(size=(60, 64)).tolist()
+    spark.createDataFrame(list(enumerate(points)), "vec_id long, embedding array<float>").withColumn(
+        "label", F.lit(1)).coalesce(1).write.parquet(f"{tmp_path}/embeddings.parquet")
+    placed = jobs.apply_saved_cohort_model_job(spark, str(tmp_path)).select("vec_id", F.spark_partition_id().alias("task")).collect()
+    assert len(placed) == 60 and len({r["task"] for r in placed}) > 4
+
+
+def test_vectors_are_compared_with_the_centres_once_also_before_a_join(spark):
+    points = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(9)], "id int, v array<float>")
+    centres = spark.createDataFrame([(0, [0.0, 1.0]), (1, [8.0, 1.0])], "cohort_id int, centre array<double>")
+    joined = models.assign_nearest(points, "v", centres).join(centres, "cohort_id")
+    assert joined._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert joined.count() == 9
+
+
 def test_a_loaded_model_gives_the_same_cohorts(spark):
     points = spark.createDataFrame([(i, [float(i % 7), float(i % 3)], 5) for i in range(60)], "id int, v array<float>, cohort_id int")
     fitted = points.drop("cohort_id").join(models.fit_cohorts(points, "id", "v", models.CohortModel(k=21)), "id")
